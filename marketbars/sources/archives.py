@@ -50,27 +50,38 @@ def _unzip_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 continue
             lines = text.splitlines()
             header = lines[0] if lines else ""
+            # Line 0 marks a readable archive, even one without data lines.
+            out.append((name, fetched, 0, header, None, None))
             for i, line in enumerate(lines[1:], start=1):
                 out.append((name, fetched, i, header, line, None))
         yield pd.DataFrame(out, columns=["ArchiveName", "FetchedAt", "LineNo", "Header", "Line", "Error"])
 
 
 def archive_lines(archives: DataFrame) -> DataFrame:
-    """One row per data line of each archive's first member, plus one error row
-    (``Error`` set, no line) per archive that cannot be read."""
+    """One row per data line of each archive's first member (LineNo from 1),
+    one marker row (LineNo 0, no line) per readable archive, and one error row
+    (``Error`` set) per archive that cannot be read."""
     ship_by_value(__name__)
     return archives.select("archive_name", "fetched_at", "payload").mapInPandas(_unzip_batches, _LINES_SCHEMA)
 
 
 def scan_zip_archives(archives: DataFrame) -> DataFrame:
     """ArchiveName, LineNo and the map from stripped header name to cell, per data line."""
-    lines = archive_lines(archives).filter(F.col("Error").isNull())
+    lines = archive_lines(archives).filter(F.col("Error").isNull() & (F.col("LineNo") > 0))
     return lines.select(
         "ArchiveName", "LineNo",
         cells_map(split_header(F.col("Header")), split_cells(F.col("Line"))).alias("Cells"),
     )
 
 
+def readable_archives(archives: DataFrame) -> DataFrame:
+    """ArchiveName and FetchedAt of every archive whose first member can be read."""
+    return (
+        archive_lines(archives).filter(F.col("Error").isNull() & (F.col("LineNo") == 0))
+        .select("ArchiveName", "FetchedAt")
+    )
+
+
 def rejected_archives(archives: DataFrame) -> DataFrame:
     """Name and reason for every archive that cannot be opened, decompressed or decoded."""
     return (
