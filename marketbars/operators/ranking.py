@@ -21,16 +21,24 @@ from marketbars.session import new_work_dir
 
 
 def number_rows(df: DataFrame, order: list[Column], groups: list[str] | None = None,
-                position_col: str = "Position", position_type: str = "bigint") -> DataFrame:
+                position_col: str = "Position", position_type: str = "bigint",
+                stage_input: bool = True) -> DataFrame:
     """Add ``position_col``: 1, 2, ... in ``order`` within each group (or overall).
 
     Rows that tie on every order key get distinct, arbitrary positions.  The
     sorted rows are written once to the shared work folder, so every later
-    stage sees the same numbering even if executors are lost.
+    stage sees the same numbering even if executors are lost.  Pass
+    ``stage_input=False`` when ``df`` is already a cheap read of stored rows.
     """
     spark = df.sparkSession
     groups = groups or []
     sort_keys = [F.col(g).asc_nulls_last() for g in groups] + list(order)
+    # The range sort samples its input before sorting it; staging the input
+    # first keeps the upstream plan from running twice.
+    if stage_input:
+        source = new_work_dir(spark, "to-order")
+        df.write.parquet(source)
+        df = spark.read.parquet(source)
     ranked = (
         df.orderBy(*sort_keys)
         .withColumn("_pid", F.spark_partition_id())

@@ -130,9 +130,8 @@ def clean_daily_files(spark: SparkSession, tables_dir: str, done_names: DataFram
 
 def write_clean_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The clean CSV files as written, read back line by line (line 1 is the header)."""
-    rows = cleaned_rows(_landed(spark, tables_dir))
     target = new_work_dir(spark, "clean-csv")
-    write_csv_files(rows, target)
+    clean_daily_files(spark, tables_dir, output_dir=target)
     return read_numbered_lines(spark, target)
 
 
@@ -142,11 +141,13 @@ def latest_session_bars(spark: SparkSession, tables_dir: str, asof: dt.date = DE
     The session is found from the distinct dates of kept rows (one row per
     day), then only that day's rows are numbered.
     """
-    kept = src.normalize_bars(_landed(spark, tables_dir)).transform(keep_ordinary).transform(clean_bars)
+    stage = new_work_dir(spark, "kept")
+    src.normalize_bars(_landed(spark, tables_dir)).transform(keep_ordinary).transform(clean_bars).write.parquet(stage)
+    kept = spark.read.parquet(stage)
     asof_df = spark.range(1).select(F.lit(asof).cast("date").alias("AsOf"))
     session = latest_session(asof_df, kept.select("Date"))
     day = kept.join(F.broadcast(session.select(F.col("Session").alias("Date"))), "Date", "left_semi")
     order = [F.col("Volume").desc_nulls_last(), F.col("Symbol").asc_nulls_last(),
              F.col("FileName").asc_nulls_last(), F.col("LineNo").asc_nulls_last()]
-    ranked = number_rows(day, order, position_type="int")
+    ranked = number_rows(day, order, position_type="int", stage_input=False)
     return ranked.select("Position", *CLEANED)

@@ -116,7 +116,9 @@ def skip_loaded_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def files_to_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The files the next load appends, with their dates and data-line counts."""
-    cleaned = cleaned_rows(read_table(spark, tables_dir, "bhav_rows"))
+    stage = new_work_dir(spark, "cleaned")
+    cleaned_rows(read_table(spark, tables_dir, "bhav_rows")).write.parquet(stage)
+    cleaned = spark.read.parquet(stage)
     files = inc.appended_files(cleaned, read_table(spark, tables_dir, "bar_history"),
                                read_table(spark, tables_dir, "import_ledger"))
     counts = join_small(cleaned.select("FileName"), files.select("FileName"), "FileName", "left_semi") \

@@ -60,9 +60,22 @@ def header_layouts(landed: DataFrame) -> DataFrame:
     return heads.select("header", "Names", *resolve_layout(F.col("Names")))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input read by fewer tasks than the cluster has cores.
+
+    Splitting CSV text is CPU work; a small table stored as one row group is
+    read by a single task, so its rows are dealt round-robin over all cores
+    first.  Large inputs already arrive in many partitions and pass unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def resolve_lines(landed: DataFrame) -> DataFrame:
     """Every line with its cells split and its file's layout attached."""
-    lines = landed.select(
+    lines = spread(landed).select(
         F.col("file_name").alias("FileName"),
         F.col("line_no").alias("LineNo"),
         F.col("landed_at").alias("LandedAt"),
