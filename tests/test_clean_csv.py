@@ -42,7 +42,7 @@ def test_written_files_and_layout(spark):
     assert lines[(f, 2)].startswith("2024-07-02 00:00:00,BBB,\"THE \"\"BEST\"\" LTD\",20.00,21.00,19.00,,20.00,")
     assert lines[(f, 3)].startswith(",DDD,D LTD,")
     assert lines[(f, 4)] == "2024-07-02 00:00:00,AAA,\"AAA, SONS & CO\",10.00,11.00,9.00,10.50,10.00,5.00,2.00,20.00,0.00,100,1050.46,5"
-    assert lines[(f, 5)].startswith("2024-07-02 00:00:00,CCC,  PADDED  ,0.00,0.00,0.00,5.00,0.00,,,,,,0.00,0")
+    assert lines[(f, 5)].startswith("2024-07-02 00:00:00,CCC,  PADDED  ,0.00,0.00,0.00,5.00,0.00,,0.00,,,,0.00,0")
     assert lines[("3_7_2024.csv", 2)].startswith("2024-07-03 00:00:00,AAA,AAA LTD,1.00,")
 
 
