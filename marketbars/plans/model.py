@@ -30,3 +30,15 @@ def next_day_return_model(spark: SparkSession, tables_dir: str, train_fraction:
     train, _ = m.split_by_date(rows, cutoff)
     model = m.fit(train)
     return m.score(model, rows)
+
+
+def model_holdout_metrics(spark: SparkSession, tables_dir: str, train_fraction: float = 0.8) -> DataFrame:
+    """Held-out quality of the next-day model: RMSE, sign accuracy and the RMSE of predicting 0.
+
+    Trained on the earliest ``train_fraction`` of trading days and evaluated
+    on the later days only.
+    """
+    rows = model_features(spark, tables_dir)
+    cutoff = rows.select(F.percentile_approx("Date", train_fraction).alias("d")).first()["d"]
+    train, test = m.split_by_date(rows, cutoff)
+    return m.held_out_metrics(m.fit(train), test)
