@@ -22,10 +22,29 @@ DAILY_SUFFIX = ".csv"
 IST_ZONE = "Asia/Kolkata"
 
 
+# The text shape of each default pattern.  A text of one shape is parsed with
+# its own pattern only, which avoids failed parse attempts on every row; text
+# of no known shape falls back to trying every pattern in order.
+_SHAPES = [
+    (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "yyyy-MM-dd"),
+    (r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$", "d-M-yyyy"),
+    (r"^[0-9]{1,2}-[A-Za-z]{3}-[0-9]{4}$", "d-MMM-yyyy"),
+    (r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4} [0-9]{2}:[0-9]{2}$", "d-M-yyyy HH:mm"),
+    (r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$", "yyyy-MM-dd HH:mm:ss"),
+]
+
+
 def parse_trade_date(text: Column, patterns: list[str] | None = None) -> Column:
     """Trimmed text read with the first matching pattern; impossible or unknown text is null."""
     t = F.trim(text)
-    return F.coalesce(*[F.try_to_timestamp(t, F.lit(p)) for p in (patterns or TRADE_DATE_PATTERNS)]).cast("date")
+    tried = F.coalesce(*[F.try_to_timestamp(t, F.lit(p)) for p in (patterns or TRADE_DATE_PATTERNS)])
+    if patterns is not None:
+        return tried.cast("date")
+    out = None
+    for shape, pattern in _SHAPES:
+        parsed = F.try_to_timestamp(t, F.lit(pattern))
+        out = F.when(t.rlike(shape), parsed) if out is None else out.when(t.rlike(shape), parsed)
+    return out.otherwise(tried).cast("date")
 
 
 def daily_name(d: Column) -> Column:

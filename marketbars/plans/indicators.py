@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketbars.operators import indicators as ind
 from marketbars.session import new_work_dir, read_table
+from marketbars.sinks.history import read_indicator_table, write_indicator_table
 
 
 def _bars(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,13 +79,13 @@ def atr_14(spark: SparkSession, tables_dir: str) -> DataFrame:
 def compute_indicators(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """All indicators for every bar, saved as the indicator table and read back.
 
-    The table goes to ``<output_dir>/bars`` as Parquet sorted by (Symbol, Date)
-    within each file; the (Symbol, Date) pairs left out for conflicting rows
-    are saved beside it under ``<output_dir>/ambiguous``.
+    The table goes to ``<output_dir>/bars`` as Parquet partitioned by Symbol
+    (so a later refresh can replace single symbols); the (Symbol, Date) pairs
+    left out for conflicting rows are saved beside it under
+    ``<output_dir>/ambiguous``.
     """
     target = output_dir or new_work_dir(spark, "indicators")
     history = read_table(spark, tables_dir, "bar_history")
-    rows = ind.indicator_rows(ind.series_bars(history))
-    rows.sortWithinPartitions("Symbol", "Date").write.mode("overwrite").parquet(f"{target}/bars")
+    write_indicator_table(ind.indicator_rows(ind.series_bars(history)), f"{target}/bars")
     ind.ambiguous_pairs(history).write.mode("overwrite").parquet(f"{target}/ambiguous")
-    return spark.read.parquet(f"{target}/bars")
+    return read_indicator_table(spark, f"{target}/bars")

@@ -21,13 +21,14 @@ from pyspark.sql import functions as F
 
 from marketbars.operators import incremental as inc
 from marketbars.operators import indicators as ind
-from marketbars.operators.history import history_order, history_summary
+from marketbars.operators.history import history_summary
 from marketbars.operators.joins import join_small
 from marketbars.operators.ranking import number_rows
 from marketbars.plans.landed import cleaned_rows
 from marketbars.schema import INDICATOR_TABLE, PROCESSED
 from marketbars.session import new_work_dir, read_table
 from marketbars.sinks import history as sink
+from marketbars.sinks.history import write_indicator_table
 
 log = logging.getLogger(__name__)
 
@@ -50,7 +51,7 @@ def incremental_load(landed: DataFrame, history_path: str, ledger_path: str, wor
     run = LoadRun(history_path, ledger_path, f"{work}/cleaned", f"{work}/files", f"{work}/appended")
     cleaned_rows(landed).write.parquet(run.cleaned)
     cleaned = spark.read.parquet(run.cleaned)
-    history = spark.read.parquet(history_path)
+    history = sink.read_history(spark, history_path)
     ledger = spark.read.parquet(ledger_path)
     inc.appended_files(cleaned, history, ledger).write.parquet(run.files)
     files = spark.read.parquet(run.files)
@@ -59,7 +60,7 @@ def incremental_load(landed: DataFrame, history_path: str, ledger_path: str, wor
     sink.append_history(appended, history_path)
     sink.record_imports(sink.ledger_rows(files, imported_at), ledger_path)
     per_file = appended.groupBy("FileName").count()
-    total = spark.read.parquet(history_path).count()
+    total = sink.read_history(spark, history_path).count()
     log.info("appended %s; history now holds %d rows",
              {r["FileName"]: r["count"] for r in per_file.toLocalIterator()}, total)
     return run
@@ -94,7 +95,7 @@ def record_imports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def append_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The history table read back after the load appended its rows."""
-    return spark.read.parquet(_run(spark, tables_dir).history).select(*PROCESSED)
+    return sink.read_history(spark, _run(spark, tables_dir).history)
 
 
 def _candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,16 +141,12 @@ def assemble_history(spark: SparkSession, tables_dir: str) -> DataFrame:
         raise ValueError("the history has no rows to assemble")
     summary = history_summary(whole).first()
     log.info("history: %d rows, %d symbols", summary["Rows"], summary["Symbols"])
-    ranked = number_rows(whole, history_order(PROCESSED) + [F.col("Source").asc_nulls_last()])
+    rest = [c for c in PROCESSED if c not in ("Symbol", "Date")]
+    order = [F.col(c).asc_nulls_last() for c in ["Symbol", "Date", "Source"] + rest]
+    ranked = number_rows(whole, order)
     return ranked.select("Position", "Source", *PROCESSED)
 
 
-def write_indicator_table(rows: DataFrame, target: str) -> None:
-    """Write indicator rows partitioned by Symbol, replacing only the symbols written."""
-    (rows.select(*INDICATOR_TABLE).repartition("Symbol").sortWithinPartitions("Symbol", "Date")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("Symbol").parquet(target))
-
-
 def refresh_indicators(history: DataFrame, appended: DataFrame, indicator_table: str) -> DataFrame:
     """Recompute indicators of the symbols that received rows, from their earliest new date.
 
@@ -176,7 +173,7 @@ def refresh_indicators_after_late_files(spark: SparkSession, tables_dir: str) ->
     write_indicator_table(ind.indicator_rows(ind.series_bars(read_table(spark, tables_dir, "bar_history"))), table)
     history_path, ledger_path = create_tables(spark, tables_dir, work)
     run = incremental_load(read_table(spark, tables_dir, "bhav_rows"), history_path, ledger_path, work)
-    history = spark.read.parquet(run.history)
+    history = sink.read_history(spark, run.history)
     return refresh_indicators(history, spark.read.parquet(run.appended), table)
 
 

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.schema import PROCESSED
+from marketbars.schema import INDICATOR_TABLE, PROCESSED, PROCESSED_DDL
 
 DEFAULT_MAX_ROWS = 10_000_000
 
@@ -23,6 +23,11 @@ def append_history(rows: DataFrame, target: str) -> None:
      .write.mode("append").partitionBy("Date").parquet(target))
 
 
+def read_history(spark, target: str) -> DataFrame:
+    """The Parquet history at ``target`` in stored column order, typed by the bar schema."""
+    return spark.read.schema(PROCESSED_DDL).parquet(target).select(*PROCESSED)
+
+
 def append_history_jdbc(rows: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
     """Append processed rows to a JDBC table.
 
@@ -56,3 +61,19 @@ def file_row_counts(spark, target: str) -> DataFrame:
         spark.read.parquet(target).select(F.col("_metadata.file_name").alias("File"))
         .groupBy("File").agg(F.count(F.lit(1)).alias("Rows"))
     )
+
+
+def write_indicator_table(rows: DataFrame, target: str) -> None:
+    """Write indicator rows partitioned by Symbol, replacing only the symbols written.
+
+    Rows are shuffled by Symbol so each symbol's partition is written by one
+    task, sorted by date; dynamic partition overwrite leaves other symbols'
+    partitions untouched.
+    """
+    (rows.select(*INDICATOR_TABLE).repartition("Symbol").sortWithinPartitions("Symbol", "Date")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("Symbol").parquet(target))
+
+
+def read_indicator_table(spark, target: str) -> DataFrame:
+    """The indicator table in its published column order."""
+    return spark.read.parquet(target).select(*INDICATOR_TABLE)

@@ -48,7 +48,9 @@ def _unzip_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             except Exception as exc:  # a bad archive is reported, the others still load
                 out.append((name, fetched, None, None, None, f"{type(exc).__name__}: {exc}"))
                 continue
-            lines = text.splitlines()
+            # Lines end at LF or CRLF; blank lines carry no data.
+            lines = [ln[:-1] if ln.endswith("\r") else ln for ln in text.split("\n")]
+            lines = [ln for ln in lines if ln.strip()]
             header = lines[0] if lines else ""
             # Line 0 marks a readable archive, even one without data lines.
             out.append((name, fetched, 0, header, None, None))
