@@ -89,7 +89,7 @@ def history_order(columns: list[str] = PROCESSED) -> list:
 
 def sorted_history(history: DataFrame, columns: list[str] = PROCESSED) -> DataFrame:
     """All rows numbered by the history order, without gaps (range-partitioned sort)."""
-    return number_rows(history.select(*columns), history_order(columns)).select("Position", *columns)
+    return number_rows(history.select(*columns), history_order(columns), stage_input=False).select("Position", *columns)
 
 
 def history_preview(history: DataFrame, n: int = 5, columns: list[str] = PROCESSED) -> DataFrame:

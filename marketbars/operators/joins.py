@@ -22,4 +22,5 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
     rows = small.limit(max_rows + 1).count()
     if rows <= max_rows:
         return big.join(F.broadcast(small), on, how)
+    small.unpersist()
     return big.join(small, on, how)

@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketbars.operators.joins import join_small
 from marketbars.session import new_work_dir
 
 
@@ -52,12 +53,14 @@ def number_rows(df: DataFrame, order: list[Column], groups: list[str] | None = N
     earlier = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
 
+    # One stats row per (partition, group) that the sorted partitions hold:
+    # at most partitions + groups rows, broadcast after a size check.
     s, t = stored.alias("s"), stats.alias("t")
     conds = [F.col("s._pid") == F.col("t._pid")] + [F.col(f"s.`{g}`").eqNullSafe(F.col(f"t.`{g}`")) for g in groups]
     cond = reduce(lambda a, b: a & b, conds)
     pos = (F.col("t._before") + F.col("s._rid") - F.col("t._first") + F.lit(1)).cast(position_type)
     keep = [F.col(f"s.`{c}`") for c in df.columns]
-    return s.join(t, cond, "inner").select(pos.alias(position_col), *keep)
+    return join_small(s, t, cond, "inner").select(pos.alias(position_col), *keep)
 
 
 def top_n_per_group(df: DataFrame, groups: list[str], order: list[Column], n: int,

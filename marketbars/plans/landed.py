@@ -138,16 +138,18 @@ def write_clean_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 def latest_session_bars(spark: SparkSession, tables_dir: str, asof: dt.date = DEFAULT_ASOF) -> DataFrame:
     """Ordinary shares of the newest session within five weekdays of ``asof``, by volume.
 
-    The session is found from the distinct dates of kept rows (one row per
-    day), then only that day's rows are numbered.
+    Two passes over the landed lines, neither of which writes them: the first
+    reduces the kept rows to their distinct dates in the lookback (one row per
+    day, aggregated map-side) to find the session; the second keeps only that
+    day's rows, which alone are staged and numbered.
     """
-    stage = new_work_dir(spark, "kept")
-    src.normalize_bars(_landed(spark, tables_dir)).transform(keep_ordinary).transform(clean_bars).write.parquet(stage)
-    kept = spark.read.parquet(stage)
+    kept = src.normalize_bars(_landed(spark, tables_dir)).transform(keep_ordinary)
     asof_df = spark.range(1).select(F.lit(asof).cast("date").alias("AsOf"))
-    session = latest_session(asof_df, kept.select("Date"))
-    day = kept.join(F.broadcast(session.select(F.col("Session").alias("Date"))), "Date", "left_semi")
+    start = asof - dt.timedelta(days=4)
+    recent = kept.select("Date").filter((F.col("Date") >= F.lit(start)) & (F.col("Date") <= F.lit(asof)))
+    session = latest_session(asof_df, recent).select(F.col("Session").alias("Date")).cache()
+    day = kept.join(F.broadcast(session), "Date", "left_semi").transform(clean_bars)
     order = [F.col("Volume").desc_nulls_last(), F.col("Symbol").asc_nulls_last(),
              F.col("FileName").asc_nulls_last(), F.col("LineNo").asc_nulls_last()]
-    ranked = number_rows(day, order, position_type="int", stage_input=False)
+    ranked = number_rows(day, order, position_type="int")
     return ranked.select("Position", *CLEANED)

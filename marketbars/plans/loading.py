@@ -143,7 +143,7 @@ def assemble_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     log.info("history: %d rows, %d symbols", summary["Rows"], summary["Symbols"])
     rest = [c for c in PROCESSED if c not in ("Symbol", "Date")]
     order = [F.col(c).asc_nulls_last() for c in ["Symbol", "Date", "Source"] + rest]
-    ranked = number_rows(whole, order)
+    ranked = number_rows(whole, order, stage_input=False)
     return ranked.select("Position", "Source", *PROCESSED)
 
 

@@ -42,7 +42,7 @@ def latest_snapshot(lines: DataFrame, asof: dt.date | None) -> DataFrame:
     kept = snap.kept_rows(lines)
     chosen = snap.newest_usable_date(kept, asof)
     day = kept.join(F.broadcast(chosen), "SessionDate", "left_semi")
-    return number_rows(day, snap.volume_rank_order(), position_type="int")
+    return number_rows(day, snap.volume_rank_order(), position_type="int", stage_input=False)
 
 
 def fetch_latest_snapshot(spark: SparkSession, tables_dir: str, asof: dt.date = DEFAULT_ASOF,
