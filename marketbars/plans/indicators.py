@@ -87,5 +87,5 @@ def compute_indicators(spark: SparkSession, tables_dir: str, output_dir: str | N
     target = output_dir or new_work_dir(spark, "indicators")
     history = read_table(spark, tables_dir, "bar_history")
     write_indicator_table(ind.indicator_rows(ind.series_bars(history)), f"{target}/bars")
-    ind.ambiguous_pairs(history).write.mode("overwrite").parquet(f"{target}/ambiguous")
+    ind.ambiguous_pairs(history).write.parquet(f"{target}/ambiguous")
     return read_indicator_table(spark, f"{target}/bars")

@@ -53,6 +53,8 @@ PROCESSED_DDL = (
 # A processed bar that still knows the landed file and line it came from.
 CLEANED = ["FileName", "LineNo"] + PROCESSED
 
+CLEANED_DDL = "FileName STRING, LineNo BIGINT, " + PROCESSED_DDL
+
 LEDGER_DDL = "FileName STRING, FileDate DATE, ImportedAt TIMESTAMP"
 
 INDICATOR_COLUMNS = [

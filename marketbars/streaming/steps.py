@@ -1,7 +1,14 @@
-"""Repeatable steps of a micro-batch: each runs once per batch id, even across restarts."""
+"""Repeatable steps of a micro-batch: each runs once per batch id, even across restarts.
+
+A step that writes a DataFrame writes it to a fresh attempt folder and then
+records that folder in a small marker file; a replayed batch finds the marker
+and reuses the recorded result.  An attempt stopped before its marker was
+written is simply ignored, so no step ever removes or overwrites output.
+"""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,15 +21,29 @@ def _fs(spark: SparkSession, path: str):
 
 
 def done(spark: SparkSession, marker: str) -> bool:
-    """Whether the step that owns ``marker`` has finished."""
+    """Whether ``marker`` exists (a finished step, or an existing folder)."""
     p, fs = _fs(spark, marker)
     return bool(fs.exists(p))
 
 
-def mark_done(spark: SparkSession, marker: str) -> None:
-    """Record that a step has finished (an empty marker file)."""
+def mark_done(spark: SparkSession, marker: str, note: str = "") -> None:
+    """Record that a step has finished, with an optional note (such as a result path)."""
+    p, fs = _fs(spark, marker)
+    out = fs.create(p, False)
+    try:
+        out.writeUTF(note)
+    finally:
+        out.close()
+
+
+def read_note(spark: SparkSession, marker: str) -> str:
+    """The note stored in a marker."""
     p, fs = _fs(spark, marker)
-    fs.create(p, True).close()
+    stream = fs.open(p)
+    try:
+        return stream.readUTF()
+    finally:
+        stream.close()
 
 
 def once(spark: SparkSession, marker: str, action: Callable[[], None]) -> None:
@@ -33,7 +54,11 @@ def once(spark: SparkSession, marker: str, action: Callable[[], None]) -> None:
 
 
 def staged(df_fn: Callable[[], DataFrame], spark: SparkSession, path: str) -> DataFrame:
-    """A DataFrame written once to ``path`` (reused when a replayed batch finds it)."""
-    if not done(spark, f"{path}/_SUCCESS"):
-        df_fn().write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """A DataFrame written once for this step (reused when a replayed batch finds it)."""
+    marker = f"{path}.done"
+    if done(spark, marker):
+        return spark.read.parquet(read_note(spark, marker))
+    attempt = f"{path}/attempt={uuid.uuid4().hex}"
+    df_fn().write.parquet(attempt)
+    mark_done(spark, marker, attempt)
+    return spark.read.parquet(attempt)
