@@ -47,6 +47,15 @@ def parse_trade_date(text: Column, patterns: list[str] | None = None) -> Column:
     return out.otherwise(tried).cast("date")
 
 
+def parse_stored_date(text: Column) -> Column:
+    """Strict parse of stored 'yyyy-MM-dd HH:mm:ss' text; malformed text fails the query.
+
+    Used when reading back files this library wrote, where a bad date means a
+    corrupt file rather than dirty input.
+    """
+    return F.to_timestamp(text, STORED_FORMAT).cast("date")
+
+
 def daily_name(d: Column) -> Column:
     """'nse_<yyyy-MM-dd>.csv', the name of a day's file."""
     return F.concat(F.lit(DAILY_PREFIX), F.date_format(d, ISO_FORMAT), F.lit(DAILY_SUFFIX))

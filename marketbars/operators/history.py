@@ -17,6 +17,16 @@ from marketbars.operators.ranking import number_rows, top_n_per_group
 from marketbars.schema import PROCESSED
 
 
+def union_days(days: list[DataFrame]) -> DataFrame:
+    """Concatenate daily frames by column name, keeping repeats; absent columns become null."""
+    if not days:
+        raise ValueError("no daily data to combine")
+    out = days[0]
+    for d in days[1:]:
+        out = out.unionByName(d, allowMissingColumns=True)
+    return out
+
+
 def history_summary(history: DataFrame) -> DataFrame:
     """Rows, exact distinct non-null symbols, and the first and last non-null date."""
     return history.agg(

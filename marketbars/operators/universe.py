@@ -67,3 +67,8 @@ def latest_session(asof: DataFrame, session_dates: DataFrame, asof_col: str = "A
         .groupBy("AsOf")
         .agg(F.max("Candidate").alias("Session"))
     )
+
+
+def volume_snapshot(bars: DataFrame) -> DataFrame:
+    """The published columns of a day's list: symbol, volume and close."""
+    return bars.select("Symbol", "Volume", "Close")

@@ -28,6 +28,29 @@ def read_history(spark, target: str) -> DataFrame:
     return spark.read.schema(PROCESSED_DDL).parquet(target).select(*PROCESSED)
 
 
+def read_history_jdbc(spark, url: str, tables: list[str], properties: dict | None = None,
+                      partition_column: str | None = None, bounds: tuple | None = None,
+                      partitions: int = 1) -> DataFrame:
+    """Read a history stored over one or more JDBC tables as one DataFrame.
+
+    Each table is read in parallel ranges of ``partition_column`` when given;
+    the tables are combined by column name.
+    """
+    frames = []
+    for table in tables:
+        reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+        for k, v in (properties or {}).items():
+            reader = reader.option(k, v)
+        if partition_column and bounds:
+            reader = (reader.option("partitionColumn", partition_column).option("lowerBound", str(bounds[0]))
+                      .option("upperBound", str(bounds[1])).option("numPartitions", partitions))
+        frames.append(reader.load())
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out.select(*PROCESSED)
+
+
 def append_history_jdbc(rows: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
     """Append processed rows to a JDBC table.
 

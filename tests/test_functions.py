@@ -116,3 +116,19 @@ def test_lookback_and_latest_session(spark):
     assert [(r.AsOf, r.Session) for r in got] == [(monday, dt.date(2026, 7, 3))]
     wednesday = spark.createDataFrame([(dt.date(2026, 7, 1),)], "Date date")
     assert latest_session(asof.filter(F.col("AsOf") == F.lit(monday)), wednesday).count() == 0
+
+
+def test_stored_dates_and_union(spark):
+    from marketbars.functions.dates import parse_stored_date
+    from marketbars.operators.history import union_days
+    from marketbars.operators.universe import volume_snapshot
+
+    df = spark.createDataFrame([("2024-07-02 00:00:00",)], "t string")
+    assert df.select(parse_stored_date(F.col("t"))).first()[0] == dt.date(2024, 7, 2)
+    a = spark.createDataFrame([("A", 1, 2.0)], "Symbol string, Volume long, Close double")
+    b = spark.createDataFrame([("B", 3)], "Symbol string, Volume long")
+    both = union_days([a, b, a])
+    assert both.count() == 3 and volume_snapshot(both).columns == ["Symbol", "Volume", "Close"]
+    assert sorted(str(r.Close) for r in both.collect()) == ["2.0", "2.0", "None"]
+    with pytest.raises(ValueError):
+        union_days([])
