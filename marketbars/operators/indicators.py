@@ -51,88 +51,131 @@ def series_bars(history: DataFrame, columns: list[str] = PROCESSED) -> DataFrame
     return grouped.filter(F.col("_lo") == F.col("_hi")).select("Symbol", "Date", "_lo.*")
 
 
-def _cents(c: Column) -> Column:
-    """A 2-decimal price as whole hundredths, so moving sums are exact."""
-    return F.round(c * F.lit(100)).cast("bigint")
-
-
-def _moving_mean(values: Column, n: int, w: Window, exact_cents: bool) -> Column:
-    frame = w.rowsBetween(-(n - 1), 0)
-    full = (F.count(F.lit(1)).over(frame) == n) & (F.count(values).over(frame) == n)
-    if exact_cents:
-        mean = F.sum(_cents(values)).over(frame) / F.lit(100.0 * n)
-    else:
-        mean = F.sum(values).over(frame) / F.lit(float(n))
-    return F.when(full, mean)
-
-
 def with_window_indicators(series: DataFrame) -> DataFrame:
     """LagClose, simple moving averages, 20-bar average volume and volume ratio,
-    plus the true range used by ATR.  All share one Window node."""
+    plus the true range used by ATR.
+
+    A moving sum over the last n bars is the running sum now minus the
+    running sum n bars back.  Running sums and lags cost O(1) per row, where
+    a sliding frame would re-add its n values on every row; on whole
+    hundredths (prices) and whole shares (volumes) the difference is exact.
+    """
     w = Window.partitionBy("Symbol").orderBy("Date")
-    lag = F.lag("Close").over(w)
-    hi, lo = F.col("High"), F.col("Low")
-    out = series.select(
+    running = w.rowsBetween(Window.unboundedPreceding, 0)
+    cents = F.round(F.col("Close") * F.lit(100)).cast("bigint")
+    staged = series.select(
         "*",
-        lag.alias("LagClose"),
-        *[_moving_mean(F.col("Close"), n, w, exact_cents=True).alias(f"Sma{n}") for n in SMA_PERIODS],
-        _moving_mean(F.col("Volume"), VOLUME_PERIOD, w, exact_cents=False).alias("AvgVolume20"),
+        F.row_number().over(w).alias("_n"),
+        F.lag("Close").over(w).alias("LagClose"),
+        F.sum(cents).over(running).alias("_cents"),
+        F.coalesce(F.sum("Volume").over(running), F.lit(0)).alias("_vol"),
+        F.count("Volume").over(running).alias("_nvol"),
     )
+
+    def back(c: str, n: int) -> Column:
+        return F.coalesce(F.lag(c, n).over(w), F.lit(0))
+
+    smas = [
+        F.when(F.col("_n") >= n, (F.col("_cents") - back("_cents", n)) / F.lit(100.0 * n)).alias(f"Sma{n}")
+        for n in SMA_PERIODS
+    ]
+    full_volume = (F.col("_n") >= VOLUME_PERIOD) & (F.col("_nvol") - back("_nvol", VOLUME_PERIOD) == VOLUME_PERIOD)
+    avg_volume = F.when(full_volume, (F.col("_vol") - back("_vol", VOLUME_PERIOD)) / F.lit(float(VOLUME_PERIOD)))
+    out = staged.select("*", *smas, avg_volume.alias("AvgVolume20")).drop("_n", "_cents", "_vol", "_nvol")
+    hi, lo, lag = F.col("High"), F.col("Low"), F.col("LagClose")
     tr = F.when(
         hi.isNull() | lo.isNull(), F.lit(None).cast("double")
     ).when(
-        F.col("LagClose").isNull(), hi - lo
-    ).otherwise(F.greatest(hi - lo, F.abs(hi - F.col("LagClose")), F.abs(lo - F.col("LagClose"))))
+        lag.isNull(), hi - lo
+    ).otherwise(F.greatest(hi - lo, F.abs(hi - lag), F.abs(lo - lag)))
     ratio = F.try_divide(F.col("Volume").cast("double"), F.nullif(F.col("AvgVolume20"), F.lit(0.0)))
     return out.withColumn("TrueRange", tr).withColumn("VolumeRatio20", ratio)
 
 
-def _ema(x: np.ndarray, alpha: float) -> np.ndarray:
-    """e[0] = x[0]; e[t] = (1 - alpha) * e[t-1] + alpha * x[t]."""
-    if len(x) == 0:
-        return x.astype(float)
-    return pd.Series(x, dtype="float64").ewm(alpha=alpha, adjust=False).mean().to_numpy()
+def _align(codes: np.ndarray, steps: np.ndarray, values: np.ndarray, n_series: int, length: int) -> np.ndarray:
+    """Values laid out as one row per series and one column per bar (NaN padding)."""
+    grid = np.full((n_series, length), np.nan)
+    grid[codes, steps] = values
+    return grid
+
+
+def _ema_grid(x: np.ndarray, alpha: float) -> np.ndarray:
+    """Row-wise e[0] = x[0]; e[t] = (1 - alpha) * e[t-1] + alpha * x[t]."""
+    out = np.empty_like(x)
+    if x.shape[1] == 0:
+        return out
+    out[:, 0] = x[:, 0]
+    keep = 1.0 - alpha
+    for t in range(1, x.shape[1]):
+        out[:, t] = keep * out[:, t - 1] + alpha * x[:, t]
+    return out
 
 
-def _wilder(x: np.ndarray, n: int, start: int) -> np.ndarray:
-    """Wilder smoothing: mean of x[start:start+n] at index start+n-1, then
-    (n-1)/n of the previous value plus 1/n of the new one.  A NaN input makes
-    every later value NaN."""
-    out = np.full(len(x), np.nan)
+def _wilder_grid(x: np.ndarray, n: int, start: int) -> np.ndarray:
+    """Row-wise Wilder smoothing: the mean of x[start:start+n] at column
+    start+n-1, then (n-1)/n of the previous value plus 1/n of the new one.
+    A NaN input makes that value and every later one NaN."""
+    out = np.full_like(x, np.nan)
     first = start + n - 1
-    if len(x) <= first:
+    if x.shape[1] <= first:
         return out
-    seed = x[start:first + 1].mean()
-    smoothed = _ema(np.concatenate(([seed], x[first + 1:])), 1.0 / n)
-    out[first:] = smoothed
-    bad = np.flatnonzero(np.isnan(x[start:]))
-    if bad.size:
-        out[max(start + bad[0], first):] = np.nan
+    out[:, first] = x[:, start:first + 1].mean(axis=1)
+    for t in range(first + 1, x.shape[1]):
+        out[:, t] = ((n - 1) * out[:, t - 1] + x[:, t]) / n
     return out
 
 
 def recursive_indicators(pdf: pd.DataFrame) -> pd.DataFrame:
-    """EMA 20, MACD 12/26/9, RSI 14 and ATR 14 for one symbol's series."""
-    pdf = pdf.sort_values("Date", kind="stable").reset_index(drop=True)
-    close = pdf["Close"].to_numpy(dtype="float64")
-    pdf["Ema20"] = _ema(close, 2.0 / (EMA_PERIOD + 1))
-    line = _ema(close, 2.0 / (MACD_FAST + 1)) - _ema(close, 2.0 / (MACD_SLOW + 1))
-    signal = _ema(line, 2.0 / (MACD_SIGNAL + 1))
-    pdf["MacdLine"], pdf["MacdSignal"], pdf["MacdHist"] = line, signal, line - signal
-    d = np.diff(close, prepend=np.nan)
+    """EMA 20, MACD 12/26/9, RSI 14 and ATR 14 for every series in the batch.
+
+    The batch holds whole series of several symbols.  They are laid side by
+    side, one row per symbol and one column per bar, so each recursion is a
+    loop over bar positions with vector arithmetic across symbols.
+    """
+    pdf = pdf.sort_values(["Symbol", "Date"], kind="stable").reset_index(drop=True)
+    if pdf.empty:
+        return pdf.assign(**{c: pd.Series(dtype="float64") for c in RECURSIVE})
+    sym = pdf["Symbol"].to_numpy()
+    _, first_row, codes = np.unique(sym, return_index=True, return_inverse=True)
+    steps = np.arange(len(pdf)) - first_row[codes]
+    n_series, length = len(first_row), int(steps.max()) + 1
+
+    close = _align(codes, steps, pdf["Close"].to_numpy(dtype="float64"), n_series, length)
+    ema = _ema_grid(close, 2.0 / (EMA_PERIOD + 1))
+    line = _ema_grid(close, 2.0 / (MACD_FAST + 1)) - _ema_grid(close, 2.0 / (MACD_SLOW + 1))
+    signal = _ema_grid(line, 2.0 / (MACD_SIGNAL + 1))
+
+    d = np.full_like(close, np.nan)
+    d[:, 1:] = close[:, 1:] - close[:, :-1]
     gain, loss = np.where(d > 0, d, 0.0), np.where(d < 0, -d, 0.0)
-    g, l_ = _wilder(gain, RSI_PERIOD, 1), _wilder(loss, RSI_PERIOD, 1)
+    g, l_ = _wilder_grid(gain, RSI_PERIOD, 1), _wilder_grid(loss, RSI_PERIOD, 1)
     total = g + l_
     with np.errstate(invalid="ignore", divide="ignore"):
-        pdf["Rsi14"] = np.where(total > 0, 100.0 * g / total, np.nan)
-    tr = pdf["TrueRange"].to_numpy(dtype="float64", na_value=np.nan)
-    pdf["Atr14"] = _wilder(tr, ATR_PERIOD, 0)
-    return pdf
+        rsi = np.where(total > 0, 100.0 * g / total, np.nan)
+
+    tr = _align(codes, steps, pdf["TrueRange"].to_numpy(dtype="float64", na_value=np.nan), n_series, length)
+    atr = _wilder_grid(tr, ATR_PERIOD, 0)
 
+    pick = (codes, steps)
+    return pdf.assign(Ema20=ema[pick], MacdLine=line[pick], MacdSignal=signal[pick],
+                      MacdHist=(line - signal)[pick], Rsi14=rsi[pick], Atr14=atr[pick])
 
-def _schema_ddl(df: DataFrame, extra: Iterable[str]) -> str:
+
+def _schema_ddl(df: DataFrame, extra: Iterable[str], integers: Iterable[str] = ()) -> str:
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields]
-    return ", ".join(fields + [f"`{c}` double" for c in extra])
+    ints = set(integers)
+    return ", ".join(fields + [f"`{c}` {'int' if c in ints else 'double'}" for c in extra])
+
+
+def symbol_bucket(symbol: Column, spark) -> Column:
+    """Hash bucket of a symbol; whole series of several symbols share a bucket.
+
+    Four buckets per shuffle partition: the shuffle partition count is sized
+    to the data, so a bucket holds a bounded slice of the symbols, each of
+    whose series is bounded by the number of trading days.
+    """
+    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return F.pmod(F.xxhash64(symbol), F.lit(buckets)).cast("int")
 
 
 RECURSIVE = ["Ema20", "MacdLine", "MacdSignal", "MacdHist", "Rsi14", "Atr14"]
@@ -150,7 +193,11 @@ def indicator_rows(bars: DataFrame, recursive: bool = True) -> DataFrame:
     windowed = with_window_indicators(series)
     if recursive:
         ship_by_value(__name__)
-        computed = windowed.groupBy("Symbol").applyInPandas(recursive_indicators, _schema_ddl(windowed, RECURSIVE))
+        computed = (
+            windowed.withColumn("_bucket", symbol_bucket(F.col("Symbol"), series.sparkSession))
+            .groupBy("_bucket")
+            .applyInPandas(recursive_indicators, _schema_ddl(windowed, ["_bucket"] + RECURSIVE, ["_bucket"]))
+        )
     else:
         computed = windowed.select("*", *[F.lit(None).cast("double").alias(c) for c in RECURSIVE])
     outside = base.filter(F.col("Close").isNull()).select(
