@@ -69,3 +69,50 @@ def test_history_is_partitioned_by_date(spark):
 
     days = sorted(d for d in os.listdir(f"{work}/history") if d.startswith("Date="))
     assert days == ["Date=2024-07-01", "Date=2024-07-03", "Date=2024-07-04", "Date=2024-07-05"]
+
+
+def _brute_force_load(tables_dir):
+    """Files appended by a load, decided one file at a time in name order."""
+    import re
+
+    import duckdb
+
+    from marketbars.plans.oracles import reference_sql
+
+    con = duckdb.connect()
+    for t in ("bhav_rows", "bar_history", "import_ledger"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
+    cleaned = con.sql(reference_sql()["clean_daily_files"]).fetchall()
+    ledger = {r[0] for r in con.sql("SELECT FileName FROM import_ledger").fetchall()}
+    loaded = {r[0] for r in con.sql("SELECT DISTINCT Date FROM bar_history WHERE Date IS NOT NULL").fetchall()}
+    by_file = {}
+    for row in cleaned:
+        by_file.setdefault(row[0], []).append(row)
+    appended = []
+    for name in sorted(by_file):
+        m = re.fullmatch(r"nse_(\d{4})-(\d{2})-(\d{2})\.csv", name)
+        if not m:
+            continue
+        try:
+            day = dt.date(int(m[1]), int(m[2]), int(m[3]))
+        except ValueError:
+            continue
+        if name in ledger or day in loaded:
+            continue
+        appended.append(name)
+        loaded |= {r[2] for r in by_file[name] if r[2] is not None}
+    return sorted(appended), sum(len(by_file[n]) for n in appended)
+
+
+def test_load_matches_file_by_file_decisions(spark, data_root):
+    import os
+
+    from marketbars.plans.loading import files_to_load, load_history_incremental
+
+    for folder in ("sf0.001", "odd"):
+        tables = os.path.join(data_root, folder)
+        names, rows = _brute_force_load(tables)
+        planned = files_to_load(spark, tables).collect()
+        assert sorted(r.FileName for r in planned) == names
+        assert sum(r.Rows for r in planned) == rows
+        assert load_history_incremental(spark, tables).count() == rows
