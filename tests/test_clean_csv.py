@@ -74,3 +74,50 @@ def test_round_trip_gives_cleaned_values(spark):
     a = sorted(map(str, cleaned.select("FileName", *PROCESSED).collect()))
     b = sorted(map(str, reread.collect()))
     assert a == b
+
+
+def _expected_files(tables_dir):
+    """The clean CSV text of every file, built in Python from the reference rows."""
+    import duckdb
+
+    from marketbars.plans.oracles import reference_sql
+    from marketbars.schema import PROCESSED
+
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW bhav_rows AS SELECT * FROM read_parquet('{tables_dir}/bhav_rows.parquet')")
+    rel = con.sql(reference_sql()["clean_daily_files"])
+    cols = rel.columns
+    files = {}
+    for row in rel.fetchall():
+        r = dict(zip(cols, row))
+        files.setdefault(r["FileName"], []).append(r)
+
+    def cell(c, v):
+        if v is None:
+            return ""
+        if c == "Date":
+            return v.strftime("%Y-%m-%d") + " 00:00:00"
+        if c in ("Symbol", "Company"):
+            return '"' + v.replace('"', '""') + '"' if any(ch in v for ch in ',"\r\n') else v
+        if c in ("Volume", "Trades"):
+            return str(v)
+        return f"{v:.2f}"
+
+    out = {}
+    for name, rows in files.items():
+        rows.sort(key=lambda r: (r["Volume"] is None, -(r["Volume"] or 0), r["Symbol"] is None, r["Symbol"] or "",
+                                 r["LineNo"]))
+        out[name] = [",".join(PROCESSED)] + [",".join(cell(c, r[c]) for c in PROCESSED) for r in rows]
+    return out
+
+
+def test_clean_files_match_python_formatting(spark, data_root):
+    from marketbars.plans.landed import write_clean_csv as job
+
+    for folder in ("sf0.001", "odd"):
+        tables = os.path.join(data_root, folder)
+        got = {}
+        for r in job(spark, tables).collect():
+            got.setdefault(r.FileName, {})[r.LineNo] = r.Line
+        got = {k: [v[i] for i in sorted(v)] for k, v in got.items()}
+        assert got == _expected_files(tables)

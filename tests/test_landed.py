@@ -77,3 +77,19 @@ def test_scan_short_line_and_extra_cells(spark):
     assert cells[0] == {"A": "1", "B": "2"}
     assert cells[1] == {"A": "1", "B": "2", "C": "3"}
     assert cells[2] == {"A": "x", "B": None, "C": "z"}
+
+
+def test_scan_matches_python_csv_reader(spark, small_dir):
+    """Every landed line split by Spark equals Python's csv reader on the same text."""
+    import csv
+    import os
+
+    landed = spark.read.parquet(os.path.join(small_dir, "bhav_rows.parquet"))
+    got = {(r.FileName, r.LineNo): r.Cells for r in src.scan_day_files(landed).collect()}
+    expected = {}
+    for r in landed.collect():
+        names = [n.strip() for n in next(csv.reader([r.header]))]
+        cells = next(csv.reader([r.line]))
+        n = min(len(names), len(cells))
+        expected[(r.file_name, r.line_no)] = {k: (v if v != "" else None) for k, v in zip(names[:n], cells[:n])}
+    assert got == expected
