@@ -177,8 +177,9 @@ def refresh_indicators_after_late_files(spark: SparkSession, tables_dir: str) ->
     return refresh_indicators(history, spark.read.parquet(run.appended), table)
 
 
-def write_bounded_history(spark: SparkSession, tables_dir: str, max_rows: int = sink.DEFAULT_MAX_ROWS) -> DataFrame:
+def write_bounded_history(spark: SparkSession, tables_dir: str, max_rows: int = sink.DEFAULT_MAX_ROWS,
+                          output_dir: str | None = None) -> DataFrame:
     """The history written as files of at most ``max_rows`` rows: each file and its row count."""
-    target = new_work_dir(spark, "bounded")
+    target = output_dir or new_work_dir(spark, "bounded")
     sink.write_bounded(read_table(spark, tables_dir, "bar_history"), target, max_rows)
     return sink.file_row_counts(spark, target)
