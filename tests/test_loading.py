@@ -116,3 +116,43 @@ def test_load_matches_file_by_file_decisions(spark, data_root):
         assert sorted(r.FileName for r in planned) == names
         assert sum(r.Rows for r in planned) == rows
         assert load_history_incremental(spark, tables).count() == rows
+
+
+def test_refresh_equals_full_recompute(spark, data_root):
+    """Refreshed rows equal the indicators of the whole new history for affected symbols."""
+    import math
+    import os
+
+    from pyspark.sql import functions as F
+
+    from marketbars.operators import indicators as ind
+    from marketbars.plans.loading import create_tables, refresh_indicators
+    from marketbars.schema import PROCESSED
+    from marketbars.session import read_table
+    from marketbars.sinks.history import read_indicator_table, write_indicator_table
+
+    tables = os.path.join(data_root, "sf0.001")
+    work = new_work_dir(spark, "test-refresh")
+    old = read_table(spark, tables, "bar_history")
+    table = f"{work}/indicators"
+    write_indicator_table(ind.indicator_rows(ind.series_bars(old)), table)
+    hp, lp = create_tables(spark, tables, work)
+    run = incremental_load(read_table(spark, tables, "bhav_rows"), hp, lp, f"{work}/run")
+    appended = spark.read.parquet(run.appended)
+    got = {(r.Symbol, r.Date): r for r in refresh_indicators(sink.read_history(spark, hp), appended, table).collect()}
+
+    whole = old.select(*PROCESSED).unionByName(appended.select(*PROCESSED))
+    full = ind.indicator_rows(ind.series_bars(whole))
+    starts = {r.Symbol: r.s for r in appended.filter(F.col("Date").isNotNull()).groupBy("Symbol")
+              .agg(F.min("Date").alias("s")).collect()}
+    want = {(r.Symbol, r.Date): r for r in full.collect() if r.Symbol in starts and r.Date >= starts[r.Symbol]}
+    assert set(got) == set(want)
+
+    def same(a, b):
+        return (a is None and b is None) or (a is not None and b is not None and math.isclose(a, b, rel_tol=1e-9))
+
+    for k, r in want.items():
+        assert all(same(r[c], got[k][c]) for c in r.__fields__ if c not in ("Symbol", "Date", "Volume")), k
+    # the table now holds the refreshed rows for affected symbols and the old rows for the others
+    stored = read_indicator_table(spark, table)
+    assert stored.filter(F.col("Symbol").isin(list(starts))).count() == full.filter(F.col("Symbol").isin(list(starts))).count()
