@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketbars.operators import indicators as ind
 from marketbars.session import new_work_dir, read_table
 from marketbars.sinks.history import read_indicator_table, write_indicator_table
 
+log = logging.getLogger(__name__)
+
 
 def _bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ind.series_bars(read_table(spark, tables_dir, "bar_history"))
@@ -21,8 +25,15 @@ def _all(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ind.indicator_rows(_bars(spark, tables_dir), recursive=True)
 
 
-def previous_close(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each unambiguous bar with the close of the previous bar of its series."""
+def previous_close(spark: SparkSession, tables_dir: str, ambiguous_dir: str | None = None) -> DataFrame:
+    """Each unambiguous bar with the close of the previous bar of its series.
+
+    The (Symbol, Date) pairs left out because their rows conflict are saved
+    to ``ambiguous_dir`` (a fresh folder under the shared folder by default).
+    """
+    target = ambiguous_dir or new_work_dir(spark, "ambiguous")
+    ind.ambiguous_pairs(read_table(spark, tables_dir, "bar_history")).write.parquet(target)
+    log.info("ambiguous (Symbol, Date) pairs left out of the series: %s", target)
     return _window_only(spark, tables_dir).select("Symbol", "Date", "Close", "LagClose")
 
 

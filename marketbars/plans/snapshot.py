@@ -27,9 +27,23 @@ def staged_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def scan_zip_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Data lines of each archive's first member as header-name to cell maps."""
-    return arc.scan_zip_archives(arc.read_archives(spark, tables_dir))
+def scan_zip_archives(spark: SparkSession, tables_dir: str, rejected_dir: str | None = None) -> DataFrame:
+    """Data lines of each archive's first member as header-name to cell maps.
+
+    Archives are unzipped once; those that cannot be read are saved with
+    their reason to ``rejected_dir`` (a fresh folder under the shared folder
+    by default) and the others still load.
+    """
+    lines = staged_lines(spark, tables_dir)
+    target = rejected_dir or new_work_dir(spark, "rejected-archives")
+    lines.filter(F.col("Error").isNotNull()).select(
+        F.col("ArchiveName").alias("Name"), F.lit(arc.UNREADABLE).alias("Reason"), F.col("Error").alias("Detail"),
+    ).write.parquet(target)
+    readable = lines.filter(F.col("Error").isNull() & (F.col("LineNo") > 0))
+    return readable.select(
+        "ArchiveName", "LineNo",
+        cells_map(split_header(F.col("Header")), split_cells(F.col("Line"))).alias("Cells"),
+    )
 
 
 def snapshot_status(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -61,17 +61,6 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(shared_dir(spark), "marketbars", f"{purpose}-{uuid.uuid4().hex}")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and cut its lineage.
-
-    Used where a result is read by several later stages and must be the same
-    for all of them (positions numbered across partitions, for example).  A
-    reliable checkpoint survives the loss of the executors that computed it.
-    """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def ship_by_value(module_name: str) -> None:
     """Send a module's Python task functions to workers by value.
 
