@@ -47,10 +47,14 @@ def cells_map(names: Column, cells: Column) -> Column:
     """Map each header name to its cell.
 
     A line shorter than its header lacks the trailing names; cells beyond the
-    header are dropped.
+    header are dropped.  A name repeated in a header keeps its first cell.
     """
     n = F.least(F.size(names), F.size(cells))
-    return F.map_from_arrays(F.slice(names, 1, n), F.slice(cells, 1, n))
+    simple = F.map_from_arrays(F.slice(names, 1, n), F.slice(cells, 1, n))
+    pairs = F.arrays_zip(F.slice(names, 1, n).alias("k"), F.slice(cells, 1, n).alias("v"))
+    firsts = F.filter(pairs, lambda p, i: F.array_position(names, p["k"]) == i + 1)
+    deduped = F.map_from_entries(firsts)
+    return F.when(F.size(F.array_distinct(names)) == F.size(names), simple).otherwise(deduped)
 
 
 def first_present(names: Column, candidates: list[str]) -> Column:

@@ -77,6 +77,8 @@ def test_scan_short_line_and_extra_cells(spark):
     assert cells[0] == {"A": "1", "B": "2"}
     assert cells[1] == {"A": "1", "B": "2", "C": "3"}
     assert cells[2] == {"A": "x", "B": None, "C": "z"}
+    dup = landed_frame(spark, {"d.csv": ("A,B,A", ["1,2,3"])})
+    assert src.scan_day_files(dup).first().Cells == {"A": "1", "B": "2"}
 
 
 def test_scan_matches_python_csv_reader(spark, small_dir):
