@@ -49,7 +49,7 @@ def mark_date_loaded(candidates: DataFrame, history: DataFrame) -> DataFrame:
 def appended_files(cleaned: DataFrame, history: DataFrame, ledger: DataFrame) -> DataFrame:
     """FileName and FileDate of every processed file the load appends."""
     cands = mark_date_loaded(mark_imported(candidate_files(cleaned), ledger), history)
-    open_ = cands.filter(~F.col("Imported") & ~F.col("DateLoaded")).select("FileName", "FileDate").cache()
+    open_ = cands.filter(~F.col("Imported") & ~F.col("DateLoaded")).select("FileName", "FileDate")
 
     # Dates of an open file's rows that are the name date of a later open file.
     content = cleaned.select("FileName", "Date").filter(F.col("Date").isNotNull()).distinct()

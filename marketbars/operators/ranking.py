@@ -55,12 +55,12 @@ def number_rows(df: DataFrame, order: list[Column], groups: list[str] | None = N
 
     # One stats row per (partition, group) that the sorted partitions hold:
     # at most partitions + groups rows, broadcast after a size check.
-    s, t = stored.alias("s"), stats.alias("t")
-    conds = [F.col("s._pid") == F.col("t._pid")] + [F.col(f"s.`{g}`").eqNullSafe(F.col(f"t.`{g}`")) for g in groups]
+    renamed = stats.select(*[F.col(c).alias(f"_t{c}") for c in stats.columns])
+    conds = [F.col("_pid") == F.col("_t_pid")] + [F.col(g).eqNullSafe(F.col(f"_t{g}")) for g in groups]
     cond = reduce(lambda a, b: a & b, conds)
-    pos = (F.col("t._before") + F.col("s._rid") - F.col("t._first") + F.lit(1)).cast(position_type)
-    keep = [F.col(f"s.`{c}`") for c in df.columns]
-    return join_small(s, t, cond, "inner").select(pos.alias(position_col), *keep)
+    pos = (F.col("_t_before") + F.col("_rid") - F.col("_t_first") + F.lit(1)).cast(position_type)
+    keep = [F.col(c) for c in df.columns]
+    return join_small(stored, renamed, cond, "inner").select(pos.alias(position_col), *keep)
 
 
 def top_n_per_group(df: DataFrame, groups: list[str], order: list[Column], n: int,

@@ -147,7 +147,7 @@ def latest_session_bars(spark: SparkSession, tables_dir: str, asof: dt.date = DE
     asof_df = spark.range(1).select(F.lit(asof).cast("date").alias("AsOf"))
     start = asof - dt.timedelta(days=4)
     recent = kept.select("Date").filter((F.col("Date") >= F.lit(start)) & (F.col("Date") <= F.lit(asof)))
-    session = latest_session(asof_df, recent).select(F.col("Session").alias("Date")).cache()
+    session = latest_session(asof_df, recent).select(F.col("Session").alias("Date"))
     day = kept.join(F.broadcast(session), "Date", "left_semi").transform(clean_bars)
     order = [F.col("Volume").desc_nulls_last(), F.col("Symbol").asc_nulls_last(),
              F.col("FileName").asc_nulls_last(), F.col("LineNo").asc_nulls_last()]
