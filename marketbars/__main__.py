@@ -36,11 +36,14 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("tables_dir")
     parser.add_argument("output_dir")
     parser.add_argument("--master", default=None)
+    parser.add_argument("--ui", action="store_true", help="serve the Spark web UI while the job runs")
     args = parser.parse_args(argv)
 
     from pyspark.sql import SparkSession
 
-    builder = SparkSession.builder.appName(f"marketbars-{args.job}").config("spark.sql.session.timeZone", "UTC")
+    builder = (SparkSession.builder.appName(f"marketbars-{args.job}")
+               .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.ui.enabled", "true" if args.ui else "false"))
     if args.master:
         builder = builder.master(args.master)
     spark = builder.getOrCreate()
