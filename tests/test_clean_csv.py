@@ -121,3 +121,13 @@ def test_clean_files_match_python_formatting(spark, data_root):
             got.setdefault(r.FileName, {})[r.LineNo] = r.Line
         got = {k: [v[i] for i in sorted(v)] for k, v in got.items()}
         assert got == _expected_files(tables)
+
+
+def test_partition_folders_without_rename(spark):
+    target = new_work_dir(spark, "test-csv")
+    cleaned = src.normalize_bars(_landed(spark)).transform(clean_bars)
+    names = write_clean_csv(cleaned, target, rename=False)
+    assert sorted(names) == ["3_7_2024.csv", "nse_2024-07-02.csv"]
+    lines = read_numbered_lines(spark, target, name_column="FileName").collect()
+    assert {r.FileName for r in lines} == set(names)
+    assert all(r.Line == HEADER_LINE for r in lines if r.LineNo == 1)
