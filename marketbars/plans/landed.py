@@ -17,7 +17,7 @@ from marketbars.session import new_work_dir, read_table
 from marketbars.sinks.clean_csv import write_clean_csv as write_csv_files
 from marketbars.sources import landed as src
 from marketbars.sources.archives import rejected_archives, read_archives
-from marketbars.sources.textfiles import read_numbered_lines
+from marketbars.sources.textfiles import folder_exists, list_file_names, read_numbered_lines
 from marketbars.schema import CLEANED
 
 DEFAULT_ASOF = dt.date(2025, 12, 31)
@@ -116,10 +116,14 @@ def clean_daily_files(spark: SparkSession, tables_dir: str, done_names: DataFram
                       output_dir: str | None = None) -> DataFrame:
     """Clean every pending landed file and write one CSV per file.
 
+    A file is pending unless its name is in ``done_names`` or, when that is
+    not given, already present in ``output_dir``; only names are compared.
     The processed rows are staged once as Parquet in the shared folder; the
     CSV files are written from that stage and the stage is returned, so the
     cleaning work runs once however the result is used afterwards.
     """
+    if done_names is None and output_dir is not None and folder_exists(spark, output_dir):
+        done_names = list_file_names(spark, output_dir)
     rows = cleaned_rows(_landed(spark, tables_dir), done_names)
     stage = new_work_dir(spark, "cleaned")
     rows.write.parquet(stage)

@@ -131,3 +131,13 @@ def test_partition_folders_without_rename(spark):
     lines = read_numbered_lines(spark, target, name_column="FileName").collect()
     assert {r.FileName for r in lines} == set(names)
     assert all(r.Line == HEADER_LINE for r in lines if r.LineNo == 1)
+
+
+def test_names_in_the_output_folder_are_skipped(spark, small_dir):
+    from marketbars.plans.landed import clean_daily_files
+
+    target = new_work_dir(spark, "test-csv-done")
+    first = clean_daily_files(spark, small_dir, output_dir=target)
+    assert first.count() > 0
+    again = clean_daily_files(spark, small_dir, output_dir=target)
+    assert again.count() == 0
