@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketbars.operators import indicators as ind
 from marketbars.operators import model as m
+from marketbars.operators import reports as rep
 from marketbars.session import new_work_dir, read_table
 
 
@@ -42,3 +43,18 @@ def model_holdout_metrics(spark: SparkSession, tables_dir: str, train_fraction:
     cutoff = rows.select(F.percentile_approx("Date", train_fraction).alias("d")).first()["d"]
     train, test = m.split_by_date(rows, cutoff)
     return m.held_out_metrics(m.fit(train), test)
+
+
+def model_performance(spark: SparkSession, tables_dir: str, train_fraction: float = 0.8) -> DataFrame:
+    """The six prediction measures of the model's own scores on held-out days.
+
+    The model is fitted on the earliest ``train_fraction`` of trading days;
+    its scores for the later days are then judged exactly like user-supplied
+    predictions, against the stored return of each stock's next bar.
+    """
+    rows = model_features(spark, tables_dir)
+    cutoff = rows.select(F.percentile_approx("Date", train_fraction).alias("d")).first()["d"]
+    train, test = m.split_by_date(rows, cutoff)
+    scored = m.score(m.fit(train), test)
+    series = ind.series_bars(read_table(spark, tables_dir, "bar_history")).filter(F.col("Close").isNotNull())
+    return rep.performance_summary(rep.prediction_results(scored, series))
