@@ -47,7 +47,11 @@ def mark_date_loaded(candidates: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def appended_files(cleaned: DataFrame, history: DataFrame, ledger: DataFrame) -> DataFrame:
-    """FileName and FileDate of every processed file the load appends."""
+    """FileName and FileDate of every processed file the load appends.
+
+    The ordered decision is a fold in one task over one row per open file
+    (bounded by the number of daily files, not by the bars they hold).
+    """
     cands = mark_date_loaded(mark_imported(candidate_files(cleaned), ledger), history)
     open_ = cands.filter(~F.col("Imported") & ~F.col("DateLoaded")).select("FileName", "FileDate")
 

@@ -6,8 +6,9 @@ Files come in several header layouts, and the same column can sit in a
 different position in each.  Each distinct header is resolved once into a
 small layout row (the position of every canonical column, or what is
 missing); the lines are joined to their layout and their cells are picked
-by position.  No line is shuffled: the layout table is broadcast after a
-size check, and there are only as many layouts as distinct headers.
+by position.  No line is shuffled to meet its layout: the layout table is
+broadcast after a size check, and there are only as many layouts as
+distinct headers.
 """
 
 from __future__ import annotations
