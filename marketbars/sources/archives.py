@@ -39,24 +39,32 @@ def _first_member_text(payload: bytes) -> str:
         return zf.read(infos[0]).decode("utf-8")
 
 
+_COLUMNS = ["ArchiveName", "FetchedAt", "LineNo", "Header", "Line", "Error"]
+
+
 def _unzip_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Unzip each archive of each Arrow batch; one output frame per archive.
+
+    Yielding per archive keeps the output bounded by one day's file.  The
+    input batch size is bounded by the session's Arrow settings
+    (``spark.sql.execution.arrow.maxBytesPerBatch`` bounds it in bytes).
+    """
     for pdf in batches:
-        out = []
         for name, fetched, payload in zip(pdf["archive_name"], pdf["fetched_at"], pdf["payload"]):
             try:
                 text = _first_member_text(bytes(payload))
             except Exception as exc:  # a bad archive is reported, the others still load
-                out.append((name, fetched, None, None, None, f"{type(exc).__name__}: {exc}"))
+                yield pd.DataFrame([(name, fetched, None, None, None, f"{type(exc).__name__}: {exc}")],
+                                   columns=_COLUMNS)
                 continue
             # Lines end at LF or CRLF; blank lines carry no data.
             lines = [ln[:-1] if ln.endswith("\r") else ln for ln in text.split("\n")]
             lines = [ln for ln in lines if ln.strip()]
             header = lines[0] if lines else ""
             # Line 0 marks a readable archive, even one without data lines.
-            out.append((name, fetched, 0, header, None, None))
-            for i, line in enumerate(lines[1:], start=1):
-                out.append((name, fetched, i, header, line, None))
-        yield pd.DataFrame(out, columns=["ArchiveName", "FetchedAt", "LineNo", "Header", "Line", "Error"])
+            out = [(name, fetched, 0, header, None, None)]
+            out.extend((name, fetched, i, header, line, None) for i, line in enumerate(lines[1:], start=1))
+            yield pd.DataFrame(out, columns=_COLUMNS)
 
 
 def archive_lines(archives: DataFrame) -> DataFrame:
