@@ -59,7 +59,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = DEFAULT_WEIGHTS,
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = DEFAULT_WEIGHTS, share: float = 1.5,
-                max_repeats: float = 2.0) -> DataFrame:
+                max_repeats: float = 2.0, keep_text_hash: bool = False) -> DataFrame:
     """How many words the mix takes from each document.
 
     Returns one row per input row: doc_id, source, size (words), source_size,
@@ -67,11 +67,13 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = DEFAULT_WEIGHTS, sha
     target.  A null text has no words; null sources form one source.  Repeated
     rows are documents of their own, and rows that tie in the random order are
     alike in every column that counts.  Reruns take the same words.
+    ``keep_text_hash`` adds ``_text``, a hash of the text.
     """
     spark = docs.sparkSession
     order = F.xxhash64("doc_id", "source", "text")
     path = new_work_dir(spark, "mix-sizes")
-    (docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), order.alias("_order"))
+    (docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), order.alias("_order"),
+                 *[F.xxhash64("text").alias("_text")] * keep_text_hash)
      .withColumn("_slice", F.shiftrightunsigned("_order", 64 - SLICES.bit_length() + 1).cast("int"))
      .write.parquet(path))
     sized = spark.read.parquet(path)
@@ -92,4 +94,22 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = DEFAULT_WEIGHTS, sha
     rest = F.floor("target") - passes * F.col("source_size")
     part = F.greatest(F.lit(0), F.least(F.col("size"), rest - F.col("_offset") - F.col("_inside")))
     taken = (passes * F.col("size") + part).cast("long")
-    return placed.select("doc_id", "source", "size", "source_size", "target", taken.alias("taken"))
+    return placed.select("doc_id", "source", "size", "source_size", "target", taken.alias("taken"),
+                         *["_text"] * keep_text_hash)
+
+
+def apply_mix(docs: DataFrame, weights: tuple[int, ...] = DEFAULT_WEIGHTS, share: float = 1.5,
+              max_repeats: float = 2.0) -> DataFrame:
+    """The documents that ``mix_sources`` takes, each as often as it is taken.
+
+    A document of which the last pass takes a part comes whole if the part is
+    at least half of it, so no text is cut; a source then misses its target by
+    less than one document.  Documents are matched by doc_id and text, and rows
+    that repeat both are spread over their common number of repeats.
+    """
+    taken = mix_sources(docs, weights, share, max_repeats, keep_text_hash=True)
+    plan = (taken.groupBy(F.col("doc_id").alias("_id"), F.col("_text").alias("_hash"), F.col("source").alias("_source"))
+            .agg(F.round(F.sum("taken") / F.greatest(F.sum("size"), F.lit(1))).cast("int").alias("_times")).filter("_times > 0"))
+    same = (F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
+            & (F.xxhash64("text") == F.col("_hash")))
+    return docs.join(plan, same).withColumn("_n", F.explode(F.sequence(F.lit(1), "_times"))).select(*docs.columns)

@@ -28,8 +28,11 @@ TERMS = 4096
 
 def _word_terms(word: str) -> int:
     """Two hashed terms of a word, packed: the lower-cased word and its shape."""
-    shape = re.sub(r"\d+", "9", word)
-    shape = re.sub(r"[^\W\d_]+", lambda m: "A" if len(m[0]) > 1 and m[0].isupper() else "a", shape)
+    if word.isalpha():
+        shape = "A" if len(word) > 1 and word.isupper() else "a"
+    else:
+        shape = re.sub(r"\d+", "9", word)
+        shape = re.sub(r"[^\W\d_]+", lambda m: "A" if len(m[0]) > 1 and m[0].isupper() else "a", shape)
     return zlib.crc32(word.lower().encode()) % TERMS << 16 | zlib.crc32(b"shape " + shape.encode()) % TERMS
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketbars.llm import bpe, exact_dedup, mixing, order_minhash, pii, quality, secrets
+from marketbars.llm import bpe, exact_dedup, language, mixing, near_dedup, order_minhash, pii, quality, secrets, toxicity
 from marketbars.session import read_table
 
 #: Score from which a document counts as label 1.
@@ -78,3 +78,25 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", count("email"), count("ip"), count("card"), count("phone"),
                         F.sha2(secrets.spans_text(fixed), 256).alias("base_sha256"),
                         secrets.spans_text(F.col("personal")).alias("spans"), F.col("personal").alias("scored"))
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose four-word shingles overlap by 80 percent or more."""
+    return near_dedup.find_near_copies(read_table(spark, tables_dir, "documents").select("doc_id", "text"), shingle_words=4)
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document; fold 0 of 5 is held out from learning."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = language.fit_language_model(docs.filter(_fold(5) != 0))
+    found = language.identify_language(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", (_fold(5) == 0).alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document; fold 1 of 3 is held out from learning."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = toxicity.fit_toxicity_model(docs, read_table(spark, tables_dir, "labels").filter(_fold(3) != 1))
+    found = toxicity.tag_toxic_spans(docs, model)
+    return found.select("doc_id", (_fold(3) == 1).alias("held_out"), "score",
+                        (F.col("score") >= THRESHOLD).cast("int").alias("predicted"), "toxic_spans")
