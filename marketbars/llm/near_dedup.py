@@ -8,9 +8,12 @@ more often the more the sets have in common.
 
 Bands of four registers bring similar classes together.  In each band the
 classes are first linked to one pivot, which joins large groups of copies with
-few comparisons.  Only where a band still holds classes of different groups
-are the others compared as well, so no link is lost.  A pair is first judged
-by the joint likelihood of its registers and then confirmed on the full sets.
+few comparisons.  Where a band still holds classes of different groups, the
+others are compared as well, so no link is lost.  Most of them are settled by
+their rare shingles, those that hardly any other of these classes has.  Two
+classes either share such shingles, which a lookup finds, or have too much
+text of their own to be similar.  A pair is first judged by the joint
+likelihood of its registers and then confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -33,6 +36,8 @@ REGISTERS, BAND = 128, 4
 BASE, RATE = 1.001, 50.0
 #: Registers estimate a similarity to about 0.04; pairs this far below the threshold are not confirmed.
 MARGIN = 0.18
+#: Shingles of at most so many classes count as rare.
+RARE = 8
 _MULTIPLY = np.random.default_rng(20).integers(1, 2**63, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _STEP, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
@@ -113,6 +118,32 @@ def _sketch_rows(docs: DataFrame, size: int) -> DataFrame:
     return keyed.mapInArrow(rows, "doc_id bigint, n_shingles bigint, node binary, registers binary, text_hash bigint")
 
 
+def _texts(nodes: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+    """node and text of the given classes only."""
+    needed = classes.join(nodes, "node", "left_semi").select("node", F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
+    return docs.select("doc_id", "text").join(needed, same).select("node", "text")
+
+
+def _rare_shingles(nodes: DataFrame, classes: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """Shingles (node, shingle) that at most RARE of the given classes have."""
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes = word_codes()
+        for batch, texts in text_blocks(batches):
+            sets = [shingle_set(t, size, codes).view(np.int64) for t in texts]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], names=["node", "shingles"])
+
+    spark = docs.sparkSession
+    path = new_work_dir(spark, "shingles")
+    (_texts(nodes, classes, docs).mapInArrow(listed, "node binary, shingles array<bigint>")
+     .select("node", F.explode("shingles").alias("shingle")).write.parquet(path))
+    every = spark.read.parquet(path)
+    rare = every.groupBy("shingle").count().filter(F.col("count") <= RARE).select("shingle")
+    path = new_work_dir(spark, "rare-shingles")
+    every.join(rare, "shingle").select("node", "shingle").distinct().write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _confirm(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose full sets are similar enough."""
     side = lambda s: classes.select(F.col("node").alias(s), F.col("registers").alias(f"r{s}"), F.col("n_shingles").alias(f"n{s}"))
@@ -134,11 +165,8 @@ def _confirm(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, p
     rated.mapInArrow(likely, "a binary, b binary").write.parquet(path)
     rated = spark.read.parquet(path)
 
-    # Only the texts of classes in a likely pair are read again.
     needed = rated.select(F.col("a").alias("node")).union(rated.select("b")).distinct()
-    needed = classes.join(needed, "node", "left_semi").select("node", F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
-    texts = docs.select("doc_id", "text").join(needed, same).select("node", "text")
+    texts = _texts(needed, classes, docs)
     both = (rated.join(texts.select(F.col("node").alias("a"), F.col("text").alias("ta")), "a")
             .join(texts.select(F.col("node").alias("b"), F.col("text").alias("tb")), "b"))
 
@@ -213,7 +241,8 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
             found = [band_keys(np.frombuffer(r, np.uint16)) for r in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], names=["node", "bands"])
 
-    bands = classes.select("node", "registers").mapInArrow(keys, "node binary, bands array<bigint>").select("node", F.explode("bands").alias("band"))
+    bands = (classes.select("node", "registers").mapInArrow(keys, "node binary, bands array<bigint>")
+             .select("node", F.explode("bands").alias("band")))
     pivots = bands.groupBy("band").agg(F.min("node").alias("pivot"), F.max("node").alias("_last")).filter("pivot != _last").drop("_last")
     path = new_work_dir(spark, "bands")
     bands.join(pivots, "band").write.parquet(path)
@@ -225,13 +254,37 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     # Bands that still hold several groups: everything outside the largest group is compared with the others.
     placed = shared.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-    sizes = placed.groupBy("band", "group").count()
-    mixed = sizes.groupBy("band").agg(F.max_by("group", F.struct("count", "group")).alias("main"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    placed = placed.join(mixed.select("band", "main"), "band")
-    left = placed.filter("group != main").select("band", "pivot", F.col("node").alias("x"), F.col("group").alias("gx"))
-    right = placed.select("band", F.col("node").alias("y"), F.col("group").alias("gy"), (F.col("group") == F.col("main")).alias("in_main"))
-    rest = (left.join(right, "band").filter("gx != gy and (in_main or x < y) and x != pivot and y != pivot")
-            .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
+    placed = placed.join(classes.select("node", F.col("n_shingles").alias("n")), "node")
+    sizes = placed.groupBy("band", "group").agg(F.count(F.lit(1)).alias("count"), F.min("n").alias("least"))
+    mixed = (sizes.groupBy("band").agg(F.max_by("group", F.struct("count", "group")).alias("main"), F.min("least").alias("least"),
+                                       F.count(F.lit(1)).alias("groups")).filter("groups > 1").drop("groups"))
+    path = new_work_dir(spark, "mixed-bands")
+    placed.join(mixed, "band").write.parquet(path)
+    placed = spark.read.parquet(path)
+    rare = _rare_shingles(placed.select("node").distinct(), classes, docs, shingle_words)
+    few = rare.groupBy("node").agg(F.count(F.lit(1)).alias("few"))
+    placed = placed.join(few, "node", "left").withColumn("common", F.col("n") - F.coalesce("few", F.lit(0)))
+    # Similar sets share at least percent / (100 + percent) of their summed sizes.
+    enough = lambda share, sizes: (100 + percent) * share >= percent * sizes
+    side = lambda s: [F.col(c).alias(f"{c}_{s}") for c in ("node", "group", "n", "common")]
+
+    # Pairs that could be similar without a rare shingle in common.
+    # Each pair comes from the first band it shares, as a node is in one row per band.
+    every = placed.groupBy("node").agg(F.collect_list("band").alias("bands"))
+    able = placed.join(every, "node").filter(enough(F.col("common"), F.col("n") + F.greatest("least", F.col("n") * percent / 100)))
+    left = able.filter("group != main").select("band", *side("x"), F.col("bands").alias("bands_x"))
+    right = able.select("band", *side("y"), F.col("bands").alias("bands_y"), (F.col("group") == F.col("main")).alias("in_main"))
+    plain = (left.join(right, "band").filter("group_x != group_y and (in_main or node_x < node_y)")
+             .filter(enough(F.least("common_x", "common_y"), F.col("n_x") + F.col("n_y")))
+             .filter(F.array_min(F.array_intersect("bands_x", "bands_y")) == F.col("band")))
+    # Pairs with rare shingles in common: at most RARE classes meet in each.
+    known = placed.select("node", "group", "n", "common").distinct()
+    met = (rare.withColumnRenamed("node", "node_x").join(rare.withColumnRenamed("node", "node_y"), "shingle").filter("node_x < node_y")
+           .groupBy("node_x", "node_y").agg(F.count(F.lit(1)).alias("met")))
+    met = (met.join(known.select(*side("x")), "node_x").join(known.select(*side("y")), "node_y").filter("group_x != group_y")
+           .filter(enough(F.least("common_x", "common_y") + F.col("met"), F.col("n_x") + F.col("n_y"))))
+    rest = (plain.select("node_x", "node_y").union(met.select("node_x", "node_y"))
+            .select(F.least("node_x", "node_y").alias("a"), F.greatest("node_x", "node_y").alias("b")).distinct())
     more = _confirm(rest, classes, docs, shingle_words, percent)
     groups = connected_groups(links.union(more))
 
