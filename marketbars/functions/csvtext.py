@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 # One cell, preceded by the comma that opens it: either a quoted cell that ends
 # at the next comma or at the end of the line, or any run of non-comma text.
-_CELL = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+# Quoted text is taken without backtracking, so its length does not matter.
+_CELL = r',("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*)'
 
 
 def _unquote(cell: Column) -> Column:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from marketbars.functions.csvtext import strip_ws
+
 # Day-first date layouts found in landed files, tried in this order; a time of
 # day, where present, is dropped.  Month abbreviations match in any case.
 TRADE_DATE_PATTERNS = ["yyyy-MM-dd", "d-M-yyyy", "d-MMM-yyyy", "d-M-yyyy HH:mm", "yyyy-MM-dd HH:mm:ss"]
@@ -36,7 +38,7 @@ _SHAPES = [
 
 def parse_trade_date(text: Column, patterns: list[str] | None = None) -> Column:
     """Trimmed text read with the first matching pattern; impossible or unknown text is null."""
-    t = F.trim(text)
+    t = strip_ws(text)
     tried = F.coalesce(*[F.try_to_timestamp(t, F.lit(p)) for p in (patterns or TRADE_DATE_PATTERNS)])
     if patterns is not None:
         return tried.cast("date")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from marketbars.functions.csvtext import strip_ws
+
 # A plain decimal number: optional sign, digits with an optional fraction, and
 # an optional exponent.  Text like 'NaN', 'inf' or '1,234' is not a number here.
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -12,13 +14,13 @@ _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 def parse_double(text: Column) -> Column:
     """The trimmed cell read as a decimal number; null when empty or not a number."""
-    t = F.trim(text)
+    t = strip_ws(text)
     return F.when(t.rlike(_DECIMAL), t.cast("double"))
 
 
 def parse_whole(text: Column) -> Column:
     """The trimmed cell as a whole number; '1234.0' reads as 1234, '12.5' as null."""
-    t = F.trim(text)
+    t = strip_ws(text)
     d = F.when(t.rlike(_DECIMAL), t.try_cast("decimal(38,8)"))
     return F.when(d == F.floor(d), d.try_cast("bigint"))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,9 +12,9 @@ from marketbars.schema import FUND_KEYWORDS, ORDINARY_SERIES
 
 
 def fund_pattern(keywords: list[str] | None = None) -> str:
-    """Case-insensitive regex matching any fund keyword inside a symbol."""
+    """Case-insensitive regex matching any fund keyword, taken as plain text, inside a symbol."""
     words = keywords or FUND_KEYWORDS
-    return "(?i)(" + "|".join(w.replace("\\", "\\\\") for w in words) + ")"
+    return "(?i)(" + "|".join(re.sub(r"(\W)", r"\\\1", w) for w in words) + ")"
 
 
 def is_fund_symbol(symbol: Column, keywords: list[str] | None = None) -> Column:

@@ -1,10 +1,9 @@
 """Incremental loading of processed files into the history, and what follows it.
 
-``incremental_load`` is the loader: it cleans the landed files once (staged
-as Parquet in the shared folder), decides which files to append, appends
-their rows to the history table, and only then adds their ledger rows, so a
-run stopped at any point and started again never appends a file twice (its
-date is then already in the history).
+``incremental_load`` is the loader: it drops the files that are already
+loaded, cleans the others (staged as Parquet in the shared folder), decides
+which of them to append, and commits their rows and ledger rows in one step.
+A run stopped at any point has loaded nothing and can simply run again.
 
 The jobs below run it against a history table and ledger created in a fresh
 work folder from the stored ``bar_history`` and ``import_ledger`` tables.
@@ -46,19 +45,17 @@ class LoadRun:
 
 def incremental_load(landed: DataFrame, history_path: str, ledger_path: str, work: str,
                      imported_at: dt.datetime | None = None) -> LoadRun:
-    """Clean, decide, append rows, then record the appended files in the ledger."""
+    """Clean the files not loaded yet, decide, and commit rows and ledger rows together."""
     spark = landed.sparkSession
     run = LoadRun(history_path, ledger_path, f"{work}/cleaned", f"{work}/files", f"{work}/appended")
-    cleaned_rows(landed).write.parquet(run.cleaned)
-    cleaned = spark.read.parquet(run.cleaned)
     history = sink.read_history(spark, history_path)
-    ledger = spark.read.parquet(ledger_path)
+    ledger = sink.read_ledger(spark, history_path, ledger_path)
+    cleaned = clean_open_files(landed, history, ledger, run.cleaned)
     inc.appended_files(cleaned, history, ledger).write.parquet(run.files)
     files = spark.read.parquet(run.files)
     inc.appended_rows(cleaned, files).write.parquet(run.appended)
     appended = spark.read.parquet(run.appended)
-    sink.append_history(appended, history_path)
-    sink.record_imports(sink.ledger_rows(files, imported_at), ledger_path)
+    sink.commit_load(appended, sink.ledger_rows(files, imported_at), history_path, ledger_path)
     per_file = appended.groupBy("FileName").count()
     total = sink.read_history(spark, history_path).count()
     log.info("appended %s; history now holds %d rows",
@@ -66,12 +63,25 @@ def incremental_load(landed: DataFrame, history_path: str, ledger_path: str, wor
     return run
 
 
+def clean_open_files(landed: DataFrame, history: DataFrame, ledger: DataFrame, stage: str) -> DataFrame:
+    """Processed rows of the landed files that are neither in the ledger nor of a loaded date.
+
+    Only names and dates are compared before any line is split, so a daily
+    load costs as much as its new files.  Stored at ``stage``.
+    """
+    spark = landed.sparkSession
+    names = inc.candidate_files(landed.select(F.col("file_name").alias("FileName")))
+    names = inc.mark_date_loaded(inc.mark_imported(names, ledger), history).filter(~F.col("Imported") & ~F.col("DateLoaded"))
+    join_small(landed, names.select(F.col("FileName").alias("file_name")), "file_name", "left_semi").write.parquet(f"{stage}-lines")
+    cleaned_rows(spark.read.parquet(f"{stage}-lines")).write.parquet(stage)
+    return spark.read.parquet(stage)
+
+
 def create_tables(spark: SparkSession, tables_dir: str, work: str) -> tuple[str, str]:
     """A history table and a ledger in ``work``, first written from the stored tables."""
     history_path, ledger_path = f"{work}/history", f"{work}/ledger"
-    sink.append_history(read_table(spark, tables_dir, "bar_history"), history_path)
-    read_table(spark, tables_dir, "import_ledger").select("FileName", "FileDate", "ImportedAt") \
-        .write.parquet(ledger_path)
+    sink.commit_load(read_table(spark, tables_dir, "bar_history"), read_table(spark, tables_dir, "import_ledger"),
+                     history_path, ledger_path)
     return history_path, ledger_path
 
 
@@ -90,7 +100,7 @@ def record_imports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ledger rows one incremental load adds, one per appended file."""
     run = _run(spark, tables_dir)
     added = spark.read.parquet(run.files).select("FileName")
-    return spark.read.parquet(run.ledger).join(added, "FileName", "left_semi")
+    return sink.read_ledger(spark, run.history, run.ledger).join(added, "FileName", "left_semi")
 
 
 def append_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,10 +128,9 @@ def skip_loaded_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def files_to_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The files the next load appends, with their dates and data-line counts."""
     stage = new_work_dir(spark, "cleaned")
-    cleaned_rows(read_table(spark, tables_dir, "bhav_rows")).write.parquet(stage)
-    cleaned = spark.read.parquet(stage)
-    files = inc.appended_files(cleaned, read_table(spark, tables_dir, "bar_history"),
-                               read_table(spark, tables_dir, "import_ledger"))
+    history, ledger = read_table(spark, tables_dir, "bar_history"), read_table(spark, tables_dir, "import_ledger")
+    cleaned = clean_open_files(read_table(spark, tables_dir, "bhav_rows"), history, ledger, stage)
+    files = inc.appended_files(cleaned, history, ledger)
     counts = join_small(cleaned.select("FileName"), files.select("FileName"), "FileName", "left_semi") \
         .groupBy("FileName").agg(F.count(F.lit(1)).alias("Rows"))
     return files.join(counts, "FileName").select("FileName", "FileDate", "Rows")

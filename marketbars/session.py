@@ -30,9 +30,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Also registers it as the SparkContext checkpoint folder so that
-    ``DataFrame.checkpoint`` writes there.  On a cluster the setting is
-    required.  In local mode, where driver and executors share one machine,
-    a fresh scratch folder is used when the setting is absent.
+    ``DataFrame.checkpoint`` writes there.  Without the setting a folder in
+    the warehouse is used, which all executors share as well.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -43,17 +42,9 @@ def shared_dir(spark: SparkSession) -> str:
         return configured
     if current:
         return current
-    if sc.master.startswith("local"):
-        import tempfile
-
-        path = tempfile.mkdtemp(prefix="marketbars-")
-        spark.conf.set(CHECKPOINT_CONF, path)
-        sc.setCheckpointDir(path)
-        return path
-    raise RuntimeError(
-        f"{CHECKPOINT_CONF} is not set: jobs that write or checkpoint need a "
-        "folder shared by all executors"
-    )
+    path = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "marketbars-shared")
+    sc.setCheckpointDir(path)
+    return path
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:

@@ -3,29 +3,64 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.schema import INDICATOR_TABLE, PROCESSED, PROCESSED_DDL
+from marketbars.streaming.steps import done, mark_done, read_note
 
+LEDGER = ["FileName", "FileDate", "ImportedAt"]
+#: Folder of commit files inside the history table; readers of data files skip such names.
+COMMITS = "_loads"
 DEFAULT_MAX_ROWS = 10_000_000
 
 
-def append_history(rows: DataFrame, target: str) -> None:
-    """Append processed rows to the Parquet history at ``target``, partitioned by Date.
+def commit_load(rows: DataFrame, imported: DataFrame, history: str, ledger: str, load_id: str | None = None) -> bool:
+    """Append a load's processed rows and its ledger rows, both or neither.
 
-    The first append creates the table.  Files become visible when the job
-    commits, so every day's rows appear together.  Rows are grouped by Date
-    before writing so each day lands in few files.
+    Each load writes to folders of its own, ``Load=<attempt>``, in both tables.
+    They count only once one small commit file names the attempt, so a load
+    stopped at any point leaves nothing behind that readers see, and can run
+    again.  A ``load_id`` that is already committed is not loaded twice; then
+    the result is False.  Rows are spread by Date and Symbol, so the work
+    follows the number of rows, not of days.
     """
-    (rows.select(*PROCESSED).repartition("Date")
-     .write.mode("append").partitionBy("Date").parquet(target))
+    spark = rows.sparkSession
+    commit = f"{history}/{COMMITS}/{load_id or uuid.uuid4().hex}"
+    if done(spark, commit):
+        return False
+    attempt = uuid.uuid4().hex
+    (rows.select(*PROCESSED).repartitionByRange("Date", "Symbol")
+     .write.partitionBy("Date").parquet(f"{history}/Load={attempt}"))
+    imported.select(*LEDGER).write.parquet(f"{ledger}/Load={attempt}")
+    mark_done(spark, commit, attempt)
+    return True
+
+
+def _committed(spark, history: str, table: str) -> list[str]:
+    """Folders of ``table`` that committed loads wrote, one per load."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{history}/{COMMITS}/*")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    return [f"{table}/Load={read_note(spark, f.getPath().toString())}" for f in found]
 
 
 def read_history(spark, target: str) -> DataFrame:
-    """The Parquet history at ``target`` in stored column order, typed by the bar schema."""
-    return spark.read.schema(PROCESSED_DDL).parquet(target).select(*PROCESSED)
+    """The rows of all committed loads in stored column order, typed by the bar schema."""
+    folders = _committed(spark, target, target)
+    if not folders:
+        return spark.createDataFrame([], PROCESSED_DDL)
+    return spark.read.schema(PROCESSED_DDL).option("basePath", target).parquet(*folders).select(*PROCESSED)
+
+
+def read_ledger(spark, history: str, ledger: str) -> DataFrame:
+    """The ledger rows of all committed loads: FileName, FileDate, ImportedAt."""
+    folders = _committed(spark, history, ledger)
+    if not folders:
+        return spark.createDataFrame([], "FileName string, FileDate date, ImportedAt timestamp")
+    return spark.read.option("basePath", ledger).parquet(*folders).select(*LEDGER)
 
 
 def read_history_jdbc(spark, url: str, tables: list[str], properties: dict | None = None,
@@ -68,11 +103,6 @@ def ledger_rows(appended: DataFrame, imported_at: dt.datetime | None = None) ->
     return appended.select("FileName", "FileDate").distinct().select("FileName", "FileDate", when.alias("ImportedAt"))
 
 
-def record_imports(ledger_new: DataFrame, target: str) -> None:
-    """Append ledger rows to the Parquet ledger at ``target``; call after the rows are written."""
-    ledger_new.write.mode("append").parquet(target)
-
-
 def write_bounded(df: DataFrame, target: str, max_rows: int = DEFAULT_MAX_ROWS) -> None:
     """Write ``df`` as Parquet files of at most ``max_rows`` rows each."""
     df.write.option("maxRecordsPerFile", max_rows).mode("errorifexists").parquet(target)

@@ -141,3 +141,20 @@ def test_names_in_the_output_folder_are_skipped(spark, small_dir):
     assert first.count() > 0
     again = clean_daily_files(spark, small_dir, output_dir=target)
     assert again.count() == 0
+
+
+def test_line_numbers_survive_another_cut_of_the_files(spark):
+    """Files cut differently between building and running the query still give every line."""
+    target = new_work_dir(spark, "long-text")
+    spark.range(0, 200_000, 1, 1).selectExpr("concat('line ', id)").write.text(target)
+    old = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "200000")
+        lines = read_numbered_lines(spark, target)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "700000")
+        spark.conf.set("spark.sql.files.openCostInBytes", "1")
+        right = lines.filter("Line = concat('line ', LineNo - 1)")
+        assert lines.count() == right.count() == 200_000
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)

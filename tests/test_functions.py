@@ -132,3 +132,18 @@ def test_stored_dates_and_union(spark):
     assert sorted(str(r.Close) for r in both.collect()) == ["2.0", "2.0", "None"]
     with pytest.raises(ValueError):
         union_days([])
+
+
+def test_long_quoted_cells_and_padded_values(spark):
+    from marketbars.functions.csvtext import split_cells
+    from marketbars.functions.dates import parse_trade_date
+    from marketbars.functions.numbers import parse_double, parse_whole
+    from marketbars.operators.universe import is_fund_symbol
+
+    long = 'x,""' * 25_000
+    row = spark.createDataFrame([(f'a,"{long}",b', "\t01-07-2024\t", "\t12.5 ", "\t7\t", "A.B", "AxB")],
+                                "line string, day string, price string, volume string, s string, t string")
+    out = row.select(split_cells(row.line), parse_trade_date(row.day).cast("string"), parse_double(row.price),
+                     parse_whole(row.volume), is_fund_symbol(row.s, ["a.b"]), is_fund_symbol(row.t, ["a.b"])).first()
+    assert out[0] == ["a", long.replace('""', '"'), "b"]
+    assert tuple(out)[1:] == ("2024-07-01", 12.5, 7, True, False)

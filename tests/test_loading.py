@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from conftest import landed_frame
 
 from marketbars.plans.loading import incremental_load
@@ -34,9 +35,9 @@ def _tables(spark):
     work = new_work_dir(spark, "test-load")
     hist = spark.createDataFrame(
         [(dt.date(2024, 7, 1), "AAA", "A", 1.0, 1.0, 1.0, 1.0, 1.0, None, None, None, None, 1, 1.0, 1)], PROCESSED_DDL)
-    sink.append_history(hist, f"{work}/history")
-    spark.createDataFrame([("nse_2024-07-02.csv", dt.date(2024, 7, 2), dt.datetime(2024, 7, 3))],
-                          "FileName string, FileDate date, ImportedAt timestamp").write.parquet(f"{work}/ledger")
+    ledger = spark.createDataFrame([("nse_2024-07-02.csv", dt.date(2024, 7, 2), dt.datetime(2024, 7, 3))],
+                                   "FileName string, FileDate date, ImportedAt timestamp")
+    sink.commit_load(hist, ledger, f"{work}/history", f"{work}/ledger")
     return work
 
 
@@ -47,30 +48,70 @@ def test_load_skips_and_appends(spark):
     appended = spark.read.parquet(run.appended)
     assert sorted({r.FileName for r in appended.collect()}) == ["nse_2024-07-03.csv", "nse_2024-07-05.csv"]
     assert appended.count() == 4
-    ledger = {r.FileName for r in spark.read.parquet(run.ledger).collect()}
+    ledger = {r.FileName for r in sink.read_ledger(spark, run.history, run.ledger).collect()}
     assert ledger == {"nse_2024-07-02.csv", "nse_2024-07-03.csv", "nse_2024-07-05.csv"}
-    assert spark.read.parquet(run.history).count() == 5
+    assert sink.read_history(spark, run.history).count() == 5
 
     again = incremental_load(landed, f"{work}/history", f"{work}/ledger", f"{work}/run2")
     assert spark.read.parquet(again.appended).count() == 0
-    assert spark.read.parquet(again.ledger).count() == 3
+    assert sink.read_ledger(spark, again.history, again.ledger).count() == 3
 
     files = _files()
     files["nse_2024-06-28.csv"] = (CANON, [_line("28-06-2024", "AAA")])
     late = incremental_load(landed_frame(spark, files), f"{work}/history", f"{work}/ledger", f"{work}/run3")
     assert [r.FileName for r in spark.read.parquet(late.appended).collect()] == ["nse_2024-06-28.csv"]
-    assert spark.read.parquet(late.history).count() == 6
+    assert sink.read_history(spark, late.history).count() == 6
 
 
 def test_history_is_partitioned_by_date(spark):
     work = _tables(spark)
     incremental_load(landed_frame(spark, _files()), f"{work}/history", f"{work}/ledger", f"{work}/run")
+    import glob
     import os
 
-    days = sorted(d for d in os.listdir(f"{work}/history") if d.startswith("Date="))
+    days = sorted({os.path.basename(d) for d in glob.glob(f"{work}/history/Load=*/Date=*")})
     assert days == ["Date=2024-07-01", "Date=2024-07-03", "Date=2024-07-04", "Date=2024-07-05"]
 
 
+@pytest.mark.parametrize("step", ["rows", "ledger", "commit"])
+def test_a_stopped_load_leaves_nothing_and_runs_again(spark, monkeypatch, step):
+    work = _tables(spark)
+    # The last file brings no row of its own date, so only the ledger can tell that it is loaded.
+    files = _files() | {"nse_2024-07-09.csv": (CANON, [_line("10-07-2024", "DDD")])}
+    landed = landed_frame(spark, files)
+    args = (landed, f"{work}/history", f"{work}/ledger")
+
+    def stop(*_):
+        raise KeyboardInterrupt(step)
+
+    with monkeypatch.context() as m:
+        if step == "commit":
+            m.setattr(sink, "mark_done", stop)
+        else:
+            from pyspark.sql import DataFrameWriter
+
+            write, folder = DataFrameWriter.parquet, "/history/Load=" if step == "rows" else "/ledger/Load="
+            m.setattr(DataFrameWriter, "parquet", lambda self, path, *a, **k: stop() if folder in path else write(self, path, *a, **k))
+        with pytest.raises(KeyboardInterrupt):
+            incremental_load(*args, f"{work}/stopped")
+    assert sink.read_history(spark, f"{work}/history").count() == 1
+    assert sink.read_ledger(spark, f"{work}/history", f"{work}/ledger").count() == 1
+    for run in ("first", "second"):
+        incremental_load(*args, f"{work}/{run}")
+        assert sink.read_history(spark, f"{work}/history").count() == 6
+        names = [r.FileName for r in sink.read_ledger(spark, f"{work}/history", f"{work}/ledger").collect()]
+        assert sorted(names) == ["nse_2024-07-02.csv", "nse_2024-07-03.csv", "nse_2024-07-05.csv", "nse_2024-07-09.csv"]
+
+
+def test_a_replayed_batch_is_loaded_once(spark):
+    from marketbars.streaming.ingest import load_batch
+
+    work = _tables(spark)
+    for _ in range(2):
+        load_batch(landed_frame(spark, _files()), 7, f"{work}/history", f"{work}/ledger", work)
+    assert sink.read_history(spark, f"{work}/history").count() == 5
+
+
 def _brute_force_load(tables_dir):
     """Files appended by a load, decided one file at a time in name order."""
     import re

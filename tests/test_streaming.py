@@ -9,6 +9,7 @@ from test_loading import CANON, _files, _line, _tables
 
 from marketbars.plans.loading import incremental_load
 from marketbars.session import new_work_dir
+from marketbars.sinks import history as sink
 from marketbars.streaming import ingest, snapshot
 from test_archives import _archives
 
@@ -41,7 +42,7 @@ def test_stream_equals_batch_and_restarts(spark):
     ingest.start_ingest(_stream(spark, landing), f"{swork}/history", f"{swork}/ledger", swork, ck).awaitTermination()
     got = sorted(str(r) for r in ingest.appended_by_stream(spark, swork).collect())
     assert got == expected
-    ledger = spark.read.parquet(f"{swork}/ledger").collect()
+    ledger = sink.read_ledger(spark, f"{swork}/history", f"{swork}/ledger").collect()
     assert len(ledger) == len({r.FileName for r in ledger}) == 3
 
     # a restart with nothing new adds nothing
