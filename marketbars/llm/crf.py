@@ -44,7 +44,7 @@ def marginals(scores: np.ndarray, lengths: np.ndarray, moves: np.ndarray,
     """
     k = scores.shape[1]
     out = np.empty_like(scores)
-    if not len(scores):
+    if not scores.size:
         return out
     lengths = lengths[lengths > 0]
     begins = np.cumsum(lengths) - lengths
