@@ -8,14 +8,14 @@ Windows count bars of the series, not days, and include the current bar.
 Plan: one aggregation on (Symbol, Date) removes repeats (map-side first, so a
 symbol with very many repeated rows ships one row per version and task), then
 one shuffle by Symbol feeds both the JVM windows (lag, moving sums) and the
-grouped pandas pass for the recursive indicators, which run on the already
-partitioned and sorted series.  A symbol's series holds at most one row per
-trading day, which bounds the group any task handles.
+pass for the recursive indicators, which streams the already partitioned and
+sorted series in Arrow batches.  A task holds one batch and the series it
+ends with; a series has at most one row per trading day.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -125,83 +125,87 @@ def _wilder_grid(x: np.ndarray, n: int, start: int) -> np.ndarray:
     return out
 
 
-def recursive_indicators(pdf: pd.DataFrame) -> pd.DataFrame:
-    """EMA 20, MACD 12/26/9, RSI 14 and ATR 14 for every series in the batch.
+def whole_series(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Regroup batches sorted by Symbol so that no series is cut.
 
-    The batch holds whole series of several symbols.  They are laid side by
-    side, one row per symbol and one column per bar, so each recursion is a
-    loop over bar positions with vector arithmetic across symbols.
+    The series at the end of a batch may go on in the next one, so it is held
+    back until another symbol follows or the batches end.
+    """
+    held = None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        if held is not None:
+            pdf = pd.concat([held, pdf], ignore_index=True)
+        start = int((pdf["Symbol"] == pdf["Symbol"].iloc[-1]).to_numpy().argmax())
+        if start:
+            yield pdf.iloc[:start].reset_index(drop=True)
+        held = pdf.iloc[start:]
+    if held is not None:
+        yield held.reset_index(drop=True)
+
+
+def recursive_indicators(pdf: pd.DataFrame, wanted: list[str]) -> pd.DataFrame:
+    """Add the ``wanted`` of EMA 20, MACD 12/26/9, RSI 14 and ATR 14.
+
+    The frame holds whole series of one or more symbols, sorted by Symbol and
+    Date.  They are laid side by side, one row per symbol and one column per
+    bar, so each recursion is a loop over bar positions with vector
+    arithmetic across symbols.
     """
-    pdf = pdf.sort_values(["Symbol", "Date"], kind="stable").reset_index(drop=True)
-    if pdf.empty:
-        return pdf.assign(**{c: pd.Series(dtype="float64") for c in RECURSIVE})
     sym = pdf["Symbol"].to_numpy()
-    _, first_row, codes = np.unique(sym, return_index=True, return_inverse=True)
+    first_row = np.flatnonzero(np.r_[True, sym[1:] != sym[:-1]])
+    codes = np.repeat(np.arange(len(first_row)), np.diff(np.r_[first_row, len(sym)]))
     steps = np.arange(len(pdf)) - first_row[codes]
-    n_series, length = len(first_row), int(steps.max()) + 1
-
-    close = _align(codes, steps, pdf["Close"].to_numpy(dtype="float64"), n_series, length)
-    ema = _ema_grid(close, 2.0 / (EMA_PERIOD + 1))
-    line = _ema_grid(close, 2.0 / (MACD_FAST + 1)) - _ema_grid(close, 2.0 / (MACD_SLOW + 1))
-    signal = _ema_grid(line, 2.0 / (MACD_SIGNAL + 1))
-
-    d = np.full_like(close, np.nan)
-    d[:, 1:] = close[:, 1:] - close[:, :-1]
-    gain, loss = np.where(d > 0, d, 0.0), np.where(d < 0, -d, 0.0)
-    g, l_ = _wilder_grid(gain, RSI_PERIOD, 1), _wilder_grid(loss, RSI_PERIOD, 1)
-    total = g + l_
-    with np.errstate(invalid="ignore", divide="ignore"):
-        rsi = np.where(total > 0, 100.0 * g / total, np.nan)
-
-    tr = _align(codes, steps, pdf["TrueRange"].to_numpy(dtype="float64", na_value=np.nan), n_series, length)
-    atr = _wilder_grid(tr, ATR_PERIOD, 0)
-
-    pick = (codes, steps)
-    return pdf.assign(Ema20=ema[pick], MacdLine=line[pick], MacdSignal=signal[pick],
-                      MacdHist=(line - signal)[pick], Rsi14=rsi[pick], Atr14=atr[pick])
-
-
-def _schema_ddl(df: DataFrame, extra: Iterable[str], integers: Iterable[str] = ()) -> str:
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields]
-    ints = set(integers)
-    return ", ".join(fields + [f"`{c}` {'int' if c in ints else 'double'}" for c in extra])
-
-
-def symbol_bucket(symbol: Column, spark) -> Column:
-    """Hash bucket of a symbol; whole series of several symbols share a bucket.
-
-    Four buckets per shuffle partition: the shuffle partition count is sized
-    to the data, so a bucket holds a bounded slice of the symbols, each of
-    whose series is bounded by the number of trading days.
-    """
-    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return F.pmod(F.xxhash64(symbol), F.lit(buckets)).cast("int")
+    shape = len(first_row), int(steps.max()) + 1
+    close = _align(codes, steps, pdf["Close"].to_numpy(dtype="float64"), *shape)
+    found = {}
+    if "Ema20" in wanted:
+        found["Ema20"] = _ema_grid(close, 2.0 / (EMA_PERIOD + 1))
+    if {"MacdLine", "MacdSignal", "MacdHist"} & set(wanted):
+        line = _ema_grid(close, 2.0 / (MACD_FAST + 1)) - _ema_grid(close, 2.0 / (MACD_SLOW + 1))
+        signal = _ema_grid(line, 2.0 / (MACD_SIGNAL + 1))
+        found |= {"MacdLine": line, "MacdSignal": signal, "MacdHist": line - signal}
+    if "Rsi14" in wanted:
+        d = np.full_like(close, np.nan)
+        d[:, 1:] = close[:, 1:] - close[:, :-1]
+        gain = _wilder_grid(np.where(d > 0, d, 0.0), RSI_PERIOD, 1)
+        total = gain + _wilder_grid(np.where(d < 0, -d, 0.0), RSI_PERIOD, 1)
+        with np.errstate(invalid="ignore", divide="ignore"):
+            found["Rsi14"] = np.where(total > 0, 100.0 * gain / total, np.nan)
+    if "Atr14" in wanted:
+        tr = _align(codes, steps, pdf["TrueRange"].to_numpy(dtype="float64", na_value=np.nan), *shape)
+        found["Atr14"] = _wilder_grid(tr, ATR_PERIOD, 0)
+    return pdf.assign(**{c: found[c][codes, steps] for c in wanted})
 
 
 RECURSIVE = ["Ema20", "MacdLine", "MacdSignal", "MacdHist", "Rsi14", "Atr14"]
 
 
-def indicator_rows(bars: DataFrame, recursive: bool = True) -> DataFrame:
-    """Every indicator for each unambiguous bar (``series_bars`` output).
+def indicator_rows(bars: DataFrame, wanted: list[str] | None = None) -> DataFrame:
+    """The ``wanted`` indicators (all by default) for each unambiguous bar (``series_bars`` output).
 
     Bars with a null Close are outside the series: they get null indicators
-    and do not break any recursion.  With ``recursive=False`` only the window
-    indicators are computed (no Python pass) and the recursive ones are null.
+    and do not break any recursion.  Only what is asked for is computed;
+    window indicators alone need no Python.
     """
+    names = [c for c in INDICATOR_TABLE[4:] if wanted is None or c in wanted]
+    recursive = [c for c in names if c in RECURSIVE]
     base = bars.select("Symbol", "Date", "Close", "Volume", "High", "Low")
-    series = base.filter(F.col("Close").isNotNull())
-    windowed = with_window_indicators(series)
+    # The windows and the recursions both use this one shuffle.
+    series = base.filter(F.col("Close").isNotNull()).repartition("Symbol")
+    found = with_window_indicators(series).select(
+        "Symbol", "Date", "Close", "Volume", *[c for c in names if c not in recursive],
+        *(["TrueRange"] if "Atr14" in recursive else []))
     if recursive:
+        def add_recursive(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for pdf in whole_series(batches):
+                yield recursive_indicators(pdf, recursive)
+
         ship_by_value(__name__)
-        computed = (
-            windowed.withColumn("_bucket", symbol_bucket(F.col("Symbol"), series.sparkSession))
-            .groupBy("_bucket")
-            .applyInPandas(recursive_indicators, _schema_ddl(windowed, ["_bucket"] + RECURSIVE, ["_bucket"]))
-        )
-    else:
-        computed = windowed.select("*", *[F.lit(None).cast("double").alias(c) for c in RECURSIVE])
+        fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in found.schema.fields]
+        found = found.sortWithinPartitions("Symbol", "Date").mapInPandas(
+            add_recursive, ", ".join(fields + [f"`{c}` double" for c in recursive]))
     outside = base.filter(F.col("Close").isNull()).select(
-        "Symbol", "Date", "Close", "Volume",
-        *[F.lit(None).cast("double").alias(c) for c in INDICATOR_TABLE[4:]],
-    )
-    return computed.select(*INDICATOR_TABLE).unionByName(outside)
+        "Symbol", "Date", "Close", "Volume", *[F.lit(None).cast("double").alias(c) for c in names])
+    return found.select("Symbol", "Date", "Close", "Volume", *names).unionByName(outside)

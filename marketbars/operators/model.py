@@ -18,6 +18,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketbars.operators.joins import join_small
+from marketbars.operators.ranking import number_rows
+
 FEATURES = [
     "ret_1", "range_pct", "gap_pct", "close_vs_sma9", "close_vs_sma44", "rsi", "macd_hist_pct",
     "volume_ratio", "atr_pct",
@@ -30,7 +33,8 @@ def _rel(a: Column, b: Column) -> Column:
 
 
 def feature_rows(bars: DataFrame, indicators: DataFrame) -> DataFrame:
-    """Per (Symbol, Date): the features and the next bar's return (``label``, null on the last bar)."""
+    """Per (Symbol, Date): the features and the next bar's return and date
+    (``label`` and ``label_date``, null on the last bar)."""
     base = bars.select("Symbol", "Date", "DailyReturnPct", "RangePct", "GapPct")
     ind = indicators.filter(F.col("Close").isNotNull())
     joined = ind.join(base, ["Symbol", "Date"], "inner")
@@ -48,6 +52,7 @@ def feature_rows(bars: DataFrame, indicators: DataFrame) -> DataFrame:
         F.col("VolumeRatio20").alias("volume_ratio"),
         F.try_divide(F.col("Atr14"), F.nullif(c, F.lit(0.0))).alias("atr_pct"),
         F.lead("DailyReturnPct").over(w).alias("label"),
+        F.lead("Date").over(w).alias("label_date"),
     )
 
 
@@ -73,9 +78,11 @@ def fit(train: DataFrame, reg: float = 0.01, elastic: float = 0.1) -> PipelineMo
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Predictions shaped like user-supplied ones: Date, Stock, Score, PredictedReturn."""
     pred = model.transform(complete(rows)).select("Date", F.col("Symbol").alias("Stock"), "prediction")
-    day = Window.partitionBy("Date").orderBy("prediction")
-    rank = F.percent_rank().over(day)
-    return pred.select(
+    # Ranks come from a range sort, so a day of any size is spread over many tasks.
+    ranked = number_rows(pred, [F.col("prediction"), F.col("Stock")], groups=["Date"])
+    days = ranked.groupBy("Date").agg((F.count(F.lit(1)) - 1).alias("_others"))
+    rank = F.coalesce(F.try_divide(F.col("Position") - 1, F.col("_others")), F.lit(0.0))
+    return join_small(ranked, days, "Date").select(
         "Date", "Stock",
         F.round(F.lit(SCORE_LOW) + F.lit(SCORE_HIGH - SCORE_LOW) * rank, 1).alias("Score"),
         F.round("prediction", 2).alias("PredictedReturn"),
@@ -83,8 +90,12 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def split_by_date(rows: DataFrame, cutoff: dt.date) -> tuple[DataFrame, DataFrame]:
-    """Rows before ``cutoff`` for training and from it on for evaluation (no look-ahead)."""
-    return rows.filter(F.col("Date") < F.lit(cutoff)), rows.filter(F.col("Date") >= F.lit(cutoff))
+    """Rows for training, whose next bar is before ``cutoff``, and rows from it on for evaluation.
+
+    A bar just before the cutoff is in neither: its label is a return of the
+    evaluation period.
+    """
+    return rows.filter(F.col("label_date") < F.lit(cutoff)), rows.filter(F.col("Date") >= F.lit(cutoff))
 
 
 def held_out_metrics(model: PipelineModel, test: DataFrame) -> DataFrame:

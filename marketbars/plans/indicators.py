@@ -17,12 +17,8 @@ def _bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ind.series_bars(read_table(spark, tables_dir, "bar_history"))
 
 
-def _window_only(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ind.indicator_rows(_bars(spark, tables_dir), recursive=False)
-
-
-def _all(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ind.indicator_rows(_bars(spark, tables_dir), recursive=True)
+def _rows(spark: SparkSession, tables_dir: str, *wanted: str) -> DataFrame:
+    return ind.indicator_rows(_bars(spark, tables_dir), list(wanted))
 
 
 def previous_close(spark: SparkSession, tables_dir: str, ambiguous_dir: str | None = None) -> DataFrame:
@@ -34,7 +30,7 @@ def previous_close(spark: SparkSession, tables_dir: str, ambiguous_dir: str | No
     target = ambiguous_dir or new_work_dir(spark, "ambiguous")
     ind.ambiguous_pairs(read_table(spark, tables_dir, "bar_history")).write.parquet(target)
     log.info("ambiguous (Symbol, Date) pairs left out of the series: %s", target)
-    return _window_only(spark, tables_dir).select("Symbol", "Date", "Close", "LagClose")
+    return _rows(spark, tables_dir, "LagClose").select("Symbol", "Date", "Close", "LagClose")
 
 
 def ambiguous_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,54 +40,54 @@ def ambiguous_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sma_9(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nine-bar simple moving average of the close."""
-    return _window_only(spark, tables_dir).select("Symbol", "Date", "Sma9")
+    return _rows(spark, tables_dir, "Sma9").select("Symbol", "Date", "Sma9")
 
 
 def sma_44(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forty-four-bar simple moving average of the close."""
-    return _window_only(spark, tables_dir).select("Symbol", "Date", "Sma44")
+    return _rows(spark, tables_dir, "Sma44").select("Symbol", "Date", "Sma44")
 
 
 def sma_200(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two-hundred-bar simple moving average of the close."""
-    return _window_only(spark, tables_dir).select("Symbol", "Date", "Sma200")
+    return _rows(spark, tables_dir, "Sma200").select("Symbol", "Date", "Sma200")
 
 
 def avg_volume_20(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Twenty-bar average volume."""
-    return _window_only(spark, tables_dir).select("Symbol", "Date", "AvgVolume20")
+    return _rows(spark, tables_dir, "AvgVolume20").select("Symbol", "Date", "AvgVolume20")
 
 
 def volume_ratio_20(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Volume relative to its twenty-bar average."""
-    return _window_only(spark, tables_dir).select("Symbol", "Date", "Volume", "VolumeRatio20")
+    return _rows(spark, tables_dir, "VolumeRatio20").select("Symbol", "Date", "Volume", "VolumeRatio20")
 
 
 def ema_20(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Twenty-bar exponential moving average of the close."""
-    return _all(spark, tables_dir).select("Symbol", "Date", "Ema20")
+    return _rows(spark, tables_dir, "Ema20").select("Symbol", "Date", "Ema20")
 
 
 def rsi_14(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fourteen-bar RSI with Wilder smoothing."""
-    return _all(spark, tables_dir).select("Symbol", "Date", "Rsi14")
+    return _rows(spark, tables_dir, "Rsi14").select("Symbol", "Date", "Rsi14")
 
 
 def macd_12_26_9(spark: SparkSession, tables_dir: str) -> DataFrame:
     """MACD line, signal and histogram (12, 26, 9)."""
-    return _all(spark, tables_dir).select("Symbol", "Date", "MacdLine", "MacdSignal", "MacdHist")
+    return _rows(spark, tables_dir, "MacdLine", "MacdSignal", "MacdHist").select("Symbol", "Date", "MacdLine", "MacdSignal", "MacdHist")
 
 
 def atr_14(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fourteen-bar average true range with Wilder smoothing."""
-    return _all(spark, tables_dir).select("Symbol", "Date", "Atr14")
+    return _rows(spark, tables_dir, "Atr14").select("Symbol", "Date", "Atr14")
 
 
 def compute_indicators(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """All indicators for every bar, saved as the indicator table and read back.
 
-    The table goes to ``<output_dir>/bars`` as Parquet partitioned by Symbol
-    (so a later refresh can replace single symbols); the (Symbol, Date) pairs
+    The table goes to ``<output_dir>/bars`` as Parquet in a fixed
+    number of parts by symbol, which a later refresh can replace; the (Symbol, Date) pairs
     left out for conflicting rows are saved beside it under
     ``<output_dir>/ambiguous``.
     """

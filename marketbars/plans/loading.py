@@ -27,7 +27,7 @@ from marketbars.plans.landed import cleaned_rows
 from marketbars.schema import INDICATOR_TABLE, PROCESSED
 from marketbars.session import new_work_dir, read_table
 from marketbars.sinks import history as sink
-from marketbars.sinks.history import write_indicator_table
+from marketbars.sinks.history import replace_indicator_rows, write_indicator_table
 
 log = logging.getLogger(__name__)
 
@@ -160,8 +160,8 @@ def refresh_indicators(history: DataFrame, appended: DataFrame, indicator_table:
     """Recompute indicators of the symbols that received rows, from their earliest new date.
 
     Only affected symbols are recomputed (their whole series, since the
-    recursive indicators depend on every earlier bar); their partitions of
-    the indicator table are replaced, and the rows on or after each symbol's
+    recursive indicators depend on every earlier bar); their rows in the
+    indicator table are replaced, and the rows on or after each symbol's
     earliest new date are returned.
     """
     spark = history.sparkSession
@@ -171,7 +171,7 @@ def refresh_indicators(history: DataFrame, appended: DataFrame, indicator_table:
     stage = new_work_dir(spark, "refreshed")
     rows.write.parquet(stage)
     fresh = spark.read.parquet(stage)
-    write_indicator_table(fresh, indicator_table)
+    replace_indicator_rows(fresh, starts, indicator_table)
     return join_small(fresh, starts, "Symbol").filter(F.col("Date") >= F.col("_start")).select(*INDICATOR_TABLE)
 
 

@@ -21,16 +21,14 @@ def model_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def next_day_return_model(spark: SparkSession, tables_dir: str, train_fraction: float = 0.8) -> DataFrame:
-    """Fit on the earliest ``train_fraction`` of trading days, then score every scorable bar.
+    """Fit on the earliest ``train_fraction`` of trading days, then score the later days.
 
-    The split is by date so the model never sees the future of a day it
-    scores in evaluation.  Returns Date, Stock, Score and PredictedReturn.
+    No day is scored by a model that was trained on it.  Returns Date, Stock, Score and PredictedReturn.
     """
     rows = model_features(spark, tables_dir)
     cutoff = rows.select(F.percentile_approx("Date", train_fraction).alias("d")).first()["d"]
-    train, _ = m.split_by_date(rows, cutoff)
-    model = m.fit(train)
-    return m.score(model, rows)
+    train, later = m.split_by_date(rows, cutoff)
+    return m.score(m.fit(train), later)
 
 
 def model_holdout_metrics(spark: SparkSession, tables_dir: str, train_fraction: float = 0.8) -> DataFrame:

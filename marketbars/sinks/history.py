@@ -5,15 +5,19 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketbars.operators.joins import join_small
 from marketbars.schema import INDICATOR_TABLE, PROCESSED, PROCESSED_DDL
+from marketbars.session import new_work_dir
 from marketbars.streaming.steps import done, mark_done, read_note
 
 LEDGER = ["FileName", "FileDate", "ImportedAt"]
 #: Folder of commit files inside the history table; readers of data files skip such names.
 COMMITS = "_loads"
+#: File in an indicator table that holds its number of parts.
+PARTS = "_parts"
 DEFAULT_MAX_ROWS = 10_000_000
 
 
@@ -116,17 +120,42 @@ def file_row_counts(spark, target: str) -> DataFrame:
     )
 
 
-def write_indicator_table(rows: DataFrame, target: str) -> None:
-    """Write indicator rows partitioned by Symbol, replacing only the symbols written.
+def _part(parts: int) -> Column:
+    return F.pmod(F.hash("Symbol"), F.lit(parts)).alias("Part")
 
-    Rows are shuffled by Symbol so each symbol's partition is written by one
-    task, sorted by date; dynamic partition overwrite leaves other symbols'
-    partitions untouched.
+
+def write_indicator_table(rows: DataFrame, target: str, parts: int = 64) -> None:
+    """Write indicator rows as a new table of ``parts`` parts, by a hash of the symbol.
+
+    The number of folders does not depend on the number of symbols.  It is
+    stored with the table, so that every refresh finds a symbol's part.
     """
-    (rows.select(*INDICATOR_TABLE).repartition("Symbol").sortWithinPartitions("Symbol", "Date")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("Symbol").parquet(target))
+    (rows.repartition("Symbol").select(*INDICATOR_TABLE, _part(parts))
+     .write.partitionBy("Part").parquet(target))
+    mark_done(rows.sparkSession, f"{target}/{PARTS}", str(parts))
+
+
+def replace_indicator_rows(rows: DataFrame, symbols: DataFrame, target: str) -> None:
+    """Replace all stored rows of ``symbols`` by ``rows``, which may lack some of them.
+
+    Each part that holds one of the symbols is written anew, with the rows of
+    its other symbols.  A row without a symbol, which readers skip, marks
+    every such part, so that a part left without rows is replaced as well.
+    """
+    spark = rows.sparkSession
+    parts = int(read_note(spark, f"{target}/{PARTS}"))
+    symbols = symbols.select("Symbol").filter(F.col("Symbol").isNotNull()).distinct()
+    touched = symbols.select(_part(parts)).distinct()  # at most ``parts`` rows
+    stored = spark.read.parquet(target).filter(F.col("Symbol").isNotNull())
+    others = join_small(join_small(stored, touched, "Part", "left_semi"), symbols, "Symbol", "left_anti")
+    marks = touched.select(*[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in INDICATOR_TABLE], "Part")
+    path = new_work_dir(spark, "indicator-parts")
+    (others.select(*INDICATOR_TABLE, "Part").unionByName(rows.select(*INDICATOR_TABLE, _part(parts))).unionByName(marks)
+     .write.parquet(path))
+    (spark.read.parquet(path).repartition("Symbol")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("Part").parquet(target))
 
 
 def read_indicator_table(spark, target: str) -> DataFrame:
     """The indicator table in its published column order."""
-    return spark.read.parquet(target).select(*INDICATOR_TABLE)
+    return spark.read.parquet(target).filter(F.col("Symbol").isNotNull()).select(*INDICATOR_TABLE)

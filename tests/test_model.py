@@ -17,14 +17,18 @@ def test_held_out_accuracy(spark):
             f = [rng.gauss(0, 1) for _ in m.FEATURES]
             # made-up target: a linear signal in two features plus noise
             label = 0.8 * f[0] - 0.5 * f[3] + rng.gauss(0, 0.3)
-            rows.append((f"S{s}", start + dt.timedelta(days=d), *f, label))
-    schema = "Symbol string, Date date, " + ", ".join(f"{c} double" for c in m.FEATURES) + ", label double"
+            day = start + dt.timedelta(days=d)
+            rows.append((f"S{s}", day, *f, label, day + dt.timedelta(days=1)))
+    schema = "Symbol string, Date date, " + ", ".join(f"{c} double" for c in m.FEATURES) + ", label double, label_date date"
     df = spark.createDataFrame(rows, schema)
     train, test = m.split_by_date(df, start + dt.timedelta(days=90))
+    assert train.count() == 20 * 89  # the last day's label is a return of the held-out period
     model = m.fit(train)
     metrics = m.held_out_metrics(model, test).first()
     assert metrics["rows"] == 20 * 30
     assert metrics["rmse"] < 0.5 * metrics["rmse_of_zero"]
     assert metrics["sign_accuracy"] > 0.8
     scored = m.score(model, test).collect()
-    assert all(40.0 <= r.Score <= 95.0 for r in scored)
+    day = sorted((r for r in scored if r.Date == start + dt.timedelta(days=95)), key=lambda r: r.Score)
+    assert [r.Score for r in day] == [round(40 + 55 * i / 19, 1) for i in range(20)]
+    assert [r.PredictedReturn for r in day] == sorted(r.PredictedReturn for r in day)
