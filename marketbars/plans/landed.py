@@ -17,6 +17,7 @@ from marketbars.session import new_work_dir, read_table
 from marketbars.sinks.clean_csv import write_clean_csv as write_csv_files
 from marketbars.sources import landed as src
 from marketbars.sources.archives import rejected_archives, read_archives
+from marketbars.sources.folders import read_clean_files
 from marketbars.sources.textfiles import folder_exists, list_file_names, read_numbered_lines
 from marketbars.schema import CLEANED
 
@@ -139,6 +140,13 @@ def write_clean_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_numbered_lines(spark, target)
 
 
+def reload_clean_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bars of the clean CSV files, read back with their types."""
+    target = new_work_dir(spark, "clean-csv")
+    clean_daily_files(spark, tables_dir, output_dir=target)
+    return read_clean_files(spark, target)
+
+
 def latest_session_bars(spark: SparkSession, tables_dir: str, asof: dt.date = DEFAULT_ASOF) -> DataFrame:
     """Ordinary shares of the newest session within five weekdays of ``asof``, by volume.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars.functions.csvtext import cells_map, split_cells, split_header
-from marketbars.functions.dates import status_line
+from marketbars.functions.dates import ARCHIVE_PREFIX, ARCHIVE_SUFFIX, status_line
 from marketbars.operators import snapshot as snap
 from marketbars.operators.joins import join_small
 from marketbars.operators.ranking import number_rows
@@ -20,10 +20,13 @@ from marketbars.sources.textfiles import read_numbered_lines
 DEFAULT_ASOF = dt.date(2025, 12, 31)
 
 
-def staged_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Unzip every archive once and keep its lines as Parquet in the shared folder."""
+def staged_lines(spark: SparkSession, tables_dir: str, names: list[str] | None = None) -> DataFrame:
+    """Unzip every archive, or those called ``names``, once; keep the lines as Parquet in the shared folder."""
+    archives = arc.read_archives(spark, tables_dir)
+    if names is not None:
+        archives = archives.filter(F.col("archive_name").isin(names))
     path = new_work_dir(spark, "archive-lines")
-    arc.archive_lines(arc.read_archives(spark, tables_dir)).write.parquet(path)
+    arc.archive_lines(archives).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -63,12 +66,14 @@ def fetch_latest_snapshot(spark: SparkSession, tables_dir: str, asof: dt.date =
                           output_dir: str | None = None) -> DataFrame:
     """Publish the newest usable download within five weekdays of ``asof``.
 
-    Saves the kept day as its raw daily file, overwrites the published
-    snapshot and writes its status line; leaves them untouched when no day
-    qualifies.  Returns the snapshot rows.
+    Unzips only the candidate days' archives.  Saves the kept day as its raw
+    daily file and publishes the snapshot with its status line; leaves them
+    untouched when no day qualifies.  Returns the snapshot rows.
     """
+    days = [asof - dt.timedelta(days=n) for n in range(5)]
+    names = [f"{ARCHIVE_PREFIX}{day:%Y%m%d}{ARCHIVE_SUFFIX}" for day in days if day.weekday() < 5]
     target = output_dir or new_work_dir(spark, "snapshot")
-    ranked = latest_snapshot(staged_lines(spark, tables_dir), asof)
+    ranked = latest_snapshot(staged_lines(spark, tables_dir, names), asof)
     write_days(ranked, f"{target}/daily")
     status = ranked.select("ArchiveName", "SessionDate", "FetchedAt").distinct().select(
         "ArchiveName", status_line(F.col("SessionDate"), F.col("FetchedAt")).alias("Status"))

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars.functions.dates import daily_name
+from marketbars.streaming.steps import mark_done, names_in
+
+SNAPSHOT = ["SessionDate", "Position", "Symbol", "Volume", "Close"]
 
 
 def write_raw_daily(kept: DataFrame, target: str) -> None:
@@ -35,14 +40,25 @@ def write_raw_daily(kept: DataFrame, target: str) -> None:
 
 
 def publish_snapshot(snapshot: DataFrame, status: DataFrame, target: str) -> bool:
-    """Replace the published snapshot and its one-row status, unless there is no data.
+    """Replace the published snapshot and its one-row status together, unless there is no data.
 
     ``snapshot`` has SessionDate, Position, Symbol, Volume and Close.  When it
     is empty the published tables are left as they are and False is returned.
+    Both tables go to a new folder, ``<target>/versions/<name>``.  They are
+    published once a file in ``<target>/published`` bears that name, so
+    readers never see one without the other.
     """
     if snapshot.isEmpty():
         return False
-    snapshot.select("SessionDate", "Position", "Symbol", "Volume", "Close") \
-        .write.mode("overwrite").parquet(f"{target}/snapshot")
-    status.write.mode("overwrite").parquet(f"{target}/status")
+    spark = snapshot.sparkSession
+    version = f"{len(names_in(spark, f'{target}/published')):012d}-{uuid.uuid4().hex}"
+    snapshot.select(*SNAPSHOT).write.parquet(f"{target}/versions/{version}/snapshot")
+    status.write.parquet(f"{target}/versions/{version}/status")
+    mark_done(spark, f"{target}/published/{version}")
     return True
+
+
+def published_folder(spark: SparkSession, target: str) -> str | None:
+    """Folder with the tables ``snapshot`` and ``status`` published last, or None."""
+    names = names_in(spark, f"{target}/published")
+    return f"{target}/versions/{names[-1]}" if names else None

@@ -21,10 +21,6 @@ from marketbars.session import read_table, ship_by_value
 
 UNREADABLE = "unreadable archive"
 
-_LINES_SCHEMA = (
-    "ArchiveName STRING, FetchedAt TIMESTAMP, LineNo BIGINT, Header STRING, Line STRING, Error STRING"
-)
-
 
 def read_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ``day_archives`` table: archive_name, fetched_at, payload."""
@@ -39,40 +35,44 @@ def _first_member_text(payload: bytes) -> str:
         return zf.read(infos[0]).decode("utf-8")
 
 
-_COLUMNS = ["ArchiveName", "FetchedAt", "LineNo", "Header", "Line", "Error"]
-
-
-def _unzip_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Unzip each archive of each Arrow batch; one output frame per archive.
+def _opened(archives: DataFrame, with_lines: bool) -> DataFrame:
+    """ArchiveName, FetchedAt, LineNo, Header, Line and Error from each archive's first member.
 
-    Yielding per archive keeps the output bounded by one day's file.  The
-    input batch size is bounded by the session's Arrow settings
-    (``spark.sql.execution.arrow.maxBytesPerBatch`` bounds it in bytes).
+    Each archive gives one row for itself (LineNo 0, or Error set if it cannot
+    be read) and, if asked for, one per data line.  One frame per archive
+    bounds the output by one day's file; the session's Arrow settings
+    (``spark.sql.execution.arrow.maxBytesPerBatch``) bound the input in bytes.
     """
-    for pdf in batches:
-        for name, fetched, payload in zip(pdf["archive_name"], pdf["fetched_at"], pdf["payload"]):
-            try:
-                text = _first_member_text(bytes(payload))
-            except Exception as exc:  # a bad archive is reported, the others still load
-                yield pd.DataFrame([(name, fetched, None, None, None, f"{type(exc).__name__}: {exc}")],
-                                   columns=_COLUMNS)
-                continue
-            # Lines end at LF or CRLF; blank lines carry no data.
-            lines = [ln[:-1] if ln.endswith("\r") else ln for ln in text.split("\n")]
-            lines = [ln for ln in lines if ln.strip()]
-            header = lines[0] if lines else ""
-            # Line 0 marks a readable archive, even one without data lines.
-            out = [(name, fetched, 0, header, None, None)]
-            out.extend((name, fetched, i, header, line, None) for i, line in enumerate(lines[1:], start=1))
-            yield pd.DataFrame(out, columns=_COLUMNS)
+    def unzip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns = ["ArchiveName", "Fetched", "LineNo", "Header", "Line", "Error"]
+        for pdf in batches:
+            for name, fetched, payload in zip(pdf["archive_name"], pdf["fetched"], pdf["payload"]):
+                try:
+                    text = _first_member_text(bytes(payload))
+                except Exception as exc:  # a bad archive is reported, the others still load
+                    yield pd.DataFrame([(name, fetched, None, None, None, f"{type(exc).__name__}: {exc}")], columns=columns)
+                    continue
+                # Lines end at LF or CRLF; blank lines carry no data.
+                lines = [ln.removesuffix("\r") for ln in text.split("\n")] if with_lines else []
+                lines = [ln for ln in lines if ln.strip()]
+                header = lines[0] if lines else ""
+                out = [(name, fetched, 0, header, None, None)]
+                out.extend((name, fetched, i, header, line, None) for i, line in enumerate(lines[1:], start=1))
+                yield pd.DataFrame(out, columns=columns)
+
+    ship_by_value(__name__)
+    # The download time passes as a number, which no time zone changes.
+    sent = archives.select("archive_name", F.unix_micros("fetched_at").cast("string").alias("fetched"), "payload")
+    rows = sent.mapInPandas(unzip, "ArchiveName STRING, Fetched STRING, LineNo BIGINT, Header STRING, Line STRING, Error STRING")
+    return rows.select("ArchiveName", F.timestamp_micros(F.col("Fetched").cast("bigint")).alias("FetchedAt"),
+                       "LineNo", "Header", "Line", "Error")
 
 
 def archive_lines(archives: DataFrame) -> DataFrame:
     """One row per data line of each archive's first member (LineNo from 1),
     one marker row (LineNo 0, no line) per readable archive, and one error row
     (``Error`` set) per archive that cannot be read."""
-    ship_by_value(__name__)
-    return archives.select("archive_name", "fetched_at", "payload").mapInPandas(_unzip_batches, _LINES_SCHEMA)
+    return _opened(archives, with_lines=True)
 
 
 def scan_zip_archives(archives: DataFrame) -> DataFrame:
@@ -87,7 +87,7 @@ def scan_zip_archives(archives: DataFrame) -> DataFrame:
 def readable_archives(archives: DataFrame) -> DataFrame:
     """ArchiveName and FetchedAt of every archive whose first member can be read."""
     return (
-        archive_lines(archives).filter(F.col("Error").isNull() & (F.col("LineNo") == 0))
+        _opened(archives, with_lines=False).filter(F.col("Error").isNull())
         .select("ArchiveName", "FetchedAt")
     )
 
@@ -95,6 +95,6 @@ def readable_archives(archives: DataFrame) -> DataFrame:
 def rejected_archives(archives: DataFrame) -> DataFrame:
     """Name and reason for every archive that cannot be opened, decompressed or decoded."""
     return (
-        archive_lines(archives).filter(F.col("Error").isNotNull())
+        _opened(archives, with_lines=False).filter(F.col("Error").isNotNull())
         .select(F.col("ArchiveName").alias("Name"), F.lit(UNREADABLE).alias("Reason"))
     )

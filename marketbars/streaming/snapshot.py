@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from marketbars.functions.dates import status_line
 from marketbars.operators import snapshot as snap
 from marketbars.operators.ranking import number_rows
-from marketbars.sinks.snapshot import publish_snapshot
+from marketbars.sinks.snapshot import SNAPSHOT, publish_snapshot, published_folder
 from marketbars.sources.archives import archive_lines
-from marketbars.streaming.steps import done, once, staged
+from marketbars.streaming.steps import once, staged
 
 ARCHIVE_DDL = "archive_name STRING, fetched_at TIMESTAMP, payload BINARY"
 SNAPSHOT_DDL = "SessionDate DATE, Position INT, Symbol STRING, Volume BIGINT, Close DOUBLE"
@@ -26,9 +26,7 @@ def archive_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", fi
 
 def published_date(spark: SparkSession, target: str):
     """Session date of the published snapshot, or None."""
-    if not done(spark, f"{target}/snapshot"):
-        return None
-    return spark.read.parquet(f"{target}/snapshot").agg(F.max("SessionDate")).first()[0]
+    return current_snapshot(spark, target).agg(F.max("SessionDate")).first()[0]
 
 
 def snapshot_batch(batch: DataFrame, batch_id: int, target: str, work: str) -> None:
@@ -66,6 +64,7 @@ def start_snapshot(stream: DataFrame, target: str, work: str, checkpoint: str):
 
 def current_snapshot(spark: SparkSession, target: str) -> DataFrame:
     """The published snapshot rows, or no rows when nothing was ever published."""
-    if not done(spark, f"{target}/snapshot"):
+    folder = published_folder(spark, target)
+    if folder is None:
         return spark.createDataFrame([], SNAPSHOT_DDL)
-    return spark.read.parquet(f"{target}/snapshot").select("SessionDate", "Position", "Symbol", "Volume", "Close")
+    return spark.read.parquet(f"{folder}/snapshot").select(*SNAPSHOT)

@@ -26,6 +26,12 @@ def done(spark: SparkSession, marker: str) -> bool:
     return bool(fs.exists(p))
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """Sorted names of the files and folders in ``folder`` (none if it does not exist)."""
+    p, fs = _fs(spark, f"{folder}/*")
+    return sorted(f.getPath().getName() for f in fs.globStatus(p) or [])
+
+
 def mark_done(spark: SparkSession, marker: str, note: str = "") -> None:
     """Record that a step has finished, with an optional note (such as a result path)."""
     p, fs = _fs(spark, marker)
