@@ -12,7 +12,8 @@ few comparisons.  Where a band still holds classes of different groups, the
 others are compared as well, so no link is lost.  Most of them are settled by
 their rare shingles, those that hardly any other of these classes has.  Two
 classes either share such shingles, which a lookup finds, or have too much
-text of their own to be similar.  A pair is first judged by the joint
+text of their own to be similar.  Bit marks of the other shingles show for
+most pairs that too many are missing on one side.  A pair is first judged by the joint
 likelihood of its registers and then confirmed on the full sets.
 """
 
@@ -21,11 +22,13 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.llm.batches import WordTable, text_blocks
@@ -38,6 +41,8 @@ BASE, RATE = 1.001, 50.0
 MARGIN = 0.18
 #: Shingles of at most so many classes count as rare.
 RARE = 8
+#: Bits that mark a class's other shingles, to bound how many two classes share.
+MARKS = 1024
 _MULTIPLY = np.random.default_rng(20).integers(1, 2**63, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _STEP, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
@@ -125,8 +130,8 @@ def _texts(nodes: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").join(needed, same).select("node", "text")
 
 
-def _rare_shingles(nodes: DataFrame, classes: DataFrame, docs: DataFrame, size: int) -> DataFrame:
-    """Shingles (node, shingle) that at most RARE of the given classes have."""
+def _rare_shingles(nodes: DataFrame, classes: DataFrame, docs: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+    """All shingles of the given classes (node, shingles), and those that at most RARE of them have (node, shingle)."""
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = word_codes()
         for batch, texts in text_blocks(batches):
@@ -136,12 +141,34 @@ def _rare_shingles(nodes: DataFrame, classes: DataFrame, docs: DataFrame, size:
     spark = docs.sparkSession
     path = new_work_dir(spark, "shingles")
     (_texts(nodes, classes, docs).mapInArrow(listed, "node binary, shingles array<bigint>")
-     .select("node", F.explode("shingles").alias("shingle")).write.parquet(path))
-    every = spark.read.parquet(path)
+     .write.parquet(path))
+    sets = spark.read.parquet(path)
+    every = sets.select("node", F.explode("shingles").alias("shingle"))
     rare = every.groupBy("shingle").count().filter(F.col("count") <= RARE).select("shingle")
     path = new_work_dir(spark, "rare-shingles")
     every.join(rare, "shingle").select("node", "shingle").distinct().write.parquet(path)
-    return spark.read.parquet(path)
+    return sets, spark.read.parquet(path)
+
+
+def _common_marks(nodes: DataFrame, sets: DataFrame, rare: DataFrame) -> DataFrame:
+    """node and marks: one bit of MARKS is set for each shingle that is not rare."""
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for shingles, few in zip(batch.column(1), batch.column(2)):
+                own = np.zeros(0, np.int64) if not few.is_valid else few.values.to_numpy()
+                bits = np.zeros(MARKS, np.uint8)
+                bits[np.setdiff1d(shingles.values.to_numpy(), own, assume_unique=True) & (MARKS - 1)] = 1
+                found.append(np.packbits(bits).view(np.int64))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], names=["node", "marks"])
+
+    own = rare.join(nodes, "node", "left_semi").groupBy("node").agg(F.collect_list("shingle").alias("few"))
+    return sets.join(nodes, "node", "left_semi").join(own, "node", "left").mapInArrow(marked, "node binary, marks array<bigint>")
+
+
+def _missing(a: str, b: str) -> Column:
+    """Marks of ``a`` that ``b`` lacks: at least so many shingles of one set are not in the other."""
+    return reduce(add, [F.bit_count(F.col(a)[i].bitwiseAND(F.bitwise_not(F.col(b)[i]))) for i in range(MARKS // 64)])
 
 
 def _confirm(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -261,7 +288,7 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     path = new_work_dir(spark, "mixed-bands")
     placed.join(mixed, "band").write.parquet(path)
     placed = spark.read.parquet(path)
-    rare = _rare_shingles(placed.select("node").distinct(), classes, docs, shingle_words)
+    sets, rare = _rare_shingles(placed.select("node").distinct(), classes, docs, shingle_words)
     few = rare.groupBy("node").agg(F.count(F.lit(1)).alias("few"))
     placed = placed.join(few, "node", "left").withColumn("common", F.col("n") - F.coalesce("few", F.lit(0)))
     # Similar sets share at least percent / (100 + percent) of their summed sizes.
@@ -272,10 +299,17 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     # Each pair comes from the first band it shares, as a node is in one row per band.
     every = placed.groupBy("node").agg(F.collect_list("band").alias("bands"))
     able = placed.join(every, "node").filter(enough(F.col("common"), F.col("n") + F.greatest("least", F.col("n") * percent / 100)))
-    left = able.filter("group != main").select("band", *side("x"), F.col("bands").alias("bands_x"))
-    right = able.select("band", *side("y"), F.col("bands").alias("bands_y"), (F.col("group") == F.col("main")).alias("in_main"))
+    path = new_work_dir(spark, "open-bands")
+    able.write.parquet(path)
+    able = spark.read.parquet(path)
+    able = able.join(_common_marks(able.select("node").distinct(), sets, rare), "node")
+    left = able.filter("group != main").select("band", *side("x"), F.col("bands").alias("bands_x"), F.col("marks").alias("marks_x"))
+    right = able.select("band", *side("y"), F.col("bands").alias("bands_y"), F.col("marks").alias("marks_y"),
+                        (F.col("group") == F.col("main")).alias("in_main"))
     plain = (left.join(right, "band").filter("group_x != group_y and (in_main or node_x < node_y)")
              .filter(enough(F.least("common_x", "common_y"), F.col("n_x") + F.col("n_y")))
+             .filter(enough(F.least(F.col("common_x") - _missing("marks_x", "marks_y"), F.col("common_y") - _missing("marks_y", "marks_x")),
+                            F.col("n_x") + F.col("n_y")))
              .filter(F.array_min(F.array_intersect("bands_x", "bands_y")) == F.col("band")))
     # Pairs with rare shingles in common: at most RARE classes meet in each.
     known = placed.select("node", "group", "n", "common").distinct()
