@@ -31,6 +31,8 @@ RSI_PERIOD = 14
 ATR_PERIOD = 14
 VOLUME_PERIOD = 20
 SMA_PERIODS = (9, 44, 200)
+#: Least relative change of a restated previous close that marks a share split.
+SPLIT_CHANGE = 0.15
 
 
 def ambiguous_pairs(history: DataFrame, columns: list[str] = PROCESSED) -> DataFrame:
@@ -51,6 +53,28 @@ def series_bars(history: DataFrame, columns: list[str] = PROCESSED) -> DataFrame
     return grouped.filter(F.col("_lo") == F.col("_hi")).select("Symbol", "Date", "_lo.*")
 
 
+def split_adjusted(series: DataFrame) -> DataFrame:
+    """Prices and volumes of each bar in terms of the symbol's latest shares.
+
+    The exchange restates the previous close after a share split, so a bar
+    whose PrevClose lies more than 15% off the close of the bar before it
+    marks a split.  Earlier prices are multiplied by the ratio of the two, and
+    volumes divided by it.  ``series`` has one row per (Symbol, Date), each
+    with a Close.
+    """
+    newest_first = Window.partitionBy("Symbol").orderBy(F.col("Date").desc())
+    stated, stored = F.col("PrevClose"), F.lead("Close").over(newest_first)
+    ratio = F.when((stated > 0) & (stored > 0), stated / stored)
+    split = F.when((ratio < 1 - SPLIT_CHANGE) | (ratio > 1 + SPLIT_CHANGE), ratio).otherwise(F.lit(1.0))
+    later = newest_first.rowsBetween(Window.unboundedPreceding, -1)
+    factor = F.coalesce(F.product("_split").over(later), F.lit(1.0))
+    return series.withColumn("_split", split).withColumn("AdjFactor", factor).select(
+        "Symbol", "Date", "Close", "AdjFactor",
+        *[(F.col(c) * F.col("AdjFactor")).alias(f"Adj{c}") for c in ("Open", "High", "Low", "Close")],
+        F.try_divide(F.col("Volume").cast("double"), F.col("AdjFactor")).alias("AdjVolume"),
+    )
+
+
 def with_window_indicators(series: DataFrame) -> DataFrame:
     """LagClose, simple moving averages, 20-bar average volume and volume ratio,
     plus the true range used by ATR.

@@ -25,6 +25,8 @@ FEATURES = [
     "ret_1", "range_pct", "gap_pct", "close_vs_sma9", "close_vs_sma44", "rsi", "macd_hist_pct",
     "volume_ratio", "atr_pct",
 ]
+#: What a feature is taken as where a young series does not have it yet: no change, or the middle of its range.
+NEUTRAL = {name: 0.0 for name in FEATURES} | {"rsi": 50.0, "volume_ratio": 1.0}
 SCORE_LOW, SCORE_HIGH = 40.0, 95.0
 
 

@@ -78,6 +78,50 @@ def recommendations(predictions: DataFrame, series: DataFrame, n: int = 50) -> D
                          "Score", F.col("PredictedReturn").alias("ExpectedReturn"))
 
 
+def with_next_return(series: DataFrame) -> DataFrame:
+    """Symbol, Date, Close, Volume and NextReturn: the daily return of the symbol's next bar."""
+    w = Window.partitionBy("Symbol").orderBy("Date")
+    return series.select("Symbol", "Date", "Close", "Volume", F.lead("DailyReturnPct").over(w).alias("NextReturn"))
+
+
+def backtest(predictions: DataFrame, next_returns: DataFrame, n: int = 10) -> DataFrame:
+    """Buy each day's top ``n`` recommendations at the close and sell them at their next bar.
+
+    ``next_returns`` comes from ``with_next_return``.  Recommendations without
+    a close or a next return are left out and not replaced.  One row per
+    trading day: the number of trades, their mean return and that of all
+    stocks, the capital that both grew to from 1, and how far the capital lies
+    below its highest value so far.  The running windows see one row per day.
+    """
+    bars = next_returns.withColumnRenamed("NextReturn", "DailyReturnPct")
+    traded = recommendations(predictions, bars, n).filter(F.col("CMP").isNotNull() & F.col("ReturnPct").isNotNull())
+    days = traded.groupBy("Date").agg(F.count(F.lit(1)).alias("Trades"), F.avg("ReturnPct").alias("ReturnPct"))
+    market = next_returns.groupBy("Date").agg(F.avg("NextReturn").alias("MarketPct"))
+    so_far = Window.orderBy("Date").rowsBetween(Window.unboundedPreceding, 0)
+    grown = lambda c: F.product(F.lit(1) + F.col(c) / 100).over(so_far)
+    capital = days.join(market, "Date").select("*", grown("ReturnPct").alias("Equity"), grown("MarketPct").alias("MarketEquity"))
+    peak = F.greatest(F.lit(1.0), F.max("Equity").over(so_far))
+    return capital.select("Date", "Trades", "ReturnPct", "MarketPct", "Equity", "MarketEquity",
+                          ((F.lit(1) - F.col("Equity") / peak) * 100).alias("DrawdownPct"))
+
+
+def sector_report(series: DataFrame, master: DataFrame) -> DataFrame:
+    """Per day and sector: stocks, how many rose and fell, mean return and traded value.
+
+    A stock listed under several sectors counts in each; one without a sector
+    counts under null.
+    """
+    sectors = master.select(F.col("Stock").alias("Symbol"), "Sector").filter(F.col("Sector").isNotNull()).distinct()
+    change = F.col("DailyReturnPct")
+    return join_small(series, sectors, "Symbol", "left").groupBy("Date", "Sector").agg(
+        F.count(F.lit(1)).alias("Stocks"),
+        F.count_if(change > 0).alias("Advances"),
+        F.count_if(change < 0).alias("Declines"),
+        F.avg(change).alias("AvgReturnPct"),
+        F.sum("TradedValue").alias("TradedValue"),
+    )
+
+
 def with_master(df: DataFrame, master: DataFrame, key: str = "Stock") -> DataFrame:
     """Left join on the exact stock symbol to add Sector and MarketCap."""
     dim = master.select(F.col("Stock").alias(key), "Sector", "MarketCap")

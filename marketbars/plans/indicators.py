@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketbars.operators import indicators as ind
 from marketbars.session import new_work_dir, read_table
@@ -83,6 +84,11 @@ def atr_14(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _rows(spark, tables_dir, "Atr14").select("Symbol", "Date", "Atr14")
 
 
+def split_adjusted_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every bar's prices and volume adjusted for later share splits."""
+    return ind.split_adjusted(_bars(spark, tables_dir).filter(F.col("Close").isNotNull()))
+
+
 def compute_indicators(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """All indicators for every bar, saved as the indicator table and read back.
 

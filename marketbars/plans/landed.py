@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from marketbars.functions.dates import daily_file_date, normal_file_name, parse_trade_date
 from marketbars.functions.metrics import with_daily_metrics
 from marketbars.operators.cleaning import clean_bars, skip_done_files, volume_order
+from marketbars.operators.history import history_summary
 from marketbars.operators.ranking import number_rows
 from marketbars.operators.universe import filter_ordinary_shares as keep_ordinary
 from marketbars.operators.universe import latest_session
@@ -17,9 +19,11 @@ from marketbars.session import new_work_dir, read_table
 from marketbars.sinks.clean_csv import write_clean_csv as write_csv_files
 from marketbars.sources import landed as src
 from marketbars.sources.archives import rejected_archives, read_archives
-from marketbars.sources.folders import read_clean_files
+from marketbars.sources.folders import read_clean_files, read_processed_lines
 from marketbars.sources.textfiles import folder_exists, list_file_names, read_numbered_lines
-from marketbars.schema import CLEANED
+from marketbars.schema import CLEANED, PROCESSED
+
+log = logging.getLogger(__name__)
 
 DEFAULT_ASOF = dt.date(2025, 12, 31)
 
@@ -147,6 +151,20 @@ def reload_clean_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_clean_files(spark, target)
 
 
+def read_processed_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The folder of clean CSV files as one history, numbered by symbol and date.
+
+    The row count and the distinct symbols are logged.
+    """
+    target = new_work_dir(spark, "clean-csv")
+    clean_daily_files(spark, tables_dir, output_dir=target)
+    order = [F.col(c).asc_nulls_last() for c in ("Symbol", "Date", "FileName", "LineNo")]
+    ranked = number_rows(read_processed_lines(spark, target), order)
+    summary = history_summary(ranked).first()
+    log.info("processed files: %d rows, %d symbols", summary["Rows"], summary["Symbols"])
+    return ranked.select("Position", "FileName", "LineNo", *PROCESSED)
+
+
 def latest_session_bars(spark: SparkSession, tables_dir: str, asof: dt.date = DEFAULT_ASOF) -> DataFrame:
     """Ordinary shares of the newest session within five weekdays of ``asof``, by volume.
 

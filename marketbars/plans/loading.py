@@ -175,15 +175,28 @@ def refresh_indicators(history: DataFrame, appended: DataFrame, indicator_table:
     return join_small(fresh, starts, "Symbol").filter(F.col("Date") >= F.col("_start")).select(*INDICATOR_TABLE)
 
 
-def refresh_indicators_after_late_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Indicator rows that change after a load: affected symbols from their earliest new date."""
+def _refresh(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, str]:
+    """Write the indicator table, load the landed files and refresh it: the changed rows and the table."""
     work = new_work_dir(spark, "refresh")
     table = f"{work}/indicators"
     write_indicator_table(ind.indicator_rows(ind.series_bars(read_table(spark, tables_dir, "bar_history"))), table)
     history_path, ledger_path = create_tables(spark, tables_dir, work)
     run = incremental_load(read_table(spark, tables_dir, "bhav_rows"), history_path, ledger_path, work)
     history = sink.read_history(spark, run.history)
-    return refresh_indicators(history, spark.read.parquet(run.appended), table)
+    return refresh_indicators(history, spark.read.parquet(run.appended), table), table
+
+
+def refresh_indicators_after_late_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Indicator rows that change after a load: affected symbols from their earliest new date."""
+    return _refresh(spark, tables_dir)[0]
+
+
+def indicator_table_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole indicator table after a refresh; Refreshed marks the rows that the refresh changed."""
+    changed, table = _refresh(spark, tables_dir)
+    marks = changed.select("Symbol", "Date", F.lit(True).alias("Refreshed"))
+    return (sink.read_indicator_table(spark, table).join(marks, ["Symbol", "Date"], "left")
+            .select(*INDICATOR_TABLE, F.coalesce("Refreshed", F.lit(False)).alias("Refreshed")))
 
 
 def write_bounded_history(spark: SparkSession, tables_dir: str, max_rows: int = sink.DEFAULT_MAX_ROWS,

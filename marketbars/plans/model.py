@@ -8,16 +8,25 @@ from pyspark.sql import functions as F
 from marketbars.operators import indicators as ind
 from marketbars.operators import model as m
 from marketbars.operators import reports as rep
+from marketbars.operators.joins import join_small
+from marketbars.operators.ranking import number_rows
+from marketbars.operators.universe import exclude_funds
+from marketbars.plans.loading import append_history
 from marketbars.session import new_work_dir, read_table
 
+RANKED_DDL = ("Date date, Rank int, Stock string, CMP double, Volume bigint, ReturnPct double, "
+              "Score double, ExpectedReturn double")
+
 
 def model_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature rows of every unambiguous bar of the history, staged once."""
-    bars = ind.series_bars(read_table(spark, tables_dir, "bar_history"))
-    rows = m.feature_rows(bars, ind.indicator_rows(bars))
-    path = new_work_dir(spark, "features")
-    rows.write.parquet(path)
-    return spark.read.parquet(path)
+    return _stored_features(ind.series_bars(read_table(spark, tables_dir, "bar_history")))
+
+
+def _stored_features(bars: DataFrame) -> DataFrame:
+    path = new_work_dir(bars.sparkSession, "features")
+    m.feature_rows(bars, ind.indicator_rows(bars)).write.parquet(path)
+    return bars.sparkSession.read.parquet(path)
 
 
 def next_day_return_model(spark: SparkSession, tables_dir: str, train_fraction: float = 0.8) -> DataFrame:
@@ -56,3 +65,25 @@ def model_performance(spark: SparkSession, tables_dir: str, train_fraction: floa
     scored = m.score(m.fit(train), test)
     series = ind.series_bars(read_table(spark, tables_dir, "bar_history")).filter(F.col("Close").isNotNull())
     return rep.performance_summary(rep.prediction_results(scored, series))
+
+
+def rank_next_session(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the landed files, train on the whole history and rank the newest session's shares.
+
+    Every share with a bar on the newest day gets a score for its next bar; a
+    feature that it lacks counts as neutral.  Funds are left out.  Without any
+    bar to learn from there are no rows.
+    """
+    path = new_work_dir(spark, "series")
+    ind.series_bars(append_history(spark, tables_dir)).filter(F.col("Close").isNotNull()).transform(exclude_funds).write.parquet(path)
+    bars = spark.read.parquet(path)
+    rows = _stored_features(bars).fillna(m.NEUTRAL)
+    if rows.filter("label IS NOT NULL").isEmpty():
+        return spark.createDataFrame([], RANKED_DDL)
+    session = F.col("Date") == F.lit(bars.agg(F.max("Date")).first()[0])
+    scored = m.score(m.fit(rows), rows.filter(session)).withColumnRenamed("PredictedReturn", "ExpectedReturn")
+    day = bars.filter(session).select(F.col("Symbol").alias("Stock"), F.col("Close").alias("CMP"), "Volume",
+                                      F.col("DailyReturnPct").alias("ReturnPct"))
+    ranked = number_rows(join_small(scored, day, "Stock"), [F.col("Score").desc(), F.col("Stock")],
+                         position_col="Rank", position_type="int")
+    return ranked.select("Date", "Rank", "Stock", "CMP", "Volume", "ReturnPct", "Score", "ExpectedReturn")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketbars.operators import reports as rep
 from marketbars.operators.indicators import series_bars
-from marketbars.session import read_table
+from marketbars.session import new_work_dir, read_table
 
 
 def _series(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,3 +43,15 @@ def performance_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def performance_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The six measures, cumulative by date."""
     return rep.performance_by_date(prediction_results(spark, tables_dir))
+
+
+def backtest_recommendations(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """What buying each day's top ``n`` recommendations would have earned, beside the market."""
+    path = new_work_dir(spark, "next-returns")
+    rep.with_next_return(_series(spark, tables_dir)).write.parquet(path)
+    return rep.backtest(_predictions(spark, tables_dir), spark.read.parquet(path), n)
+
+
+def sector_daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each sector moved on each trading day."""
+    return rep.sector_report(_series(spark, tables_dir), read_table(spark, tables_dir, "stock_master"))

@@ -16,7 +16,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.9g}") + 0.0
+        return float(f"{v:.12g}") + 0.0
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, dict):
