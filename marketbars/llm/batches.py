@@ -56,9 +56,12 @@ class WordTable(dict):
         value = self[word] = self._code(word)
         return value
 
-    def codes(self, words: list, dtype=np.int64) -> np.ndarray:
+    def trim(self) -> None:
         if len(self) > self._max_words:
             self.clear()
+
+    def codes(self, words: list, dtype=np.int64) -> np.ndarray:
+        self.trim()
         return np.fromiter(map(self.__getitem__, words), dtype, len(words))
 
 

@@ -1,8 +1,10 @@
 """Toxic spans and document scores from a conditional random field.
 
-Labels are given per document.  Words and stems that occur in many unrelated
-toxic documents and hardly elsewhere are taken as toxic, and their places in
-toxic documents become the tagged words that the field learns from.  Its
+Labels are given per document.  Words and stems that are clearly more frequent
+in toxic documents than elsewhere are taken as toxic, and their places in
+toxic documents become the tagged words that the field learns from.  Their
+places in other documents count against them, so the field weighs words that
+occur in both.  Its
 features are the word, its possible stems and its ending, so that other forms
 of a known word count too.  Forward-backward gives each word's probability;
 runs of likely words are the spans, and the document's score is the
@@ -12,8 +14,8 @@ probability that at least one span is toxic.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketbars.llm.batches import sample_per_class, text_blocks, with_columns
+from marketbars.llm.batches import WordTable, sample_per_class, text_blocks, with_columns
 from marketbars.llm.crf import Chain, Tagger, train
+from marketbars.session import new_work_dir
 
 #: Least number of toxic documents with a toxic stem, and least ratio of its rates in toxic and other documents.
-MIN_DOCUMENTS, RATE_RATIO = 4, 100.0
+MIN_DOCUMENTS, RATE_RATIO = 4, 5.0
 #: Lengths of the word beginnings that are tried as stems.
 STEMS = range(4, 8)
 _EDGES = re.compile(r"^[\W_]+|[\W_]+$")
@@ -46,41 +49,53 @@ def word_features(word: str) -> list[str]:
     return [*stems(own), f"{own[-3:]}$"] if own else []
 
 
-def toxic_stems(texts: list[list[str]], labels: list[int]) -> set[str]:
+def _stem_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each text, its stems with a checksum of the words around their first place."""
+    known = WordTable(lambda word: (core(word), stems(core(word))))
+    for batch, texts in text_blocks(batches):
+        found, contexts, sizes = [], [], []
+        for text in texts:
+            known.trim()
+            words = [known[w] for w in text.split()]
+            own, places = [w for w, _ in words], {}
+            first = {word: at for at, word in reversed([*enumerate(own)])}
+            for at in sorted(first.values()):
+                for stem in words[at][1]:
+                    places.setdefault(stem, at)
+            around = {at: crc32(" ".join(own[max(0, at - 1):at + 2]).encode("utf-8", "replace")) for at in set(places.values())}
+            found += places
+            contexts += [around[at] for at in places.values()]
+            sizes.append(len(places))
+        labels = np.repeat(batch.column(batch.schema.get_field_index("_label")).to_numpy(zero_copy_only=False), sizes)
+        yield pa.RecordBatch.from_arrays([pa.array(labels, pa.int32()), pa.array(found, pa.string()), pa.array(contexts, pa.int64())],
+                                         names=["label", "stem", "context"])
+
+
+def toxic_stems(texts: DataFrame) -> set[str]:
     """Words and stems bound to label 1, judged by the number of unrelated texts they occur in.
 
-    A text counts for a stem only if it stands between other neighbours than
-    in the texts before, so near copies of one text count once.  The evidence
-    asked for (a log-likelihood ratio) grows with the number of stems tested,
-    so that about none is chosen by chance.
+    ``texts`` holds text and _label (0 or 1); all rows are counted.  A text
+    counts for a stem only if it stands between other neighbours than in other
+    texts of that label, so near copies of one text count once (these counts
+    are estimates, within a few percent).  The evidence asked for (a
+    log-likelihood ratio) grows with the number of stems tested, so that about
+    none is chosen by chance.
     """
-    seen: set[int] = set()
-    found = {0: Counter(), 1: Counter()}
-    for words, label in zip(texts, labels):
-        own = [core(w) for w in words]
-        places = {}
-        for at, word in enumerate(own):
-            for stem in stems(word):
-                places.setdefault(stem, at)
-        for stem, at in places.items():
-            context = hash((label, stem, *own[max(0, at - 1):at + 2]))
-            if context not in seen:
-                seen.add(context)
-                found[label][stem] += 1
-    n = [max(1, labels.count(v)) for v in (0, 1)]
-    tested = {s: a for s, a in found[1].items() if a >= MIN_DOCUMENTS}
-    chosen = set()
-    for stem, a in tested.items():
-        b = found[0][stem]
-        both = (a + b) / sum(n)
-        gain = 2 * (a * np.log(a / (n[1] * both)) + (b * np.log(b / (n[0] * both)) if b else 0))
-        if gain >= 2 * np.log(len(tested)) and a / n[1] >= RATE_RATIO * b / n[0]:
-            chosen.add(stem)
-    return chosen
+    n = {0: 1, 1: 1} | {r[0]: r[1] for r in texts.groupBy("_label").count().collect()}
+    of = lambda label: F.approx_count_distinct(F.when(F.col("label") == label, F.col("context"))).cast("double")
+    path = new_work_dir(texts.sparkSession, "toxic-stems")
+    (texts.select("text", "_label").mapInArrow(_stem_places, "label int, stem string, context bigint")
+     .groupBy("stem").agg(of(1).alias("a"), of(0).alias("b")).filter(F.col("a") >= MIN_DOCUMENTS).write.parquet(path))
+    tested = texts.sparkSession.read.parquet(path)
+    a, b = F.col("a"), F.col("b")
+    both = (a + b) / (n[0] + n[1])
+    gain = 2 * (a * F.log(a / (n[1] * both)) + F.when(b > 0, b * F.log(b / (n[0] * both))).otherwise(0.0))
+    enough = 2 * float(np.log(max(1, tested.count())))
+    return {r.stem for r in tested.filter((gain >= enough) & (a / n[1] >= RATE_RATIO * b / n[0])).select("stem").collect()}
 
 
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_class: int = 600) -> Chain:
-    """Learn from about ``per_class`` whole labelled texts of each label.
+    """Choose toxic words by all labelled texts, and learn from about ``per_class`` whole ones of each label.
 
     ``labels`` holds doc_id and ``label`` (0 or 1); rows with a null in either
     are left out, of repeated doc_ids the largest label counts.
@@ -90,7 +105,7 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, label: str = "toxic",
     rows = docs.select("doc_id", "text").filter("text is not null").join(F.broadcast(sample), "doc_id").select("doc_id", "text", "_label").collect()
     rows.sort(key=lambda r: (r["doc_id"], r["text"]))
     texts, marks = [r["text"].split() for r in rows], [r["_label"] for r in rows]
-    known = toxic_stems(texts, marks)
+    known = toxic_stems(docs.select("doc_id", "text").filter("text is not null").join(labels, "doc_id"))
     gold = [np.array([mark and not known.isdisjoint(stems(core(w))) for w in words], np.int64) for words, mark in zip(texts, marks)]
     return train(texts, gold, [0, 1], word_features)
 

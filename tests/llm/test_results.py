@@ -156,6 +156,21 @@ def test_toxic_spans_on_held_out_rows(spark):
         assert [texts[r.doc_id][s.start:s.end].startswith("grukk") for s in r.toxic_spans] == [True] * (r.doc_id % 4 == 0)
 
 
+def test_toxic_words_may_occur_in_clean_texts(spark):
+    # "grukk" stands for an insult that some clean texts quote.
+    texts = []
+    for i in range(400):
+        words = _prose(i, 40).split()
+        if i % 4 == 0 or i % 40 == 1:
+            words[i % 37] = "grukk"
+        texts.append(" ".join(words))
+    docs = documents(spark, texts)
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(280)], "doc_id bigint, toxic int")
+    found = {r.doc_id: r for r in toxicity.tag_toxic_spans(docs, toxicity.fit_toxicity_model(docs, labels)).collect()}
+    assert all(found[i].score >= 0.7 and len(found[i].toxic_spans) == 1 for i in range(280, 400, 4))
+    assert all(found[i].score < 0.7 for i in range(280, 400) if "grukk" not in texts[i])
+
+
 def test_fingerprints_follow_order(spark):
     base = _prose(1, 400, 5000).split()
     texts = [" ".join(base), " ".join(base), " ".join(base[:390]), " ".join(base[200:] + base[:200]), _prose(2, 400, 5000), "", "é"]
