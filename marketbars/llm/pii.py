@@ -29,6 +29,16 @@ class Kind:
     score: float
 
 
+#: Length of an IBAN and the countries that use it.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+#: An account number as long as its country's are, so that text after it is not taken for a part of it.
+_IBAN = "|".join(rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?+[A-Z0-9]){{{length - 4}}}+" for length, countries in IBAN_LENGTHS.items())
+
 #: In the order in which spans are listed.  ``needs`` is text without which nothing can match.
 KINDS = (
     Kind("email", r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@",
@@ -36,7 +46,7 @@ KINDS = (
     Kind("ip", r"(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", ".", r"\bip\b|host|server|address|login", 0.6),
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", "", r"card|visa|credit|debit|payment|expires|cvv", 0.7),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "+", r"phone|tel|call|mobile|cell|fax|whatsapp", 0.7),
-    Kind("iban", r"(?<![A-Z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Z0-9])", "", r"iban|account|bank|transfer|konto|compte", 0.8),
+    Kind("iban", rf"(?<![A-Z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{_IBAN})(?![A-Z0-9])", "", r"iban|account|bank|transfer|konto|compte", 0.8),
 )
 #: Characters on either side of a span that are searched for context words.
 NEARBY = 48

@@ -215,3 +215,13 @@ def test_personal_data(spark):
     assert found[1] == [("ip", "10.0.0.255")] and found[6] == []
     assert found[3] == [("phone", "+1 (555) 010-9999")] and ("iban", "GB82 WEST 1234 5698 7654 32") in found[4]
     assert "iban" not in [k for k, _ in found[5]]
+
+
+def test_account_numbers_before_capitals(spark):
+    # Published sample account numbers.
+    numbers = ["GB82 WEST 1234 5698 7654 32", "DE89370400440532013000", "NO93 8601 1117 947"]
+    after = [" Please pay", " BIC", " 2 items", ". Thanks", ""]
+    texts = [f"To {n}{a}" for n in numbers for a in after] + ["To DE89370400440532013000X"]
+    found = {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.personal if s.kind == "iban"]
+             for r in pii.find_personal_data(documents(spark, texts)).collect()}
+    assert [found[i] for i in range(len(texts))] == [[n] for n in numbers for _ in after] + [[]]
