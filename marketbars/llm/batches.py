@@ -73,8 +73,10 @@ def sample_per_class(df: DataFrame, key: str, label: str, per_class: int) -> Dat
     """
     df = df.filter(F.col(label).isNotNull() & F.col(key).isNotNull())
     counts = {r[0]: r[1] for r in df.groupBy(label).count().collect()}
-    draw = F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1_000_000))
+    draw = F.xxhash64(F.lit("sample"), F.col(key))
     keep = F.lit(False)
     for value, n in counts.items():
-        keep = keep | ((F.col(label) == F.lit(value)) & (draw < F.lit(int(1_000_000 * min(1.0, per_class / n)))))
+        # The lowest per_class / n of all 64-bit numbers.
+        last = -(1 << 63) + (min(per_class, n) << 64) // n - 1
+        keep = keep | ((F.col(label) == F.lit(value)) & (draw <= F.lit(last).cast("long")))
     return df.filter(keep)

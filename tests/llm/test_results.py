@@ -12,6 +12,7 @@ import pytest
 from document_rows import documents
 
 from marketbars.llm import bpe, crf, exact_dedup, language, mixing, near_dedup, order_minhash, pii, quality, secrets, toxicity
+from marketbars.llm.batches import sample_per_class
 
 
 def _prose(seed: int, words: int, vocabulary: int = 400, mark: str = "w") -> str:
@@ -101,6 +102,12 @@ def test_mix_meets_targets(spark):
     assert sorted(got) == sorted(mixing.mix_sources(docs.repartition(7)).collect())
 
 
+def test_samples_of_very_frequent_labels(spark):
+    many = spark.range(30_000_000).selectExpr("id", "if(id < 5, 'rare', 'frequent') as label")
+    found = Counter(r.label for r in sample_per_class(many, "id", "label", 20).collect())
+    assert found["rare"] == 5 and 5 <= found["frequent"] <= 40
+
+
 def test_chain_equals_enumeration():
     draw = np.random.default_rng(0)
     scores, moves, lengths = draw.normal(size=(9, 3)), draw.normal(size=(3, 3)), np.array([5, 0, 4])
