@@ -51,8 +51,9 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = DEFAULT_WEIGHTS,
         .withColumn("_used", F.coalesce(F.sum("_limit").over(before), F.lit(0.0)))
         .withColumn("_open", F.sum("_weight").over(every) - F.coalesce(F.sum("_weight").over(before), F.lit(0.0)))
         .withColumn("_reach", (F.col("_budget") - F.col("_used")) / F.col("_open"))
-        # The first source that the remaining budget does not fill sets the level.
-        .withColumn("_common", F.min(F.when(F.col("_reach") <= F.col("_level"), F.struct("_level", "_reach"))).over(every)["_reach"])
+        .withColumn("_place", F.row_number().over(by_limit))
+        # The first source that the remaining budget does not fill sets the level, also among sources of equal level.
+        .withColumn("_common", F.min(F.when(F.col("_reach") <= F.col("_level"), F.struct("_place", "_reach"))).over(every)["_reach"])
     )
     target = F.least(F.col("_limit"), F.coalesce(F.col("_common") * F.col("_weight"), F.col("_limit")))
     return table.select("source", "source_size", target.alias("target"))

@@ -102,6 +102,13 @@ def test_mix_meets_targets(spark):
     assert sorted(got) == sorted(mixing.mix_sources(docs.repartition(7)).collect())
 
 
+@pytest.mark.parametrize("sizes, targets", [((50, 20), (75, 30)), ((50, 20, 10), (75, 30, 15))])
+def test_mix_of_sources_in_proportion_to_their_weights(spark, sizes, targets):
+    docs = spark.createDataFrame([(i, _prose(i, n), "abc"[i]) for i, n in enumerate(sizes)], "doc_id bigint, text string, source string")
+    assert [r.target for r in sorted(mixing.mix_sources(docs).collect())] == pytest.approx(targets)
+    assert mixing.apply_mix(docs).count() >= len(sizes)
+
+
 def test_samples_of_very_frequent_labels(spark):
     many = spark.range(30_000_000).selectExpr("id", "if(id < 5, 'rare', 'frequent') as label")
     found = Counter(r.label for r in sample_per_class(many, "id", "label", 20).collect())
