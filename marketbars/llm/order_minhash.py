@@ -1,6 +1,7 @@
 """Document fingerprints by Order MinHash.
 
-A text's k-mers (runs of words) are numbered by occurrence, so that repeats
+A text's k-mers (runs of words; very long words count as overlapping runs of
+characters, for texts without spaces) are numbered by occurrence, so that repeats
 count, and hashed.  The hash range is cut into slices; from each slice the
 smallest hashes are selected, put back into text order and hashed together.
 Two texts agree on a slice when they share its smallest k-mers in the same
@@ -21,6 +22,12 @@ from pyspark.sql.window import WindowSpec
 SLICES = 32
 #: Words of a k-mer, and k-mers selected from each slice.
 WORDS, SELECTED = 3, 2
+#: Words of more characters than this are cut into runs of so many characters, one from each character on.
+LONG_WORD, RUN = 16, 4
+_CHAR = r"[^\x20\x09-\x0D]"
+_SHORT = rf"(?<!{_CHAR}){_CHAR}{{1,{LONG_WORD}}}+(?!{_CHAR})"
+#: Takes a short word whole, or one character of a long word; group 1 is the word or the run that starts there.
+_PARTS = rf"(?=({_SHORT}|{_CHAR}{{{RUN}}}))(?:{_SHORT}|{_CHAR})"
 #: Low bits that hold a k-mer's place in its text; the rest holds its hash.
 PLACE_BITS = 26
 #: Rows that share one ordered group when neighbours are looked up.
@@ -43,7 +50,7 @@ def add_fingerprint(df: DataFrame, text: str, output: str) -> DataFrame:
     fingerprints.  A text of fewer than three words has one k-mer, the whole
     text; null and empty texts have an empty fingerprint.
     """
-    words = F.filter(F.split(F.coalesce(F.col(text), F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    words = F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(_PARTS), F.lit(1))
     df = df.withColumn("_words", words)
     # k-mers: every word with its successors; the last ones of a longer text are incomplete and left out.
     kmers = F.transform("_words", lambda w, i: _pack(

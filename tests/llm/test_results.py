@@ -197,6 +197,14 @@ def test_fingerprints_follow_order(spark):
     assert rows[1].near_next > 0.8 and rows[3].near_next == 0 and rows[4].near_edited > 0.4
 
 
+def test_fingerprints_of_texts_without_spaces(spark):
+    draw = random.Random(4)
+    texts = ["".join(chr(draw.randrange(0x4E00, 0x5E00)) for _ in range(600)) for _ in range(3)]
+    texts += ["".join(draw.choice("abcdefghijklmnopqrstuvwxyz0123456789+/") for _ in range(5000))]
+    for r in order_minhash.compare_edited(documents(spark, texts)).collect():
+        assert r.near_edited > 0.4 and r.near_next == 0
+
+
 def test_near_copies_equal_brute_force(spark):
     draw = random.Random(5)
     base, texts = [_prose(i, 120, 3000).split() for i in range(12)], []
