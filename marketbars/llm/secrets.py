@@ -4,8 +4,10 @@ Three patterns find assignments, access keys and long hexadecimal strings.
 Beyond them, the value given to any credential word is rated by the number of
 guesses an attacker needs: dynamic programming finds the cheapest way to cut
 the value into common words, dates, repeats, keyboard walks and plain
-characters.  Values above a limit are reported as ``strong``, which tells real
-keys from placeholders such as ``changeme123``.
+characters.  Common words are those of chosen passwords and the most frequent
+ones of the documents themselves, so prose is told from keys in any language.
+Values above a limit are reported as ``strong``, which tells real keys from
+placeholders such as ``changeme123``.
 """
 
 from __future__ import annotations
@@ -45,15 +47,55 @@ COMMON_WORDS = (
 KEY_ROWS = ("`1234567890-=", "qwertyuiop[]\\", "asdfghjkl;'", "zxcvbnm,./")
 _NEXT_KEYS = {a + b for row in KEY_ROWS for a, b in [*zip(row, row[1:]), *zip(row[1:], row)]}
 _WORD_BITS = {w: math.log2(i + 2) for i, w in enumerate(COMMON_WORDS)}
-_WORD_LENGTHS = sorted({len(w) for w in COMMON_WORDS})
+#: Most frequent words of the documents that count as common, and the least number of documents with such a word.
+DICTIONARY_WORDS, MIN_DOCUMENTS = 20_000, 3
+#: A whole word of letters, with or without punctuation around it; parts of keys and codes are none.
+_PROSE_WORD = r"(?<![^\s\"'(\[])\p{L}{2,24}+(?=[.,;:!?\"')\]]*+(?:\s|$))"
+#: Punctuation that ends a sentence or a bracket rather than a value.
+_CLOSING = ".:?)]}"
 _DATE = re.compile(r"(?:(?:19|20)\d\d(?:([-/.]?)(?:0?[1-9]|1[0-2])\1(?:0?[1-9]|[12]\d|3[01]))?"
                    r"|(?:0?[1-9]|[12]\d|3[01])([-/.]?)(?:0?[1-9]|1[0-2])\2(?:19|20)?\d\d)")
 _DATE_BITS = math.log2(365 * 60)
 
 
-def guess_bits(value: str) -> float:
+def frequent_words(docs: DataFrame, text: str = "text", limit: int = DICTIONARY_WORDS) -> dict[str, float]:
+    """The ``limit`` words that occur in most documents, with the bits of their rank.
+
+    Values given to credential words are left out, so that a leaked password
+    does not become a common word by its own copies.
+    """
+    low = F.lower(F.col(text))
+    named = F.lit(False)
+    for word in _CONTEXT_WORDS:
+        named = named | F.contains(low, F.lit(word))
+    prose = F.when(named, F.regexp_replace(low, f"(?i){_CONTEXT.pattern}", " ")).otherwise(low)
+    words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(prose, F.lit(_PROSE_WORD), F.lit(0)))).alias("word"))
+    ranked = words.groupBy("word").count().filter(F.col("count") >= MIN_DOCUMENTS).orderBy(F.desc("count"), "word").limit(limit)
+    return {r["word"]: math.log2(i + 2) for i, r in enumerate(ranked.collect())}
+
+
+class Dictionary:
+    """Bits of common words: those of chosen passwords, and ``more``."""
+
+    def __init__(self, more: dict[str, float] | None = None):
+        more = more or {}
+        self.bits = more | {w: min(b, more.get(w, b)) for w, b in _WORD_BITS.items()}
+        self.lengths = sorted({len(w) for w in self.bits})
+
+
+def guess_bits(value: str, words: Dictionary = Dictionary()) -> float:
     """Log2 of the guesses that the cheapest cut of ``value`` needs.
 
+    Closing punctuation is rated apart, so it does not make the characters
+    before it harder to guess.
+    """
+    body = value.rstrip(_CLOSING)
+    return _cut_bits(body, words) + (len(value) - len(body)) * math.log2(len(_CLOSING))
+
+
+def _cut_bits(value: str, words: Dictionary) -> float:
+    """Bits of the cheapest cut into segments.
+
     The best cost up to each character extends the best cost at the start of
     every segment that ends there, so time grows in proportion to the length.
     Each further segment of a known kind costs one bit for the choice.
@@ -68,10 +110,10 @@ def guess_bits(value: str) -> float:
     run = walk = 0
     for end in range(1, len(value) + 1):
         cost = best[end - 1] + plain
-        for size in _WORD_LENGTHS:
+        for size in words.lengths:
             if size > end:
                 break
-            bits = _WORD_BITS.get(low[end - size:end])
+            bits = words.bits.get(low[end - size:end])
             if bits is not None:
                 capitals = 0 if value[end - size:end] == low[end - size:end] else 1
                 cost = min(cost, best[end - size] + bits + capitals + 1)
@@ -88,7 +130,7 @@ def guess_bits(value: str) -> float:
     return best[-1]
 
 
-def secret_spans(text: str, min_bits: float) -> list[dict]:
+def secret_spans(text: str, min_bits: float, words: Dictionary = Dictionary()) -> list[dict]:
     """Every span of one text, by start, then kind."""
     found = [("hex", m.start(), m.end(), None) for m in _HEX.finditer(text)]
     if "AKIA" in text:
@@ -97,28 +139,33 @@ def secret_spans(text: str, min_bits: float) -> list[dict]:
     if any(w in low for w in _CONTEXT_WORDS):
         found += [("assign", m.start(), m.end(), None) for m in _ASSIGN.finditer(text) if m.end(1) - m.start(1) >= 6]
         for m in _CONTEXT.finditer(text):
-            bits = guess_bits(m[1])
+            bits = guess_bits(m[1], words)
             if bits >= min_bits:
                 found.append(("strong", m.start(1), m.end(1), bits))
     found.sort(key=lambda s: (s[1], KINDS.index(s[0])))
     return [dict(zip(("kind", "start", "end", "bits"), s)) for s in found]
 
 
-def find_secrets(docs: DataFrame, text: str = "text", output: str = "secrets", min_bits: float = 50.0) -> DataFrame:
+def find_secrets(docs: DataFrame, text: str = "text", output: str = "secrets", min_bits: float = 50.0,
+                 dictionary_words: int = DICTIONARY_WORDS) -> DataFrame:
     """Replace ``text`` by ``output``: the spans of secrets in each whole text.
 
     A span has its kind, start and exclusive end in code points and, for kind
-    ``strong``, the bits needed to guess it (at least ``min_bits``).  Null and
-    empty texts have no spans.  Other columns and repeated rows stay.
+    ``strong``, the bits needed to guess it (at least ``min_bits``).  The
+    ``dictionary_words`` most frequent words of all texts count as easy to
+    guess; they are counted when this function is called.  Null and empty texts have no spans.  Other columns and repeated rows stay.
     """
     docs = docs.drop(output)
     fields = [f for f in docs.schema.fields if f.name != text]
     kind = T._parse_datatype_string(SPANS)
     arrow = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("bits", pa.float64())]))
 
+    shared = docs.sparkSession.sparkContext.broadcast(frequent_words(docs, text, dictionary_words))
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = Dictionary(shared.value)
         for batch, texts in text_blocks(batches, text):
-            yield with_columns(batch, text, **{output: pa.array([secret_spans(t, min_bits) for t in texts], arrow)})
+            yield with_columns(batch, text, **{output: pa.array([secret_spans(t, min_bits, words) for t in texts], arrow)})
 
     return docs.mapInArrow(scan, T.StructType([*fields, T.StructField(output, kind)]))
 

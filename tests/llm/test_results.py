@@ -55,6 +55,15 @@ def test_secrets(spark):
     assert bits("password1990") < bits("qwertyuiop12") + 20 < bits("x8Kq2#mZp0Lw") + 20 and bits("aaaaaaaaaaaa") < 15
 
 
+def test_prose_after_credential_words_is_no_secret(spark):
+    # Made-up passwords for the test; the last one is leaked in several copies.
+    prose = ["The answer was incorrect, so authentication failed.", "An incorrect authentication is rejected."] * 3
+    values = ["password is incorrect.", "The secret authentication.", "password is xkqzvwpdmfhrtb", *["token: jqxvkzwpygbnfd"] * 5]
+    found = {r.doc_id: [s.kind for s in r.secrets] for r in secrets.find_secrets(documents(spark, prose + values)).collect()}
+    strong = ["strong" in found[i] for i in range(len(prose), len(prose + values))]
+    assert strong == [False, False, True] + [True] * 5
+
+
 def test_exact_copies(spark):
     draw = random.Random(3)
     texts = [draw.choice(["hot", f"t{draw.randrange(200)}", f"u{i}"]) for i in range(900)]
