@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketbars.llm import bpe, exact_dedup, language, mixing, near_dedup, order_minhash, pii, quality, secrets, toxicity
+from marketbars.llm import (
+    bpe, exact_dedup, language, mixing, near_dedup, order_minhash, pii, quality, ranked_search, secrets, substring_dedup, toxicity,
+)
 from marketbars.session import read_table
 
 #: Score from which a document counts as label 1.
@@ -100,3 +102,14 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = toxicity.tag_toxic_spans(docs, model)
     return found.select("doc_id", (_fold(3) == 1).alias("held_out"), "score",
                         (F.col("score") >= THRESHOLD).cast("int").alias("predicted"), "toxic_spans")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every text without passages of 35 words or more that occur elsewhere."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return substring_dedup.remove_repeats(docs, words=35).select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents most like each benchmark item."""
+    return ranked_search.search_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
