@@ -241,6 +241,18 @@ def connected_groups(links: DataFrame) -> DataFrame:
             return now.select(F.col("a").alias("node"), F.col("b").alias("group")).union(now.select("b", "b").distinct())
 
 
+def _through_least(star: DataFrame) -> DataFrame:
+    """Links (a, b) that reach the same as ``star``, with about one per node ``b``.
+
+    A node is linked to one pivot per band at most.  It keeps the link to its
+    least pivot, and its other pivots are linked to that one instead, which
+    many nodes have in common.
+    """
+    least = F.array_min("pivots")
+    own = star.groupBy("b").agg(F.collect_set("a").alias("pivots"))
+    return own.select(least.alias("a"), F.explode(F.concat(F.array("b"), "pivots")).alias("b")).filter("a != b").distinct()
+
+
 def find_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by similar shingle sets.
 
@@ -277,7 +289,7 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     star = shared.filter("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
     links = _confirm(star, classes, docs, shingle_words, percent)
-    groups = connected_groups(links)
+    groups = connected_groups(_through_least(links))
 
     # Bands that still hold several groups: everything outside the largest group is compared with the others.
     placed = shared.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
@@ -320,9 +332,14 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     rest = (plain.select("node_x", "node_y").union(met.select("node_x", "node_y"))
             .select(F.least("node_x", "node_y").alias("a"), F.greatest("node_x", "node_y").alias("b")).distinct())
     more = _confirm(rest, classes, docs, shingle_words, percent)
-    groups = connected_groups(links.union(more))
+    # The new links join groups; each pair of groups counts once.
+    for end in ("a", "b"):
+        more = more.join(groups.select(F.col("node").alias(end), F.col("group").alias(f"_{end}")), end, "left")
+    more = more.select(F.coalesce("_a", "a").alias("a"), F.coalesce("_b", "b").alias("b")).distinct()
+    joined = connected_groups(more).select(F.col("node").alias("group"), F.col("group").alias("_joined"))
 
     named = classes.select("node", "doc_id").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+    named = named.join(joined, "group", "left").select("node", "doc_id", F.coalesce("_joined", "group").alias("group"))
     named = named.join(named.groupBy("group").agg(F.min("doc_id").alias("_component")), "group").select(F.col("node").alias("_node"), "_component")
     found = rows.join(named, F.col("node") == F.col("_node"), "left")
     component = F.coalesce("_component", "doc_id")
