@@ -94,18 +94,20 @@ def toxic_stems(texts: DataFrame) -> set[str]:
     return {r.stem for r in tested.filter((gain >= enough) & (a / n[1] >= RATE_RATIO * b / n[0])).select("stem").collect()}
 
 
-def fit_toxicity_model(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_class: int = 600) -> Chain:
-    """Choose toxic words by all labelled texts, and learn from about ``per_class`` whole ones of each label.
+def fit_toxicity_model(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_class: int = 600, judged_per_class: int = 20_000) -> Chain:
+    """Choose toxic words by about ``judged_per_class`` texts of each label, and learn from about ``per_class`` whole ones.
 
     ``labels`` holds doc_id and ``label`` (0 or 1); rows with a null in either
-    are left out, of repeated doc_ids the largest label counts.
+    are left out, of repeated doc_ids the largest label counts.  Both samples
+    depend on the doc_ids alone.
     """
     labels = labels.filter(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.max(label).cast("int").alias("_label"))
     sample = sample_per_class(labels, "doc_id", "_label", per_class)
     rows = docs.select("doc_id", "text").filter("text is not null").join(F.broadcast(sample), "doc_id").select("doc_id", "text", "_label").collect()
     rows.sort(key=lambda r: (r["doc_id"], r["text"]))
     texts, marks = [r["text"].split() for r in rows], [r["_label"] for r in rows]
-    known = toxic_stems(docs.select("doc_id", "text").filter("text is not null").join(labels, "doc_id"))
+    judged = sample_per_class(labels, "doc_id", "_label", judged_per_class)
+    known = toxic_stems(docs.select("doc_id", "text").filter("text is not null").join(F.broadcast(judged), "doc_id"))
     gold = [np.array([mark and not known.isdisjoint(stems(core(w))) for w in words], np.int64) for words, mark in zip(texts, marks)]
     return train(texts, gold, [0, 1], word_features)
 
