@@ -8,7 +8,6 @@ document's language is the one with the largest summed probability.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,14 +20,13 @@ from marketbars.llm.batches import sample_per_class, text_blocks, with_columns
 from marketbars.llm.crf import Chain, Tagger, train
 
 UNKNOWN = "und"
-_OTHER = re.compile(r"[\W\d_]+")
 
 
 def word_features(word: str) -> list[str]:
     """Features of the letters of a word; a word without letters has none."""
     core = word.lower()
     if not core.isalpha():
-        core = _OTHER.sub("", core)
+        core = "".join(filter(str.isalpha, core))
         if not core:
             return []
     edged = f"<{core}>"

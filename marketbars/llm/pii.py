@@ -44,12 +44,15 @@ KINDS = (
     Kind("email", r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@",
          r"mail|contact|write|reply", 0.9),
     Kind("ip", r"(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", ".", r"\bip\b|host|server|address|login", 0.6),
-    Kind("card", r"[0-9](?:[\x20-]?[0-9])++", "", r"card|visa|credit|debit|payment|expires|cvv", 0.7),
+    # Shorter runs of digits are never card numbers, and would only cost time.
+    Kind("card", r"[0-9](?:[\x20-]?[0-9]){12,}+", "", r"card|visa|credit|debit|payment|expires|cvv", 0.7),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "+", r"phone|tel|call|mobile|cell|fax|whatsapp", 0.7),
     Kind("iban", rf"(?<![A-Z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{_IBAN})(?![A-Z0-9])", "", r"iban|account|bank|transfer|konto|compte", 0.8),
 )
 #: Characters on either side of a span that are searched for context words.
 NEARBY = 48
+#: Matches whose positions are added up together.
+BLOCK = 64
 
 
 def _digits(match: Column) -> Column:
@@ -90,24 +93,42 @@ def _confirmed(kind: str, match: Column) -> Column:
     return F.lit(True)
 
 
-def _spans(text: Column, matches: Column, gaps: Column, kind: Kind) -> Column:
-    """Confirmed matches as (kind, start, end, score), positions in code points."""
-    def place(ends: Column, i: Column) -> Column:
-        before = F.when(i == 0, 0).otherwise(F.get(ends, i - 1))
-        return F.array_append(ends, before + F.length(F.get(gaps, i)) + F.length(F.get(matches, i)))
+def _running_sums(sizes: Column) -> Column:
+    """Running sums of an array, with a starting 0.
+
+    Extending an array copies it, so sums are built for blocks first and then
+    for their totals; the time grows nearly in proportion to the length.
+    """
+    def sums(values: Column) -> Column:
+        return F.aggregate(values, F.array(F.lit(0)), lambda done, n: F.array_append(done, F.element_at(done, -1) + n))
 
-    ends = F.aggregate(F.sequence(F.lit(0), F.size(matches) - 1), F.expr("cast(array() as array<int>)"), place)
+    starts = F.sequence(F.lit(0), F.size(sizes), F.lit(BLOCK))
+    blocks = F.transform(starts, lambda at: sums(F.slice(sizes, at + 1, BLOCK)))
+    before = sums(F.transform(blocks, lambda b: F.element_at(b, -1)))
+    # Zipped, so that neither is computed again for every element.
+    both = F.arrays_zip(blocks.alias("sums"), before.alias("before"))
+    moved = F.transform(both, lambda b: F.transform(F.slice(b["sums"], 1, BLOCK), lambda n: n + b["before"]))
+    return F.flatten(F.filter(moved, lambda b: b.isNotNull()))
+
+
+def _spans(matches: Column, gaps: Column, kind: Kind) -> Column:
+    """Confirmed matches as (kind, start, end, score), positions in code points."""
+    places = F.arrays_zip(
+        matches.alias("match"),
+        _running_sums(F.transform(matches, lambda m, i: F.length(F.get(gaps, i)) + F.length(m))).alias("before"))
 
-    def describe(end: Column, i: Column) -> Column:
-        match = F.get(matches, i)
-        start = end - F.length(match)
-        low = F.greatest(start - NEARBY, F.lit(0))
-        nearby = F.concat(F.substring(text, low + 1, start - low), F.lit(" "), F.substring(text, end + 1, F.lit(NEARBY)))
-        score = F.lit(kind.score) + F.when(F.lower(nearby).rlike(kind.context), 1 - kind.score).otherwise(0.0) * 0.75
-        return F.when(_confirmed(kind.name, match), F.struct(
-            F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"), F.round(score, 3).alias("score")))
+    def describe(place: Column, i: Column) -> Column:
+        match = place["match"]
+        start = place["before"] + F.length(F.get(gaps, i))
+        # The text around a match, its neighbours included.
+        left = F.right(F.concat(F.coalesce(F.get(matches, i - 1), F.lit("")), F.get(gaps, i)), F.lit(NEARBY))
+        right = F.left(F.concat(F.get(gaps, i + 1), F.coalesce(F.get(matches, i + 1), F.lit(""))), F.lit(NEARBY))
+        near = F.lower(F.concat(left, F.lit(" "), right)).rlike(kind.context)
+        score = F.lit(kind.score) + F.when(near, 1 - kind.score).otherwise(0.0) * 0.75
+        return F.when(match.isNotNull() & _confirmed(kind.name, match), F.struct(
+            F.lit(kind.name).alias("kind"), start.alias("start"), (start + F.length(match)).alias("end"), F.round(score, 3).alias("score")))
 
-    return F.filter(F.transform(ends, describe), lambda s: s.isNotNull())
+    return F.filter(F.transform(places, describe), lambda s: s.isNotNull())
 
 
 def find_personal_data(docs: DataFrame, text: str = "text", output: str = "personal") -> DataFrame:
@@ -125,6 +146,6 @@ def find_personal_data(docs: DataFrame, text: str = "text", output: str = "perso
         F.when(F.contains("_text", F.lit(k.needs)) if k.needs else F.lit(True), F.regexp_extract_all("_text", F.lit(k.pattern), F.lit(0)))
         .alias(f"_m_{k.name}") for k in KINDS])
     found = found.select("*", *[F.when(F.size(f"_m_{k.name}") > 0, F.split("_text", k.pattern)).alias(f"_g_{k.name}") for k in KINDS])
-    spans = [F.when(F.size(f"_m_{k.name}") > 0, _spans(F.col("_text"), F.col(f"_m_{k.name}"), F.col(f"_g_{k.name}"), k)).otherwise(none)
+    spans = [F.when(F.size(f"_m_{k.name}") > 0, _spans(F.col(f"_m_{k.name}"), F.col(f"_g_{k.name}"), k)).otherwise(none)
              for k in KINDS]
     return found.select(*kept, F.concat(*spans).alias(output))

@@ -26,12 +26,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.llm.batches import WordTable, text_blocks, with_columns
+from marketbars.operators.joins import join_small
 from marketbars.session import new_work_dir
 
 #: Words whose hash marks a window.
 MARKER = 12
 #: Stretches of one marker that are compared in one subtree.
 GROUP = 5_000
+#: Stretches of one marker from which on they are not brought together in one task.
+FREQUENT = 10_000
 #: Suffixes that one numpy step sorts.
 STEP = 200_000
 _STEP, _MIX = 0x9E3779B97F4A7C15, np.uint64(0xD6E8FEB86659FD93)
@@ -199,6 +202,17 @@ def _count_whole_windows(stretched: DataFrame, words: int) -> DataFrame:
         "doc_id", "text_hash", (F.col("start") + F.col("at")).alias("start"), F.lit(1).cast("bigint").alias("n"))
 
 
+def _join_frequent(rows: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
+    """Join ``rows`` with ``keys``, which count in ``_n`` how many rows each key has.
+
+    Rows of frequent keys stay where they are: such keys are few, at most one
+    per FREQUENT rows, and are sent to all tasks after a check of their number.
+    """
+    often = join_small(rows, keys.filter(F.col("_n") > FREQUENT), on, "left")
+    seldom = often.filter("_n is null").select(*rows.columns).join(keys.filter(F.col("_n") <= FREQUENT), on)
+    return often.filter("_n is not null").unionByName(seldom).drop("_n")
+
+
 def find_repeats(docs: DataFrame, words: int = 50) -> DataFrame:
     """Windows of ``words`` words that occur again anywhere in ``docs``.
 
@@ -216,8 +230,8 @@ def find_repeats(docs: DataFrame, words: int = 50) -> DataFrame:
 
     every = stored(_find_stretches(docs, words), "stretches")
     markers = every.groupBy("marker").agg(F.count(F.lit(1)).alias("_n"), F.min("content").alias("_low"), F.max("content").alias("_high"))
-    again = markers.filter("_n > 1").select("marker", (F.col("_low") != F.col("_high")).alias("mixed"))
-    shared = stored(every.join(again, "marker"), "shared-stretches")
+    again = stored(markers.filter("_n > 1").select("marker", (F.col("_low") != F.col("_high")).alias("mixed"), "_n"), "shared-markers")
+    shared = stored(_join_frequent(every, again, ["marker"]), "shared-stretches")
 
     mixed = shared.filter("mixed")
     forms = stored(mixed.groupBy("marker", "content").agg(
@@ -226,7 +240,7 @@ def find_repeats(docs: DataFrame, words: int = 50) -> DataFrame:
     cut = stored(_cut_texts(docs, forms.join(hot, "marker").select("_place.*", "marker", "copies", "hot"), words), "stretch-texts")
 
     place = ["doc_id", "text_hash", "start", "n"]
-    copied = mixed.join(forms.filter("copies > 1").select("marker", "content"), ["marker", "content"], "left_semi")
+    copied = _join_frequent(mixed, forms.filter("copies > 1").select("marker", "content", F.col("copies").alias("_n")), ["marker", "content"])
     found = (shared.filter("not mixed").select(*place).union(copied.select(*place))
              .union(_search_subtrees(cut.filter("not hot"), words)).union(_count_whole_windows(cut.filter("hot"), words)))
     return found.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "n")).alias("repeats"))

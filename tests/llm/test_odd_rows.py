@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 import corpus_pipeline
-from marketbars.llm import bpe, crf, exact_dedup, language, mixing, near_dedup, order_minhash, pii, quality, secrets, toxicity
+from marketbars.llm import bpe, crf, exact_dedup, language, mixing, near_dedup, order_minhash, pii, quality, secrets, substring_dedup, toxicity
 
 LABELS = "doc_id bigint, quality int, toxic int"
 
@@ -24,6 +24,7 @@ OPERATORS = {
     "fingerprints": lambda s, d: order_minhash.compare_edited(d),
     "toxicity": lambda s, d: toxicity.tag_toxic_spans(d, toxicity.fit_toxicity_model(d, _labels(s))),
     "near copies": lambda s, d: near_dedup.find_near_copies(d),
+    "repeated passages": lambda s, d: substring_dedup.remove_repeats(d),
     "personal data": lambda s, d: pii.find_personal_data(d),
 }
 

@@ -256,3 +256,29 @@ def test_account_numbers_before_capitals(spark):
     found = {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.personal if s.kind == "iban"]
              for r in pii.find_personal_data(documents(spark, texts)).collect()}
     assert [found[i] for i in range(len(texts))] == [[n] for n in numbers for _ in after] + [[]]
+
+
+def test_signs_that_are_no_letters_have_no_language(spark):
+    model = language.fit_language_model(documents(spark, ["some plain words"] * 3))
+    found = language.identify_language(documents(spark, ["² ①", "½ 12 _", "x²"]), model).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {0: "und", 1: "und", 2: "en"}
+
+
+def test_personal_data_in_long_lists_of_numbers(spark):
+    # Card and phone numbers made up for the test.
+    draw = random.Random(8)
+    part = lambda: draw.choice([str(draw.randrange(10**5)), "4111 1111 1111 1111", "4111-1111-1111-1112", "+49 30 1234567", "é", "5" * 21, "1.2.3.4"])
+    texts = [", ".join(part() for _ in range(n)) for n in (1, 63, 64, 65, 5000)]
+    patterns = {"card": r"[0-9](?:[ -]?[0-9])+", "phone": r"\+[0-9][ ().0-9-]+[0-9]", "ip": r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+"}
+
+    def luhn(digits: str) -> bool:
+        return sum(int(d) if i % 2 == 0 else sum(divmod(2 * int(d), 10)) for i, d in enumerate(digits[::-1])) % 10 == 0
+
+    def valid(kind: str, match: str) -> bool:
+        digits = re.sub("[^0-9]", "", match)
+        return kind == "ip" or (9 <= len(digits) <= 15 if kind == "phone" else 13 <= len(digits) <= 19 and luhn(digits))
+
+    for r in pii.find_personal_data(documents(spark, texts)).collect():
+        for kind, pattern in patterns.items():
+            assert [(s.start, s.end) for s in r.personal if s.kind == kind] == [
+                m.span() for m in re.finditer(pattern, texts[r.doc_id]) if valid(kind, m[0])]
