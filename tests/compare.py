@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
-from collections import Counter
+from collections import Counter, defaultdict
 
 import duckdb
 
@@ -16,7 +16,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.12g}") + 0.0
+        return v + 0.0
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, dict):
@@ -44,7 +44,27 @@ def spark_rows(df) -> tuple[list[str], Counter]:
     return list(df.columns), rows_of(df.collect())
 
 
+def _close(a: tuple, b: tuple) -> bool:
+    floats = lambda x, y: isinstance(x, float) and isinstance(y, float) and math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-12)
+    return all(x == y or floats(x, y) for x, y in zip(a, b))
+
+
 def diff(a: Counter, b: Counter, limit: int = 5) -> str:
-    only_a = list((a - b).elements())[:limit]
-    only_b = list((b - a).elements())[:limit]
-    return f"only in spark: {only_a}\nonly in sql: {only_b}"
+    """What one side has and the other lacks; empty if both hold the same rows.
+
+    Numbers may differ in their last digits, as engines add in different orders.
+    """
+    only_a, only_b = list((a - b).elements()), defaultdict(list)
+    key = lambda row: tuple(None if isinstance(v, float) else v for v in row)
+    for row in (b - a).elements():
+        only_b[key(row)].append(row)
+    left = []
+    for row in only_a:
+        same = only_b[key(row)]
+        match = next((i for i, other in enumerate(same) if _close(row, other)), None)
+        if match is None:
+            left.append(row)
+        else:
+            same.pop(match)
+    rest = [row for rows in only_b.values() for row in rows]
+    return f"only in the first: {left[:limit]}\nonly in the second: {rest[:limit]}" if left or rest else ""

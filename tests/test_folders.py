@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import zipfile
 
-from conftest import landed_frame
+from landed_files import landed_frame
 from marketbars.schema import INDICATOR_TABLE, PROCESSED
 from marketbars.session import new_work_dir
 from marketbars.sinks.clean_csv import write_clean_csv

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import landed_frame
+from landed_files import landed_frame
 from pyspark.sql import functions as F
 
 from marketbars.functions.csvtext import split_cells

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from conftest import landed_frame
+from landed_files import landed_frame
 
 from marketbars.plans.loading import incremental_load
 from marketbars.schema import PROCESSED_DDL

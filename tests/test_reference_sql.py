@@ -29,4 +29,4 @@ def test_matches_reference_sql(spark, data_root, folder, name):
     s_cols, s_rows = spark_rows(job(name)(spark, tables))
     d_cols, d_rows = duck_rows(tables, SQL[name])
     assert s_cols == d_cols
-    assert s_rows == d_rows, diff(s_rows, d_rows)
+    assert not diff(s_rows, d_rows)

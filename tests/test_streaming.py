@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import landed_frame
+from landed_files import landed_frame
 from test_loading import CANON, _files, _line, _tables
 
 from marketbars.plans.loading import incremental_load
