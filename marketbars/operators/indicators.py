@@ -123,29 +123,30 @@ def _align(codes: np.ndarray, steps: np.ndarray, values: np.ndarray, n_series: i
     return grid
 
 
-def _ema_grid(x: np.ndarray, alpha: float) -> np.ndarray:
-    """Row-wise e[0] = x[0]; e[t] = (1 - alpha) * e[t-1] + alpha * x[t]."""
+def _ema_grid(x: np.ndarray, alpha: float, before: np.ndarray) -> np.ndarray:
+    """Row-wise e[t] = (1 - alpha) * e[t-1] + alpha * x[t], continuing from ``before``, or starting at x[0] where that is NaN."""
     out = np.empty_like(x)
-    if x.shape[1] == 0:
-        return out
-    out[:, 0] = x[:, 0]
     keep = 1.0 - alpha
+    out[:, 0] = np.where(np.isnan(before), x[:, 0], keep * before + alpha * x[:, 0])
     for t in range(1, x.shape[1]):
         out[:, t] = keep * out[:, t - 1] + alpha * x[:, t]
     return out
 
 
-def _wilder_grid(x: np.ndarray, n: int, start: int) -> np.ndarray:
-    """Row-wise Wilder smoothing: the mean of x[start:start+n] at column
-    start+n-1, then (n-1)/n of the previous value plus 1/n of the new one.
-    A NaN input makes that value and every later one NaN."""
-    out = np.full_like(x, np.nan)
-    first = start + n - 1
-    if x.shape[1] <= first:
-        return out
-    out[:, first] = x[:, start:first + 1].mean(axis=1)
-    for t in range(first + 1, x.shape[1]):
-        out[:, t] = ((n - 1) * out[:, t - 1] + x[:, t]) / n
+def _wilder_grid(x: np.ndarray, n: int, start: int, before: np.ndarray, goes_on: np.ndarray) -> np.ndarray:
+    """Row-wise Wilder smoothing: (n-1)/n of the previous value plus 1/n of the new one.
+
+    Rows that go on continue from ``before``; the others begin at column
+    start+n-1 with the mean of x[start:start+n].  A NaN input makes that value
+    and every later one NaN.
+    """
+    out = np.empty_like(x)
+    last = np.where(goes_on, before, np.nan)
+    for t in range(x.shape[1]):
+        last = ((n - 1) * last + x[:, t]) / n
+        if t == start + n - 1:
+            last = np.where(goes_on, last, x[:, start:t + 1].mean(axis=1))
+        out[:, t] = last
     return out
 
 
@@ -170,66 +171,133 @@ def whole_series(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def recursive_indicators(pdf: pd.DataFrame, wanted: list[str]) -> pd.DataFrame:
-    """Add the ``wanted`` of EMA 20, MACD 12/26/9, RSI 14 and ATR 14.
+    """Add the ``wanted`` of EMA 20, MACD 12/26/9, RSI 14, ATR 14 and the values they continue from.
 
     The frame holds whole series of one or more symbols, sorted by Symbol and
     Date.  They are laid side by side, one row per symbol and one column per
     bar, so each recursion is a loop over bar positions with vector
-    arithmetic across symbols.
+    arithmetic across symbols.  Series that continue from a saved state
+    (``_GoesOn``) start after their old bars.
     """
+    if "_GoesOn" in pdf:
+        pdf = pdf[~(pdf["_Old"] & pdf["_GoesOn"])].reset_index(drop=True)
+    if pdf.empty:
+        return pdf.assign(**{c: np.zeros(0) for c in wanted})
     sym = pdf["Symbol"].to_numpy()
     first_row = np.flatnonzero(np.r_[True, sym[1:] != sym[:-1]])
     codes = np.repeat(np.arange(len(first_row)), np.diff(np.r_[first_row, len(sym)]))
     steps = np.arange(len(pdf)) - first_row[codes]
     shape = len(first_row), int(steps.max()) + 1
+    goes_on = pdf["_GoesOn"].to_numpy(dtype=bool)[first_row] if "_GoesOn" in pdf else np.zeros(shape[0], bool)
+
+    def before(name: str) -> np.ndarray:
+        if not goes_on.any():
+            return np.full(shape[0], np.nan)
+        return np.where(goes_on, pdf[f"_{name}"].to_numpy(dtype="float64", na_value=np.nan)[first_row], np.nan)
+
     close = _align(codes, steps, pdf["Close"].to_numpy(dtype="float64"), *shape)
     found = {}
     if "Ema20" in wanted:
-        found["Ema20"] = _ema_grid(close, 2.0 / (EMA_PERIOD + 1))
+        found["Ema20"] = _ema_grid(close, 2.0 / (EMA_PERIOD + 1), before("Ema20"))
     if {"MacdLine", "MacdSignal", "MacdHist"} & set(wanted):
-        line = _ema_grid(close, 2.0 / (MACD_FAST + 1)) - _ema_grid(close, 2.0 / (MACD_SLOW + 1))
-        signal = _ema_grid(line, 2.0 / (MACD_SIGNAL + 1))
-        found |= {"MacdLine": line, "MacdSignal": signal, "MacdHist": line - signal}
+        fast = _ema_grid(close, 2.0 / (MACD_FAST + 1), before("EmaFast"))
+        slow = _ema_grid(close, 2.0 / (MACD_SLOW + 1), before("EmaSlow"))
+        signal = _ema_grid(fast - slow, 2.0 / (MACD_SIGNAL + 1), before("MacdSignal"))
+        found |= {"EmaFast": fast, "EmaSlow": slow, "MacdLine": fast - slow, "MacdSignal": signal, "MacdHist": fast - slow - signal}
     if "Rsi14" in wanted:
-        d = np.full_like(close, np.nan)
-        d[:, 1:] = close[:, 1:] - close[:, :-1]
-        gain = _wilder_grid(np.where(d > 0, d, 0.0), RSI_PERIOD, 1)
-        total = gain + _wilder_grid(np.where(d < 0, -d, 0.0), RSI_PERIOD, 1)
+        change = np.diff(close, axis=1, prepend=before("Close")[:, None])
+        gain = _wilder_grid(np.where(change > 0, change, 0.0), RSI_PERIOD, 1, before("AvgGain"), goes_on)
+        loss = _wilder_grid(np.where(change < 0, -change, 0.0), RSI_PERIOD, 1, before("AvgLoss"), goes_on)
         with np.errstate(invalid="ignore", divide="ignore"):
-            found["Rsi14"] = np.where(total > 0, 100.0 * gain / total, np.nan)
+            found |= {"AvgGain": gain, "AvgLoss": loss, "Rsi14": np.where(gain + loss > 0, 100.0 * gain / (gain + loss), np.nan)}
     if "Atr14" in wanted:
         tr = _align(codes, steps, pdf["TrueRange"].to_numpy(dtype="float64", na_value=np.nan), *shape)
-        found["Atr14"] = _wilder_grid(tr, ATR_PERIOD, 0)
+        found["Atr14"] = _wilder_grid(tr, ATR_PERIOD, 0, before("Atr14"), goes_on)
     return pdf.assign(**{c: found[c][codes, steps] for c in wanted})
 
 
 RECURSIVE = ["Ema20", "MacdLine", "MacdSignal", "MacdHist", "Rsi14", "Atr14"]
+#: Values that the recursive indicators continue from, beside the last close.
+CARRIED = ["Ema20", "EmaFast", "EmaSlow", "MacdSignal", "AvgGain", "AvgLoss", "Atr14"]
+_BAR = ["Date", "Close", "Volume", "High", "Low"]
+
+
+def quarter_of(date: Column) -> Column:
+    """The quarter of a date, such as 2024Q3; quarters sort as text."""
+    return F.concat(F.year(date).cast("string"), F.lit("Q"), F.quarter(date).cast("string"))
 
 
-def indicator_rows(bars: DataFrame, wanted: list[str] | None = None) -> DataFrame:
+def indicator_rows(bars: DataFrame, wanted: list[str] | None = None, states: DataFrame | None = None, carry: bool = False) -> DataFrame:
     """The ``wanted`` indicators (all by default) for each unambiguous bar (``series_bars`` output).
 
     Bars with a null Close are outside the series: they get null indicators
     and do not break any recursion.  Only what is asked for is computed;
     window indicators alone need no Python.
+
+    With ``states`` (``series_states`` output, one row per symbol), ``bars``
+    holds only later bars, which continue the series from there.  With
+    ``carry`` the result also has the values needed for such states.
     """
     names = [c for c in INDICATOR_TABLE[4:] if wanted is None or c in wanted]
     recursive = [c for c in names if c in RECURSIVE]
-    base = bars.select("Symbol", "Date", "Close", "Volume", "High", "Low")
-    # The windows and the recursions both use this one shuffle.
-    series = base.filter(F.col("Close").isNotNull()).repartition("Symbol")
+    extra = [*[c for c in CARRIED if c not in names], "High", "Low"] if carry else []
+    base = bars.select("Symbol", *_BAR)
+    series = base.filter(F.col("Close").isNotNull())
+    held = []
+    if states is None:
+        # The windows and the recursions both use this one shuffle.
+        series = series.repartition("Symbol")
+    else:
+        old = states.select("Symbol", F.inline("Tail")).withColumn("_Old", F.lit(True))
+        known = states.select("Symbol", (F.col("Bars") > F.size("Tail")).alias("_GoesOn"), *[F.col(c).alias(f"_{c}") for c in ["Close", *CARRIED]])
+        series = series.withColumn("_Old", F.lit(False)).unionByName(old).join(known, "Symbol", "left")
+        series = series.withColumn("_GoesOn", F.coalesce("_GoesOn", F.lit(False)))
+        held = ["_Old", *[c for c in known.columns if c != "Symbol"]]
     found = with_window_indicators(series).select(
-        "Symbol", "Date", "Close", "Volume", *[c for c in names if c not in recursive],
-        *(["TrueRange"] if "Atr14" in recursive else []))
+        "Symbol", "Date", "Close", "Volume", *[c for c in names if c not in recursive], *held,
+        *(["High", "Low"] if carry else []), *(["TrueRange"] if "Atr14" in recursive else []))
     if recursive:
+        added = [*recursive, *[c for c in extra if c not in ("High", "Low")]]
+
         def add_recursive(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for pdf in whole_series(batches):
-                yield recursive_indicators(pdf, recursive)
+                yield recursive_indicators(pdf, added)
 
         ship_by_value(__name__)
         fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in found.schema.fields]
         found = found.sortWithinPartitions("Symbol", "Date").mapInPandas(
-            add_recursive, ", ".join(fields + [f"`{c}` double" for c in recursive]))
+            add_recursive, ", ".join(fields + [f"`{c}` double" for c in added]))
+    if states is not None:
+        found = found.filter(~F.col("_Old"))
     outside = base.filter(F.col("Close").isNull()).select(
-        "Symbol", "Date", "Close", "Volume", *[F.lit(None).cast("double").alias(c) for c in names])
-    return found.select("Symbol", "Date", "Close", "Volume", *names).unionByName(outside)
+        "Symbol", "Date", "Close", "Volume", *[F.lit(None).cast("double").alias(c) for c in names + extra])
+    return found.select("Symbol", "Date", "Close", "Volume", *names, *extra).unionByName(outside)
+
+
+def series_states(rows: DataFrame, before: DataFrame | None = None) -> DataFrame:
+    """What each series continues from after its last bar of every quarter in ``rows``.
+
+    ``rows`` is the ``carry`` output of ``indicator_rows``, and ``before`` the
+    states it continued from.  Columns: Symbol, Quarter, Bars (so far), Close,
+    the carried values, and Tail, the last bars that moving averages look at.
+    """
+    length = max(SMA_PERIODS)
+    bars = rows.filter(F.col("Close").isNotNull()).select("Symbol", F.struct(*_BAR, *CARRIED).alias("_bar"))
+    if before is not None:
+        old = before.select("Symbol", F.inline("Tail")).select(
+            "Symbol", F.struct(*_BAR, *[F.lit(None).cast("double").alias(c) for c in CARRIED]).alias("_bar"))
+        bars = bars.union(old)
+    series = bars.groupBy("Symbol").agg(F.sort_array(F.collect_list("_bar")).alias("_bars"))
+    if before is None:
+        series = series.select("*", F.lit(0).alias("_old"), F.lit(0).cast("bigint").alias("_gone"))
+    else:
+        series = series.join(before.select("Symbol", F.size("Tail").alias("_old"), (F.col("Bars") - F.size("Tail")).alias("_gone")), "Symbol", "left")
+        series = series.fillna(0, ["_old", "_gone"])
+    quarter = lambda i: quarter_of(F.get("_bars", i)["Date"])
+    is_last = lambda i: (i > F.col("_old")) & ~quarter(i - 1).eqNullSafe(quarter(i))
+    at = F.explode(F.filter(F.sequence(F.lit(1), F.size("_bars")), is_last)).alias("_at")
+    tail = F.slice("_bars", F.greatest(F.col("_at") - length + 1, F.lit(1)), F.least("_at", F.lit(length)))
+    last = F.element_at("_bars", F.col("_at"))
+    return series.select("*", at).select(
+        "Symbol", quarter_of(last["Date"]).alias("Quarter"), (F.col("_at") + F.col("_gone")).alias("Bars"), last["Close"].alias("Close"),
+        *[last[c].alias(c) for c in CARRIED], F.transform(tail, lambda b: F.struct(*[b[c].alias(c) for c in _BAR])).alias("Tail"))

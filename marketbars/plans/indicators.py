@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketbars.operators import indicators as ind
 from marketbars.session import new_work_dir, read_table
-from marketbars.sinks.history import read_indicator_table, write_indicator_table
+from marketbars.sinks.indicators import read_indicator_table, write_indicator_table
 
 log = logging.getLogger(__name__)
 
@@ -92,13 +92,12 @@ def split_adjusted_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def compute_indicators(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """All indicators for every bar, saved as the indicator table and read back.
 
-    The table goes to ``<output_dir>/bars`` as Parquet in a fixed
-    number of parts by symbol, which a later refresh can replace; the (Symbol, Date) pairs
-    left out for conflicting rows are saved beside it under
+    The table goes to ``<output_dir>/bars`` as Parquet by quarter, with the
+    states from which later bars continue; the (Symbol, Date) pairs left out for conflicting rows are saved beside it under
     ``<output_dir>/ambiguous``.
     """
     target = output_dir or new_work_dir(spark, "indicators")
     history = read_table(spark, tables_dir, "bar_history")
-    write_indicator_table(ind.indicator_rows(ind.series_bars(history)), f"{target}/bars")
+    write_indicator_table(history, f"{target}/bars")
     ind.ambiguous_pairs(history).write.parquet(f"{target}/ambiguous")
     return read_indicator_table(spark, f"{target}/bars")

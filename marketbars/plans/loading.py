@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars.operators import incremental as inc
-from marketbars.operators import indicators as ind
 from marketbars.operators.history import history_summary
 from marketbars.operators.joins import join_small
 from marketbars.operators.ranking import number_rows
@@ -27,7 +26,7 @@ from marketbars.plans.landed import cleaned_rows
 from marketbars.schema import INDICATOR_TABLE, PROCESSED
 from marketbars.session import new_work_dir, read_table
 from marketbars.sinks import history as sink
-from marketbars.sinks.history import replace_indicator_rows, write_indicator_table
+from marketbars.sinks.indicators import read_indicator_table, refresh_indicator_table, write_indicator_table
 
 log = logging.getLogger(__name__)
 
@@ -156,34 +155,15 @@ def assemble_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranked.select("Position", "Source", *PROCESSED)
 
 
-def refresh_indicators(history: DataFrame, appended: DataFrame, indicator_table: str) -> DataFrame:
-    """Recompute indicators of the symbols that received rows, from their earliest new date.
-
-    Only affected symbols are recomputed (their whole series, since the
-    recursive indicators depend on every earlier bar); their rows in the
-    indicator table are replaced, and the rows on or after each symbol's
-    earliest new date are returned.
-    """
-    spark = history.sparkSession
-    starts = (appended.filter(F.col("Date").isNotNull()).groupBy("Symbol").agg(F.min("Date").alias("_start")))
-    affected = join_small(history, starts.select("Symbol"), "Symbol", "left_semi")
-    rows = ind.indicator_rows(ind.series_bars(affected))
-    stage = new_work_dir(spark, "refreshed")
-    rows.write.parquet(stage)
-    fresh = spark.read.parquet(stage)
-    replace_indicator_rows(fresh, starts, indicator_table)
-    return join_small(fresh, starts, "Symbol").filter(F.col("Date") >= F.col("_start")).select(*INDICATOR_TABLE)
-
-
 def _refresh(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, str]:
     """Write the indicator table, load the landed files and refresh it: the changed rows and the table."""
     work = new_work_dir(spark, "refresh")
     table = f"{work}/indicators"
-    write_indicator_table(ind.indicator_rows(ind.series_bars(read_table(spark, tables_dir, "bar_history"))), table)
+    write_indicator_table(read_table(spark, tables_dir, "bar_history"), table)
     history_path, ledger_path = create_tables(spark, tables_dir, work)
     run = incremental_load(read_table(spark, tables_dir, "bhav_rows"), history_path, ledger_path, work)
     history = sink.read_history(spark, run.history)
-    return refresh_indicators(history, spark.read.parquet(run.appended), table), table
+    return refresh_indicator_table(history, spark.read.parquet(run.appended), table), table
 
 
 def refresh_indicators_after_late_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -195,7 +175,7 @@ def indicator_table_partitions(spark: SparkSession, tables_dir: str) -> DataFram
     """The whole indicator table after a refresh; Refreshed marks the rows that the refresh changed."""
     changed, table = _refresh(spark, tables_dir)
     marks = changed.select("Symbol", "Date", F.lit(True).alias("Refreshed"))
-    return (sink.read_indicator_table(spark, table).join(marks, ["Symbol", "Date"], "left")
+    return (read_indicator_table(spark, table).join(marks, ["Symbol", "Date"], "left")
             .select(*INDICATOR_TABLE, F.coalesce("Refreshed", F.lit(False)).alias("Refreshed")))
 
 

@@ -9,7 +9,6 @@ from landed_files import landed_frame
 from marketbars.schema import INDICATOR_TABLE, PROCESSED
 from marketbars.session import new_work_dir
 from marketbars.sinks.clean_csv import write_clean_csv
-from marketbars.sinks.history import read_indicator_table, replace_indicator_rows, write_indicator_table
 from marketbars.sinks.snapshot import publish_snapshot, published_folder
 from marketbars.sources import archives
 from marketbars.sources.folders import read_archive_folder, read_clean_files, read_csv_folder
@@ -83,15 +82,3 @@ def test_snapshot_and_status_change_together(spark):
     folder = published_folder(spark, target)
     assert spark.read.parquet(f"{folder}/snapshot").first().SessionDate == dt.date(2024, 1, 3)
     assert spark.read.parquet(f"{folder}/status").first().Status == "third"
-
-
-def test_symbol_that_loses_all_its_rows(spark):
-    target = new_work_dir(spark, "indicator-test")
-    ddl = ", ".join(f"{c} {t}" for c, t in zip(INDICATOR_TABLE, ["string", "date", "double", "bigint"] + ["double"] * 12))
-    rows = lambda *bars: spark.createDataFrame([(s, dt.date(2024, 1, 2), close, *[None] * 13) for s, close in bars], ddl)
-    write_indicator_table(rows(("A", 1.0), ("B", 1.0), ("C", 1.0)), target, parts=2)
-    stored = lambda: {r.Symbol: r.Close for r in read_indicator_table(spark, target).collect()}
-    replace_indicator_rows(rows(("B", 2.0)), rows(("A", 0.0), ("B", 0.0)), target)
-    assert stored() == {"B": 2.0, "C": 1.0}
-    replace_indicator_rows(rows().limit(0), rows(("B", 0.0), ("C", 0.0)), target)
-    assert stored() == {}

@@ -167,20 +167,20 @@ def test_refresh_equals_full_recompute(spark, data_root):
     from pyspark.sql import functions as F
 
     from marketbars.operators import indicators as ind
-    from marketbars.plans.loading import create_tables, refresh_indicators
+    from marketbars.plans.loading import create_tables
     from marketbars.schema import PROCESSED
     from marketbars.session import read_table
-    from marketbars.sinks.history import read_indicator_table, write_indicator_table
+    from marketbars.sinks.indicators import read_indicator_table, refresh_indicator_table, write_indicator_table
 
     tables = os.path.join(data_root, "sf0.001")
     work = new_work_dir(spark, "test-refresh")
     old = read_table(spark, tables, "bar_history")
     table = f"{work}/indicators"
-    write_indicator_table(ind.indicator_rows(ind.series_bars(old)), table)
+    write_indicator_table(old, table)
     hp, lp = create_tables(spark, tables, work)
     run = incremental_load(read_table(spark, tables, "bhav_rows"), hp, lp, f"{work}/run")
     appended = spark.read.parquet(run.appended)
-    got = {(r.Symbol, r.Date): r for r in refresh_indicators(sink.read_history(spark, hp), appended, table).collect()}
+    got = {(r.Symbol, r.Date): r for r in refresh_indicator_table(sink.read_history(spark, hp), appended, table).collect()}
 
     whole = old.select(*PROCESSED).unionByName(appended.select(*PROCESSED))
     full = ind.indicator_rows(ind.series_bars(whole))
