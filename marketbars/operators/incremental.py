@@ -46,29 +46,35 @@ def mark_date_loaded(candidates: DataFrame, history: DataFrame) -> DataFrame:
     return candidates.join(loaded, "FileDate", "left").withColumn("DateLoaded", F.coalesce("DateLoaded", F.lit(False)))
 
 
-def appended_files(cleaned: DataFrame, history: DataFrame, ledger: DataFrame) -> DataFrame:
+def appended_files(cleaned: DataFrame, history: DataFrame, ledger: DataFrame, arrivals: DataFrame | None = None) -> DataFrame:
     """FileName and FileDate of every processed file the load appends.
 
-    The ordered decision is a fold in one task over one row per open file
-    (bounded by the number of daily files, not by the bars they hold).
+    Files are taken in name order, or by arrival time and name if ``arrivals``
+    (FileName, LandedAt) is given.  The ordered decision is a fold in one task
+    over one row per open file (bounded by the number of daily files, not by
+    the bars they hold).
     """
     cands = mark_date_loaded(mark_imported(candidate_files(cleaned), ledger), history)
     open_ = cands.filter(~F.col("Imported") & ~F.col("DateLoaded")).select("FileName", "FileDate")
+    if arrivals is None:
+        open_ = open_.withColumn("_turn", F.struct("FileName"))
+    else:
+        open_ = open_.join(arrivals, "FileName").withColumn("_turn", F.struct("LandedAt", "FileName")).drop("LandedAt")
 
     # Dates of an open file's rows that are the name date of a later open file.
     content = cleaned.select("FileName", "Date").filter(F.col("Date").isNotNull()).distinct()
-    later = open_.select(F.col("FileName").alias("_later"), F.col("FileDate").alias("Date"))
+    later = open_.select(F.col("_turn").alias("_later"), F.col("FileDate").alias("Date"))
     blocking = (
-        join_small(content.join(open_.select("FileName"), "FileName", "left_semi"), later, "Date")
-        .filter(F.col("_later") > F.col("FileName"))
+        join_small(content.join(open_.select("FileName", "_turn"), "FileName"), later, "Date")
+        .filter(F.col("_later") > F.col("_turn"))
         .groupBy("FileName").agg(F.collect_set("Date").alias("Brings"))
     )
     files = open_.join(blocking, "FileName", "left").select(
-        "FileName", "FileDate", F.coalesce("Brings", F.array().cast("array<date>")).alias("Brings"))
+        "_turn", "FileName", "FileDate", F.coalesce("Brings", F.array().cast("array<date>")).alias("Brings"))
 
-    # Fold over the open files in name order: a file is appended unless an
+    # Fold over the open files in their order: a file is appended unless an
     # earlier appended file brought rows of its date.
-    ordered = files.agg(F.array_sort(F.collect_list(F.struct("FileName", "FileDate", "Brings"))).alias("fs"))
+    ordered = files.agg(F.array_sort(F.collect_list(F.struct("_turn", "FileName", "FileDate", "Brings"))).alias("fs"))
     init = F.struct(F.array().cast("array<date>").alias("seen"), F.array().cast("array<string>").alias("taken"))
 
     def step(acc, f):
@@ -80,7 +86,7 @@ def appended_files(cleaned: DataFrame, history: DataFrame, ledger: DataFrame) ->
         ).otherwise(acc)
 
     taken = ordered.select(F.explode(F.aggregate("fs", init, step)["taken"]).alias("FileName"))
-    return open_.join(taken, "FileName", "left_semi")
+    return open_.select("FileName", "FileDate").join(taken, "FileName", "left_semi")
 
 
 def appended_rows(cleaned: DataFrame, files: DataFrame) -> DataFrame:

@@ -18,15 +18,22 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketbars.functions.dates import archive_date, daily_file_date, daily_name
 from marketbars.operators import incremental as inc
 from marketbars.operators.history import history_summary
 from marketbars.operators.joins import join_small
 from marketbars.operators.ranking import number_rows
+from marketbars.operators.snapshot import kept_rows
 from marketbars.plans.landed import cleaned_rows
 from marketbars.schema import INDICATOR_TABLE, PROCESSED
 from marketbars.session import new_work_dir, read_table
 from marketbars.sinks import history as sink
 from marketbars.sinks.indicators import read_indicator_table, refresh_indicator_table, write_indicator_table
+from marketbars.sinks.snapshot import write_raw_daily
+from marketbars.sources.archives import UNREADABLE, archive_lines
+from marketbars.sources.folders import read_archive_folder, read_daily_files
+from marketbars.sources.landed import rejected_landed_files
+from marketbars.sources.textfiles import list_file_names
 
 log = logging.getLogger(__name__)
 
@@ -179,6 +186,46 @@ def indicator_table_partitions(spark: SparkSession, tables_dir: str) -> DataFram
             .select(*INDICATOR_TABLE, F.coalesce("Refreshed", F.lit(False)).alias("Refreshed")))
 
 
+def reload_days(landed: DataFrame, history_path: str, work: str) -> None:
+    """Replace every stored day that a landed file named after it has rows of.
+
+    The import ledger plays no part, so a corrected file reaches a history
+    that loads would skip it for.  Days the history lacks are not added.
+    """
+    spark = landed.sparkSession
+    history = sink.read_history(spark, history_path)
+    names = inc.mark_date_loaded(inc.candidate_files(landed.select(F.col("file_name").alias("FileName"))), history).filter("DateLoaded")
+    lines = join_small(landed, names.select(F.col("FileName").alias("file_name")), "file_name", "left_semi")
+    cleaned_rows(lines).filter(F.col("Date") == daily_file_date(F.col("FileName"))).write.parquet(f"{work}/corrected")
+    sink.replace_days(spark.read.parquet(f"{work}/corrected"), history_path)
+
+
+def reload_corrected_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The history after its days were replaced by their landed files, with each row's source."""
+    work = new_work_dir(spark, "reload")
+    history_path, _ = create_tables(spark, tables_dir, work)
+    reload_days(read_table(spark, tables_dir, "bhav_rows"), history_path, work)
+    return sink.read_history_sources(spark, history_path)
+
+
+def load_archive_folder(spark: SparkSession, folder: str, history_path: str, ledger_path: str, daily: str, work: str) -> LoadRun:
+    """Load a folder of zipped downloads: each new day's ordinary shares, saved below ``daily`` and loaded once.
+
+    Archives whose daily file is in the ledger are not opened.  Archives and
+    files that cannot load are listed with the reason in ``<work>/rejected``.
+    """
+    ledger = sink.read_ledger(spark, history_path, ledger_path)
+    names = list_file_names(spark, f"{folder}/*.zip").select("FileName", daily_name(archive_date(F.col("FileName"))).alias("_daily"))
+    new = names.join(ledger.select(F.col("FileName").alias("_daily")), "_daily", "left_anti").collect()
+    archive_lines(read_archive_folder(spark, folder, [r["FileName"] for r in new])).write.parquet(f"{work}/lines")
+    lines = spark.read.parquet(f"{work}/lines")
+    write_raw_daily(kept_rows(lines), daily)
+    landed = read_daily_files(spark, daily, sorted({r["_daily"] for r in new if r["_daily"]}))
+    bad = lines.filter("Error is not null").select(F.col("ArchiveName").alias("Name"), F.lit(UNREADABLE).alias("Reason"))
+    bad.unionByName(rejected_landed_files(landed)).write.parquet(f"{work}/rejected")
+    return incremental_load(landed, history_path, ledger_path, work)
+
+
 def write_bounded_history(spark: SparkSession, tables_dir: str, max_rows: int = sink.DEFAULT_MAX_ROWS,
                           output_dir: str | None = None) -> DataFrame:
     """The history written as files of at most ``max_rows`` rows: each file and its row count."""

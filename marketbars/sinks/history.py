@@ -8,12 +8,16 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketbars.functions.dates import daily_name
+from marketbars.operators.joins import join_small
 from marketbars.schema import PROCESSED, PROCESSED_DDL
-from marketbars.streaming.steps import done, mark_done, read_note
+from marketbars.streaming.steps import done, mark_done, names_in, read_note
 
 LEDGER = ["FileName", "FileDate", "ImportedAt"]
 #: Folder of commit files inside the history table; readers of data files skip such names.
 COMMITS = "_loads"
+#: Folder inside the history table that lists which days of which loads were replaced.
+REPLACED = "_replaced"
 DEFAULT_MAX_ROWS = 10_000_000
 
 
@@ -39,25 +43,57 @@ def commit_load(rows: DataFrame, imported: DataFrame, history: str, ledger: str,
     return True
 
 
-def _committed(spark, history: str, table: str) -> list[str]:
-    """Folders of ``table`` that committed loads wrote, one per load."""
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{history}/{COMMITS}/*")
-    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
-    return [f"{table}/Load={read_note(spark, f.getPath().toString())}" for f in found]
+def _commits(spark, history: str) -> dict[str, bool]:
+    """Attempts of all committed loads, and whether they replaced days."""
+    notes = [read_note(spark, f"{history}/{COMMITS}/{name}").split(" ") for name in names_in(spark, f"{history}/{COMMITS}")]
+    return {attempt: bool(more) for attempt, *more in notes}
+
+
+def _visible(spark, target: str, commits: dict[str, bool]) -> DataFrame:
+    """Rows that readers see, with the attempt that wrote them in ``Load``."""
+    if not commits:
+        return spark.createDataFrame([], f"{PROCESSED_DDL}, Load STRING")
+    stored = (spark.read.schema(f"{PROCESSED_DDL}, Load STRING").option("basePath", target)
+              .parquet(*[f"{target}/Load={attempt}" for attempt in commits]))
+    replaced = [f"{target}/{REPLACED}/{attempt}" for attempt, replaces in commits.items() if replaces]
+    if replaced:
+        # One row per replaced day and load that wrote it.
+        stored = join_small(stored, spark.read.parquet(*replaced).distinct(), ["Load", "Date"], "left_anti")
+    return stored
 
 
 def read_history(spark, target: str) -> DataFrame:
     """The rows of all committed loads in stored column order, typed by the bar schema."""
-    folders = _committed(spark, target, target)
-    if not folders:
-        return spark.createDataFrame([], PROCESSED_DDL)
-    return spark.read.schema(PROCESSED_DDL).option("basePath", target).parquet(*folders).select(*PROCESSED)
+    return _visible(spark, target, _commits(spark, target)).select(*PROCESSED)
+
+
+def read_history_sources(spark, target: str) -> DataFrame:
+    """The history with Source: the daily file of a replaced day, else ``history``."""
+    commits = _commits(spark, target)
+    new = F.col("Load").isin([attempt for attempt, replaces in commits.items() if replaces])
+    return _visible(spark, target, commits).select(F.when(new, daily_name(F.col("Date"))).otherwise("history").alias("Source"), *PROCESSED)
+
+
+def replace_days(rows: DataFrame, history: str) -> None:
+    """Replace whole days: of every Date in ``rows``, the stored rows go and these take their place.
+
+    The new rows and the list of what they replace are written aside and count
+    from one commit file on.  Readers see a day's old rows or its new ones; a
+    stopped run changes nothing.  Loads must not run at the same time.
+    """
+    spark = rows.sparkSession
+    attempt = uuid.uuid4().hex
+    new = rows.select(*PROCESSED).filter(F.col("Date").isNotNull())
+    new.repartitionByRange("Date", "Symbol").write.partitionBy("Date").parquet(f"{history}/Load={attempt}")
+    days = spark.read.schema(PROCESSED_DDL).parquet(f"{history}/Load={attempt}").select("Date").distinct()
+    old = _visible(spark, history, _commits(spark, history)).select("Load", "Date").distinct()
+    old.join(days, "Date", "left_semi").write.parquet(f"{history}/{REPLACED}/{attempt}")
+    mark_done(spark, f"{history}/{COMMITS}/{attempt}", f"{attempt} replaces")
 
 
 def read_ledger(spark, history: str, ledger: str) -> DataFrame:
     """The ledger rows of all committed loads: FileName, FileDate, ImportedAt."""
-    folders = _committed(spark, history, ledger)
+    folders = [f"{ledger}/Load={attempt}" for attempt, replaces in _commits(spark, history).items() if not replaces]
     if not folders:
         return spark.createDataFrame([], "FileName string, FileDate date, ImportedAt timestamp")
     return spark.read.option("basePath", ledger).parquet(*folders).select(*LEDGER)

@@ -8,9 +8,11 @@ day's download, so a task holds one bounded archive at a time.
 
 from __future__ import annotations
 
+import codecs
 import io
 import zipfile
 from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +22,8 @@ from marketbars.functions.csvtext import cells_map, split_cells, split_header
 from marketbars.session import read_table, ship_by_value
 
 UNREADABLE = "unreadable archive"
+#: Lines that leave the unzip step at a time.
+PIECE = 20_000
 
 
 def read_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,38 +31,51 @@ def read_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "day_archives")
 
 
-def _first_member_text(payload: bytes) -> str:
+def _member_lines(payload: bytes) -> Iterator[str]:
+    """Lines of the first member, unzipped piece by piece; blank lines carry no data.
+
+    The member is read once to the end before the first line is given, so a
+    damaged archive fails before it yields anything.
+    """
     with zipfile.ZipFile(io.BytesIO(payload)) as zf:
         infos = zf.infolist()
         if not infos:
             raise ValueError("empty archive")
-        return zf.read(infos[0]).decode("utf-8")
+        decoder = codecs.getincrementaldecoder("utf-8")()
+        with zf.open(infos[0]) as member:
+            while piece := member.read(1 << 20):
+                decoder.decode(piece)
+            decoder.decode(b"", final=True)
+        # Lines end at LF or CRLF.
+        with io.TextIOWrapper(zf.open(infos[0]), encoding="utf-8", newline="\n") as text:
+            for line in text:
+                line = line.removesuffix("\n").removesuffix("\r")
+                if line.strip():
+                    yield line
 
 
 def _opened(archives: DataFrame, with_lines: bool) -> DataFrame:
     """ArchiveName, FetchedAt, LineNo, Header, Line and Error from each archive's first member.
 
     Each archive gives one row for itself (LineNo 0, or Error set if it cannot
-    be read) and, if asked for, one per data line.  One frame per archive
-    bounds the output by one day's file; the session's Arrow settings
+    be read) and, if asked for, one per data line, in pieces of bounded size;
+    the session's Arrow settings
     (``spark.sql.execution.arrow.maxBytesPerBatch``) bound the input in bytes.
     """
     def unzip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         columns = ["ArchiveName", "Fetched", "LineNo", "Header", "Line", "Error"]
         for pdf in batches:
             for name, fetched, payload in zip(pdf["archive_name"], pdf["fetched"], pdf["payload"]):
+                lines = _member_lines(bytes(payload))
                 try:
-                    text = _first_member_text(bytes(payload))
+                    header = next(lines, "")
                 except Exception as exc:  # a bad archive is reported, the others still load
                     yield pd.DataFrame([(name, fetched, None, None, None, f"{type(exc).__name__}: {exc}")], columns=columns)
                     continue
-                # Lines end at LF or CRLF; blank lines carry no data.
-                lines = [ln.removesuffix("\r") for ln in text.split("\n")] if with_lines else []
-                lines = [ln for ln in lines if ln.strip()]
-                header = lines[0] if lines else ""
-                out = [(name, fetched, 0, header, None, None)]
-                out.extend((name, fetched, i, header, line, None) for i, line in enumerate(lines[1:], start=1))
-                yield pd.DataFrame(out, columns=columns)
+                yield pd.DataFrame([(name, fetched, 0, header, None, None)], columns=columns)
+                numbered = enumerate(lines if with_lines else [], start=1)
+                while rows := [(name, fetched, i, header, line, None) for i, line in islice(numbered, PIECE)]:
+                    yield pd.DataFrame(rows, columns=columns)
 
     ship_by_value(__name__)
     # The download time passes as a number, which no time zone changes.

@@ -5,8 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import zipfile
 
+import pytest
 from landed_files import landed_frame
-from marketbars.schema import INDICATOR_TABLE, PROCESSED
+from marketbars.schema import PROCESSED
 from marketbars.session import new_work_dir
 from marketbars.sinks.clean_csv import write_clean_csv
 from marketbars.sinks.snapshot import publish_snapshot, published_folder
@@ -20,12 +21,12 @@ LINES = ['02-01-2024,AAA,"A ""Big"", Co",10,12,9,11,10,500,5500.5,7', "02-01-202
 
 def test_csv_folder_round_trip(spark, tmp_path):
     (tmp_path / "in").mkdir()
-    (tmp_path / "in/nse_2024-01-02.csv").write_text("\n".join([HEADER, *LINES, "", ""]), encoding="utf-8")
+    (tmp_path / "in/nse_2024-01-02.csv").write_text("\n".join([HEADER, *LINES]), encoding="utf-8")
     (tmp_path / "in/notes.txt").write_text("not a daily file")
     landed = read_csv_folder(spark, str(tmp_path / "in"))
     rows = landed.orderBy("line_no").collect()
     assert [(r.file_name, r.line_no, r.header, r.line) for r in rows] == [
-        ("nse_2024-01-02.csv", n, HEADER, line) for n, line in enumerate(LINES, start=2)]
+        ("nse_2024-01-02.csv", n, HEADER, line) for n, line in enumerate(LINES, start=1)]
 
     target = new_work_dir(spark, "folder-test")
     cleaned = cleaned_rows(landed)
@@ -37,6 +38,24 @@ def test_csv_folder_round_trip(spark, tmp_path):
     assert read_clean_files(spark, target, target).count() == 2 * len(LINES)
 
 
+@pytest.mark.parametrize("split", ["128m", "37b"])
+def test_records_of_csv_files(spark, tmp_path, split):
+    """Line breaks in quoted cells, blank lines, both line ends and a byte order mark, read whole and in small splits."""
+    records = ["1,plain", '2,"two\nlines, and ""more"""', "", "3,x", "3,x", '4,"a\r\n\n\nb"', " padded , ", '5,""']
+    (tmp_path / "lf.csv").write_bytes("\n".join(["A,B", *records]).encode() + b"\n")
+    (tmp_path / "crlf.csv").write_bytes(b"\xef\xbb\xbf" + "\r\n".join(["A,B", *records, *records]).encode())
+    (tmp_path / "head.csv").write_text("A,B\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    try:
+        rows = read_csv_folder(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    found = {name: [(r.line_no, r.line) for r in sorted(rows, key=lambda r: r.line_no) if r.file_name == name] for name in ("lf.csv", "crlf.csv")}
+    assert found == {"lf.csv": [*enumerate(records, 1)], "crlf.csv": [*enumerate(records + records, 1)]}
+    assert len(rows) == 3 * len(records) and {r.header for r in rows} == {"A,B"}
+
+
 def test_archive_folder(spark, tmp_path):
     with zipfile.ZipFile(tmp_path / "day.csv.zip", "w") as z:
         z.writestr("day.csv", "\r\n".join([HEADER, *LINES]))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from landed_files import landed_frame
 from test_loading import CANON, _files, _line, _tables
 
@@ -87,3 +88,18 @@ def test_snapshot_stream_keeps_newest_usable_day(spark):
     snapshot.start_snapshot(stream, target, work, f"{work}/ck").awaitTermination()
     rows = snapshot.current_snapshot(spark, target).orderBy("Position").collect()
     assert [(r.SessionDate, r.Symbol) for r in rows] == [(dt.date(2026, 7, 3), "BBB"), (dt.date(2026, 7, 3), "AAA")]
+
+
+@pytest.mark.parametrize("per_batch", [1, 100])
+def test_files_are_decided_in_order_of_arrival(spark, per_batch):
+    """Two files hold each other's dates; the first to arrive is loaded, however files fall into batches."""
+    work, landing = _tables(spark), new_work_dir(spark, "landing")
+    files = {
+        "nse_2024-07-09.csv": (CANON, [_line("08-07-2024", "AAA"), _line("09-07-2024", "AAA")]),
+        "nse_2024-07-08.csv": (CANON, [_line("08-07-2024", "AAA"), _line("09-07-2024", "AAA")]),
+    }
+    _land(spark, landing, files, list(files))
+    stream = (spark.readStream.schema(ingest.LANDED_DDL).option("recursiveFileLookup", "true")
+              .option("maxFilesPerTrigger", per_batch).parquet(landing))
+    ingest.start_ingest(stream, f"{work}/history", f"{work}/ledger", work, f"{work}/checkpoint").awaitTermination()
+    assert {r.FileName for r in ingest.appended_by_stream(spark, work).collect()} == {"nse_2024-07-09.csv"}
