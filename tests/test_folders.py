@@ -6,7 +6,6 @@ import datetime as dt
 import zipfile
 
 import pytest
-from landed_files import landed_frame
 from marketbars.schema import PROCESSED
 from marketbars.session import new_work_dir
 from marketbars.sinks.clean_csv import write_clean_csv
