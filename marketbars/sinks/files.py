@@ -1,10 +1,13 @@
-"""Publishing one output file per key under a chosen name.
+"""Publishing one output file per key under a chosen name, and removing what this run wrote.
 
 Spark names its output files itself.  Where each output must carry a given
 name (one clean CSV per landed file, one raw file per day), the rows are
 written partitioned by that name, one task per name, and each single part
 file is then moved to its final name.  Only file-system metadata is touched
 on the driver; no data passes through it.
+
+Removal is limited to files and folders that the running process has written
+itself: writers ``remember`` them, and ``remove_written`` refuses all others.
 """
 
 from __future__ import annotations
@@ -20,6 +23,34 @@ def _fs(spark: SparkSession, path: str):
     return jvm, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+#: Files and folders written by this process.
+_written: set[str] = set()
+
+
+def remember(*paths: str) -> None:
+    """Note fresh files or folders that this process is about to write."""
+    _written.update(paths)
+
+
+def remove_written(spark: SparkSession, path: str) -> bool:
+    """Remove a file or folder if this process wrote it; whether it did."""
+    if path not in _written:
+        return False
+    jvm, fs = _fs(spark, path)
+    fs.delete(jvm.org.apache.hadoop.fs.Path(path), True)
+    _written.discard(path)
+    return True
+
+
+def count_data_files(spark: SparkSession, folder: str) -> int:
+    """Parquet files anywhere below ``folder``, whether or not readers use them."""
+    jvm, fs = _fs(spark, folder)
+    files, found = fs.listFiles(jvm.org.apache.hadoop.fs.Path(folder), True), 0
+    while files.hasNext():
+        found += files.next().getPath().getName().endswith(".parquet")
+    return found
+
+
 def publish_partition_files(spark: SparkSession, staging: str, target: str, column: str) -> list[str]:
     """Move ``staging/<column>=<value>/part-*`` to ``target/<value>``.
 

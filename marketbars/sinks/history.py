@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,16 +12,40 @@ from pyspark.sql import functions as F
 from marketbars.functions.dates import daily_name
 from marketbars.operators.joins import join_small
 from marketbars.schema import PROCESSED, PROCESSED_DDL
-from marketbars.streaming.steps import done, mark_done, names_in, read_note
+from marketbars.sinks.files import remember
+from marketbars.streaming.steps import done, mark_done, names_in, read_note, read_text
 
 LEDGER = ["FileName", "FileDate", "ImportedAt"]
 #: Folder of commit files inside the history table; readers of data files skip such names.
 COMMITS = "_loads"
 #: Folder inside the history table that lists which days of which loads were replaced.
 REPLACED = "_replaced"
+#: Folder inside the history table with one file per compaction, which names the merged rows and the loads in them.
+MERGES = "_merges"
 DEFAULT_MAX_ROWS = 10_000_000
 
 
+@dataclass(frozen=True)
+class Version:
+    """What readers see: rows merged by the last compaction, and the loads committed since."""
+
+    merged: str | None
+    #: Attempts of the loads, and whether they replaced days.
+    loads: dict[str, bool]
+    #: Commit files whose loads are part of the merged rows.
+    covered: list[str]
+
+
+def write_load(rows: DataFrame, imported: DataFrame, history: str, ledger: str) -> str:
+    """Write a load's rows and ledger rows to folders of their own, unseen by readers; the attempt's name."""
+    attempt = uuid.uuid4().hex
+    folders = f"{history}/Load={attempt}", f"{ledger}/Load={attempt}"
+    remember(*folders)
+    rows.select(*PROCESSED).repartitionByRange("Date", "Symbol").write.partitionBy("Date").parquet(folders[0])
+    imported.select(*LEDGER).write.parquet(folders[1])
+    return attempt
+
+
 def commit_load(rows: DataFrame, imported: DataFrame, history: str, ledger: str, load_id: str | None = None) -> bool:
     """Append a load's processed rows and its ledger rows, both or neither.
 
@@ -35,43 +60,48 @@ def commit_load(rows: DataFrame, imported: DataFrame, history: str, ledger: str,
     commit = f"{history}/{COMMITS}/{load_id or uuid.uuid4().hex}"
     if done(spark, commit):
         return False
-    attempt = uuid.uuid4().hex
-    (rows.select(*PROCESSED).repartitionByRange("Date", "Symbol")
-     .write.partitionBy("Date").parquet(f"{history}/Load={attempt}"))
-    imported.select(*LEDGER).write.parquet(f"{ledger}/Load={attempt}")
-    mark_done(spark, commit, attempt)
+    mark_done(spark, commit, write_load(rows, imported, history, ledger))
     return True
 
 
-def _commits(spark, history: str) -> dict[str, bool]:
-    """Attempts of all committed loads, and whether they replaced days."""
-    notes = [read_note(spark, f"{history}/{COMMITS}/{name}").split(" ") for name in names_in(spark, f"{history}/{COMMITS}")]
-    return {attempt: bool(more) for attempt, *more in notes}
-
-
-def _visible(spark, target: str, commits: dict[str, bool]) -> DataFrame:
-    """Rows that readers see, with the attempt that wrote them in ``Load``."""
-    if not commits:
-        return spark.createDataFrame([], f"{PROCESSED_DDL}, Load STRING")
-    stored = (spark.read.schema(f"{PROCESSED_DDL}, Load STRING").option("basePath", target)
-              .parquet(*[f"{target}/Load={attempt}" for attempt in commits]))
-    replaced = [f"{target}/{REPLACED}/{attempt}" for attempt, replaces in commits.items() if replaces]
+def current_version(spark, history: str) -> Version:
+    """The newest merged rows, if any, and every load committed since."""
+    merges = names_in(spark, f"{history}/{MERGES}")
+    merged, *covered = read_text(spark, f"{history}/{MERGES}/{merges[-1]}").split("\n") if merges else [None]
+    since = sorted(set(names_in(spark, f"{history}/{COMMITS}")) - set(covered))
+    notes = [read_note(spark, f"{history}/{COMMITS}/{name}").split(" ") for name in since]
+    return Version(merged, {attempt: bool(more) for attempt, *more in notes}, covered)
+
+
+def visible_rows(spark, target: str, version: Version) -> DataFrame:
+    """Rows that readers see, the attempt that wrote them in ``Load``, and whether it replaced their day in ``Reloaded``."""
+    columns = [*PROCESSED, "Load", "Reloaded"]
+    found = spark.createDataFrame([], f"{PROCESSED_DDL}, Load STRING, Reloaded BOOLEAN")
+    if version.loads:
+        replacing = [attempt for attempt, replaces in version.loads.items() if replaces]
+        found = (spark.read.schema(f"{PROCESSED_DDL}, Load STRING").option("basePath", target)
+                 .parquet(*[f"{target}/Load={attempt}" for attempt in version.loads])
+                 .withColumn("Reloaded", F.col("Load").isin(replacing)).select(*columns))
+    if version.merged:
+        merged = (spark.read.schema(f"{PROCESSED_DDL}, Reloaded BOOLEAN").parquet(f"{target}/Merged={version.merged}")
+                  .withColumn("Load", F.lit(version.merged)).select(*columns))
+        found = found.union(merged) if version.loads else merged
+    replaced = [f"{target}/{REPLACED}/{attempt}" for attempt, replaces in version.loads.items() if replaces]
     if replaced:
         # One row per replaced day and load that wrote it.
-        stored = join_small(stored, spark.read.parquet(*replaced).distinct(), ["Load", "Date"], "left_anti")
-    return stored
+        found = join_small(found, spark.read.parquet(*replaced).distinct(), ["Load", "Date"], "left_anti")
+    return found
 
 
 def read_history(spark, target: str) -> DataFrame:
     """The rows of all committed loads in stored column order, typed by the bar schema."""
-    return _visible(spark, target, _commits(spark, target)).select(*PROCESSED)
+    return visible_rows(spark, target, current_version(spark, target)).select(*PROCESSED)
 
 
 def read_history_sources(spark, target: str) -> DataFrame:
     """The history with Source: the daily file of a replaced day, else ``history``."""
-    commits = _commits(spark, target)
-    new = F.col("Load").isin([attempt for attempt, replaces in commits.items() if replaces])
-    return _visible(spark, target, commits).select(F.when(new, daily_name(F.col("Date"))).otherwise("history").alias("Source"), *PROCESSED)
+    rows = visible_rows(spark, target, current_version(spark, target))
+    return rows.select(F.when(F.col("Reloaded"), daily_name(F.col("Date"))).otherwise("history").alias("Source"), *PROCESSED)
 
 
 def replace_days(rows: DataFrame, history: str) -> None:
@@ -83,20 +113,22 @@ def replace_days(rows: DataFrame, history: str) -> None:
     """
     spark = rows.sparkSession
     attempt = uuid.uuid4().hex
+    remember(f"{history}/Load={attempt}", f"{history}/{REPLACED}/{attempt}")
     new = rows.select(*PROCESSED).filter(F.col("Date").isNotNull())
     new.repartitionByRange("Date", "Symbol").write.partitionBy("Date").parquet(f"{history}/Load={attempt}")
     days = spark.read.schema(PROCESSED_DDL).parquet(f"{history}/Load={attempt}").select("Date").distinct()
-    old = _visible(spark, history, _commits(spark, history)).select("Load", "Date").distinct()
+    old = visible_rows(spark, history, current_version(spark, history)).select("Load", "Date").distinct()
     old.join(days, "Date", "left_semi").write.parquet(f"{history}/{REPLACED}/{attempt}")
     mark_done(spark, f"{history}/{COMMITS}/{attempt}", f"{attempt} replaces")
 
 
 def read_ledger(spark, history: str, ledger: str) -> DataFrame:
     """The ledger rows of all committed loads: FileName, FileDate, ImportedAt."""
-    folders = [f"{ledger}/Load={attempt}" for attempt, replaces in _commits(spark, history).items() if not replaces]
-    if not folders:
+    version = current_version(spark, history)
+    attempts = [*([version.merged] if version.merged else []), *[a for a, replaces in version.loads.items() if not replaces]]
+    if not attempts:
         return spark.createDataFrame([], "FileName string, FileDate date, ImportedAt timestamp")
-    return spark.read.option("basePath", ledger).parquet(*folders).select(*LEDGER)
+    return spark.read.option("basePath", ledger).parquet(*[f"{ledger}/Load={a}" for a in attempts]).select(*LEDGER)
 
 
 def read_history_jdbc(spark, url: str, tables: list[str], properties: dict | None = None,

@@ -32,6 +32,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(f.getPath().getName() for f in fs.globStatus(p) or [])
 
 
+def ages_in(spark: SparkSession, folder: str, now: float) -> list[float]:
+    """Seconds between the last change of each file in ``folder`` and ``now`` (seconds since 1970)."""
+    p, fs = _fs(spark, f"{folder}/*")
+    return [now - f.getModificationTime() / 1000 for f in fs.globStatus(p) or []]
+
+
 def mark_done(spark: SparkSession, marker: str, note: str = "") -> None:
     """Record that a step has finished, with an optional note (such as a result path)."""
     p, fs = _fs(spark, marker)
@@ -52,6 +58,30 @@ def read_note(spark: SparkSession, marker: str) -> str:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a text of any length as one file that appears whole or not at all."""
+    p, fs = _fs(spark, path)
+    part, _ = _fs(spark, f"{p.getParent().getParent()}/_unfinished/{uuid.uuid4().hex}")
+    out = fs.create(part, False)
+    try:
+        out.write(text.encode())
+    finally:
+        out.close()
+    fs.mkdirs(p.getParent())
+    if not fs.rename(part, p):
+        raise RuntimeError(f"could not write {path}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a file."""
+    p, fs = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def once(spark: SparkSession, marker: str, action: Callable[[], None]) -> None:
     """Run ``action`` unless its marker exists, then write the marker."""
     if not done(spark, marker):
