@@ -18,21 +18,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketbars.functions.dates import archive_date, daily_file_date, daily_name
+from marketbars.functions.dates import archive_date, daily_file_date, daily_name, parse_trade_date
 from marketbars.operators import incremental as inc
 from marketbars.operators.history import history_summary
 from marketbars.operators.joins import join_small
 from marketbars.operators.ranking import number_rows
 from marketbars.operators.snapshot import kept_rows
 from marketbars.plans.landed import cleaned_rows
-from marketbars.schema import INDICATOR_TABLE, PROCESSED
+from marketbars.schema import CLEANED, INDICATOR_TABLE, LEDGER_DDL, PROCESSED
 from marketbars.session import new_work_dir, read_table
 from marketbars.sinks import history as sink
 from marketbars.sinks.indicators import read_indicator_table, refresh_indicator_table, write_indicator_table
 from marketbars.sinks.snapshot import write_raw_daily
 from marketbars.sources.archives import UNREADABLE, archive_lines
 from marketbars.sources.folders import read_archive_folder, read_daily_files
-from marketbars.sources.landed import rejected_landed_files
+from marketbars.sources.landed import date_cells, rejected_landed_files
 from marketbars.sources.textfiles import list_file_names
 
 log = logging.getLogger(__name__)
@@ -208,6 +208,49 @@ def reload_corrected_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sink.read_history_sources(spark, history_path)
 
 
+def fill_days(landed: DataFrame, history_path: str, ledger_path: str, work: str) -> DataFrame:
+    """Add every day that the history lacks from the landed file with most of its rows; the added rows.
+
+    The names of files and the import ledger play no part, so days that only a
+    backfill or a misnamed file holds are found too.  Only the date cells of
+    all files are parsed; lines are cleaned for the chosen files.  All rows
+    become visible in one step.  The days, their files and row counts are
+    logged and stored in ``<work>/days``.
+    """
+    spark = landed.sparkSession
+    cells = date_cells(landed).filter("Loadable").select("FileName", parse_trade_date(F.col("Raw")).alias("Date"))
+    arrivals = landed.groupBy(F.col("file_name").alias("FileName")).agg(F.max("landed_at").alias("LandedAt"))
+    inc.files_for_missing_days(cells, arrivals, sink.read_history(spark, history_path)).write.parquet(f"{work}/days")
+    days = spark.read.parquet(f"{work}/days")
+    lines = join_small(landed, days.select(F.col("FileName").alias("file_name")).distinct(), "file_name", "left_semi")
+    join_small(cleaned_rows(lines), days.drop("Rows"), ["FileName", "Date"], "left_semi").select(*CLEANED).write.parquet(f"{work}/added")
+    added = spark.read.parquet(f"{work}/added")
+    if not days.isEmpty():
+        sink.commit_load(added, spark.createDataFrame([], LEDGER_DDL), history_path, ledger_path)
+    for day in days.orderBy("Date").toLocalIterator():
+        log.info("filled %s from %s: %d rows", day["Date"], day["FileName"], day["Rows"])
+    return added
+
+
+def _filled(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, str]:
+    """Load the landed files, then fill the missing days: the added rows and the history table."""
+    work = new_work_dir(spark, "fill")
+    history_path, ledger_path = create_tables(spark, tables_dir, work)
+    landed = read_table(spark, tables_dir, "bhav_rows")
+    incremental_load(landed, history_path, ledger_path, work)
+    return fill_days(landed, history_path, ledger_path, f"{work}/filled"), history_path
+
+
+def fill_missing_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the trading days that the regular load leaves out."""
+    return _filled(spark, tables_dir)[0]
+
+
+def full_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The history after a load, with its missing days filled."""
+    return sink.read_history(spark, _filled(spark, tables_dir)[1])
+
+
 def load_archive_folder(spark: SparkSession, folder: str, history_path: str, ledger_path: str, daily: str, work: str) -> LoadRun:
     """Load a folder of zipped downloads: each new day's ordinary shares, saved below ``daily`` and loaded once.
 
