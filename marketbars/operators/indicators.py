@@ -53,14 +53,14 @@ def series_bars(history: DataFrame, columns: list[str] = PROCESSED) -> DataFrame
     return grouped.filter(F.col("_lo") == F.col("_hi")).select("Symbol", "Date", "_lo.*")
 
 
-def split_adjusted(series: DataFrame) -> DataFrame:
+def split_adjusted(series: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Prices and volumes of each bar in terms of the symbol's latest shares.
 
     The exchange restates the previous close after a share split, so a bar
     whose PrevClose lies more than 15% off the close of the bar before it
     marks a split.  Earlier prices are multiplied by the ratio of the two, and
     volumes divided by it.  ``series`` has one row per (Symbol, Date), each
-    with a Close.
+    with a Close; its columns named in ``keep`` stay as they are.
     """
     newest_first = Window.partitionBy("Symbol").orderBy(F.col("Date").desc())
     stated, stored = F.col("PrevClose"), F.lead("Close").over(newest_first)
@@ -71,7 +71,7 @@ def split_adjusted(series: DataFrame) -> DataFrame:
     return series.withColumn("_split", split).withColumn("AdjFactor", factor).select(
         "Symbol", "Date", "Close", "AdjFactor",
         *[(F.col(c) * F.col("AdjFactor")).alias(f"Adj{c}") for c in ("Open", "High", "Low", "Close")],
-        F.try_divide(F.col("Volume").cast("double"), F.col("AdjFactor")).alias("AdjVolume"),
+        F.try_divide(F.col("Volume").cast("double"), F.col("AdjFactor")).alias("AdjVolume"), *keep,
     )
 
 

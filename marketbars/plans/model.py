@@ -20,10 +20,11 @@ RANKED_DDL = ("Date date, Rank int, Stock string, CMP double, Volume bigint, Ret
 
 def model_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature rows of every unambiguous bar of the history, staged once."""
-    return _stored_features(ind.series_bars(read_table(spark, tables_dir, "bar_history")))
+    return stored_features(ind.series_bars(read_table(spark, tables_dir, "bar_history")))
 
 
-def _stored_features(bars: DataFrame) -> DataFrame:
+def stored_features(bars: DataFrame) -> DataFrame:
+    """Feature rows of ``bars``, written to the shared folder once."""
     path = new_work_dir(bars.sparkSession, "features")
     m.feature_rows(bars, ind.indicator_rows(bars)).write.parquet(path)
     return bars.sparkSession.read.parquet(path)
@@ -77,7 +78,7 @@ def rank_next_session(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_work_dir(spark, "series")
     ind.series_bars(append_history(spark, tables_dir)).filter(F.col("Close").isNotNull()).transform(exclude_funds).write.parquet(path)
     bars = spark.read.parquet(path)
-    rows = _stored_features(bars).fillna(m.NEUTRAL)
+    rows = stored_features(bars).fillna(m.NEUTRAL)
     if rows.filter("label IS NOT NULL").isEmpty():
         return spark.createDataFrame([], RANKED_DDL)
     session = F.col("Date") == F.lit(bars.agg(F.max("Date")).first()[0])

@@ -7,10 +7,10 @@ import os
 import pytest
 from compare import diff, duck_rows, spark_rows
 
-from marketbars.plans import history, indicators, landed, loading, reports, sessions, snapshot
+from marketbars.plans import history, indicators, landed, loading, reports, sessions, snapshot, strategy
 from marketbars.plans.oracles import reference_sql
 
-MODULES = [landed, history, sessions, indicators, reports, loading, snapshot]
+MODULES = [landed, history, sessions, indicators, reports, loading, snapshot, strategy]
 SQL = reference_sql()
 
 
