@@ -4,15 +4,18 @@ Three patterns find assignments, access keys and long hexadecimal strings.
 Beyond them, the value given to any credential word is rated by the number of
 guesses an attacker needs: dynamic programming finds the cheapest way to cut
 the value into common words, dates, repeats, keyboard walks and plain
-characters.  Common words are those of chosen passwords and the most frequent
-ones of the documents themselves, so prose is told from keys in any language.
-Values above a limit are reported as ``strong``, which tells real keys from
-placeholders such as ``changeme123``.
+characters.  Common words are those of chosen passwords and the letter runs of
+a public tokenizer's vocabulary, whose ranks follow their frequency in many
+languages; a text's result thus depends on that text alone.  Values above a
+limit are reported as ``strong``, which tells real keys from placeholders such
+as ``changeme123``.  Code, paths and addresses cost many guesses too, but by
+their words: a strong value owes at most half of its bits to words and what joins them.
 """
 
 from __future__ import annotations
 
 import math
+import os
 import re
 from collections.abc import Iterator
 
@@ -22,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketbars.llm.batches import text_blocks, with_columns
+from marketbars.llm.bpe import read_ranks
 
 #: Kinds in the order in which spans of equal start are listed.
 KINDS = ("assign", "access", "hex", "strong")
@@ -47,31 +51,30 @@ COMMON_WORDS = (
 KEY_ROWS = ("`1234567890-=", "qwertyuiop[]\\", "asdfghjkl;'", "zxcvbnm,./")
 _NEXT_KEYS = {a + b for row in KEY_ROWS for a, b in [*zip(row, row[1:]), *zip(row[1:], row)]}
 _WORD_BITS = {w: math.log2(i + 2) for i, w in enumerate(COMMON_WORDS)}
-#: Most frequent words of the documents that count as common, and the least number of documents with such a word.
-DICTIONARY_WORDS, MIN_DOCUMENTS = 20_000, 3
-#: A whole word of letters, with or without punctuation around it; parts of keys and codes are none.
-_PROSE_WORD = r"(?<![^\s\"'(\[])\p{L}{2,24}+(?=[.,;:!?\"')\]]*+(?:\s|$))"
 #: Punctuation that ends a sentence or a bracket rather than a value.
 _CLOSING = ".:?)]}"
+#: Characters that join words in code, paths and addresses.
+_JOINING = "._-/:()[]{}=&?#@"
+#: Least letters of a vocabulary entry that counts as a word; shorter ones also occur inside random strings.
+SHORTEST_WORD = 3
 _DATE = re.compile(r"(?:(?:19|20)\d\d(?:([-/.]?)(?:0?[1-9]|1[0-2])\1(?:0?[1-9]|[12]\d|3[01]))?"
                    r"|(?:0?[1-9]|[12]\d|3[01])([-/.]?)(?:0?[1-9]|1[0-2])\2(?:19|20)?\d\d)")
 _DATE_BITS = math.log2(365 * 60)
 
 
-def frequent_words(docs: DataFrame, text: str = "text", limit: int = DICTIONARY_WORDS) -> dict[str, float]:
-    """The ``limit`` words that occur in most documents, with the bits of their rank.
+def default_words_path() -> str:
+    """The vocabulary for many languages in the folder named by TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
-    Values given to credential words are left out, so that a leaked password
-    does not become a common word by its own copies.
-    """
-    low = F.lower(F.col(text))
-    named = F.lit(False)
-    for word in _CONTEXT_WORDS:
-        named = named | F.contains(low, F.lit(word))
-    prose = F.when(named, F.regexp_replace(low, f"(?i){_CONTEXT.pattern}", " ")).otherwise(low)
-    words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(prose, F.lit(_PROSE_WORD), F.lit(0)))).alias("word"))
-    ranked = words.groupBy("word").count().filter(F.col("count") >= MIN_DOCUMENTS).orderBy(F.desc("count"), "word").limit(limit)
-    return {r["word"]: math.log2(i + 2) for i, r in enumerate(ranked.collect())}
+
+def vocabulary_words(path: str) -> dict[str, float]:
+    """Letter runs of a tokenizer's vocabulary, in lower case, with the bits of their best rank."""
+    found: dict[str, float] = {}
+    for rank, token in enumerate(read_ranks(path)):
+        word = token.decode("utf-8", "replace").strip().lower()
+        if len(word) >= SHORTEST_WORD and word.isalpha():
+            found.setdefault(word, math.log2(rank + 2))
+    return found
 
 
 class Dictionary:
@@ -84,17 +87,23 @@ class Dictionary:
 
 
 def guess_bits(value: str, words: Dictionary = Dictionary()) -> float:
-    """Log2 of the guesses that the cheapest cut of ``value`` needs.
+    """Log2 of the guesses that the cheapest cut of ``value`` needs."""
+    return rate(value, words)[0]
+
+
+def rate(value: str, words: Dictionary) -> tuple[float, float]:
+    """Bits of the cheapest cut of ``value``, and how many of them are those of words and what joins them.
 
     Closing punctuation is rated apart, so it does not make the characters
     before it harder to guess.
     """
     body = value.rstrip(_CLOSING)
-    return _cut_bits(body, words) + (len(value) - len(body)) * math.log2(len(_CLOSING))
+    bits, of_words = _cut_bits(body, words)
+    return bits + (len(value) - len(body)) * math.log2(len(_CLOSING)), of_words
 
 
-def _cut_bits(value: str, words: Dictionary) -> float:
-    """Bits of the cheapest cut into segments.
+def _cut_bits(value: str, words: Dictionary) -> tuple[float, float]:
+    """Bits of the cheapest cut into segments, and the part of them spent on words and what joins them.
 
     The best cost up to each character extends the best cost at the start of
     every segment that ends there, so time grows in proportion to the length.
@@ -106,26 +115,35 @@ def _cut_bits(value: str, words: Dictionary) -> float:
     if re.fullmatch(r"[0-9a-f]+|[0-9A-F]+", value):
         pool = min(pool, 16)
     plain = math.log2(max(pool, 10))
-    best = [0.0]
+    joining = math.log2(len(_JOINING))
+    best = [(0.0, 0.0)]
     run = walk = 0
+
+    def known(start: int, more: float) -> tuple[float, float]:
+        return best[start][0] + more + 1, best[start][1]
+
+    def word(start: int, more: float) -> tuple[float, float]:
+        return best[start][0] + more + 1, best[start][1] + more + 1
+
     for end in range(1, len(value) + 1):
-        cost = best[end - 1] + plain
+        bits, of_words = best[end - 1]
+        cost = (bits + joining, of_words + joining) if value[end - 1] in _JOINING else (bits + plain, of_words)
         for size in words.lengths:
             if size > end:
                 break
             bits = words.bits.get(low[end - size:end])
             if bits is not None:
                 capitals = 0 if value[end - size:end] == low[end - size:end] else 1
-                cost = min(cost, best[end - size] + bits + capitals + 1)
+                cost = min(cost, word(end - size, bits + capitals))
         for size in range(4, min(10, end) + 1):
             if value[end - 1].isdigit() and _DATE.fullmatch(value, end - size, end):
-                cost = min(cost, best[end - size] + _DATE_BITS + 1)
+                cost = min(cost, known(end - size, _DATE_BITS))
         if end > 1:
             run = run if value[end - 1] == value[end - 2] else end - 1
             walk = walk if low[end - 2:end] in _NEXT_KEYS else end - 1
             for start in {run, walk}:
                 if end - start >= 3:  # first key, length, direction
-                    cost = min(cost, best[start] + plain + math.log2(end - start) + 2)
+                    cost = min(cost, known(start, plain + math.log2(end - start) + 1))
         best.append(cost)
     return best[-1]
 
@@ -139,28 +157,29 @@ def secret_spans(text: str, min_bits: float, words: Dictionary = Dictionary()) -
     if any(w in low for w in _CONTEXT_WORDS):
         found += [("assign", m.start(), m.end(), None) for m in _ASSIGN.finditer(text) if m.end(1) - m.start(1) >= 6]
         for m in _CONTEXT.finditer(text):
-            bits = guess_bits(m[1], words)
-            if bits >= min_bits:
+            bits, of_words = rate(m[1], words)
+            if bits >= min_bits and of_words <= bits / 2:
                 found.append(("strong", m.start(1), m.end(1), bits))
     found.sort(key=lambda s: (s[1], KINDS.index(s[0])))
     return [dict(zip(("kind", "start", "end", "bits"), s)) for s in found]
 
 
 def find_secrets(docs: DataFrame, text: str = "text", output: str = "secrets", min_bits: float = 50.0,
-                 dictionary_words: int = DICTIONARY_WORDS) -> DataFrame:
+                 words_path: str | None = None) -> DataFrame:
     """Replace ``text`` by ``output``: the spans of secrets in each whole text.
 
     A span has its kind, start and exclusive end in code points and, for kind
-    ``strong``, the bits needed to guess it (at least ``min_bits``).  The
-    ``dictionary_words`` most frequent words of all texts count as easy to
-    guess; they are counted when this function is called.  Null and empty texts have no spans.  Other columns and repeated rows stay.
+    ``strong``, the bits needed to guess it (at least ``min_bits``).  Common
+    words come from the tokenizer vocabulary at ``words_path``
+    (``default_words_path()`` by default), which is read once, by the caller.
+    Null and empty texts have no spans.  Other columns and repeated rows stay.
     """
     docs = docs.drop(output)
     fields = [f for f in docs.schema.fields if f.name != text]
     kind = T._parse_datatype_string(SPANS)
     arrow = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("bits", pa.float64())]))
 
-    shared = docs.sparkSession.sparkContext.broadcast(frequent_words(docs, text, dictionary_words))
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary_words(words_path or default_words_path()))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = Dictionary(shared.value)

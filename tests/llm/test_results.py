@@ -55,13 +55,30 @@ def test_secrets(spark):
     assert bits("password1990") < bits("qwertyuiop12") + 20 < bits("x8Kq2#mZp0Lw") + 20 and bits("aaaaaaaaaaaa") < 15
 
 
-def test_prose_after_credential_words_is_no_secret(spark):
-    # Made-up passwords for the test; the last one is leaked in several copies.
-    prose = ["The answer was incorrect, so authentication failed.", "An incorrect authentication is rejected."] * 3
-    values = ["password is incorrect.", "The secret authentication.", "password is xkqzvwpdmfhrtb", *["token: jqxvkzwpygbnfd"] * 5]
-    found = {r.doc_id: [s.kind for s in r.secrets] for r in secrets.find_secrets(documents(spark, prose + values)).collect()}
-    strong = ["strong" in found[i] for i in range(len(prose), len(prose + values))]
-    assert strong == [False, False, True] + [True] * 5
+def test_prose_code_and_addresses_are_no_secrets(spark):
+    # Made-up texts and passwords for the test.
+    harmless = ["password is incorrect.", "The secret authentication.", "token = self.get_token_from_header(request)",
+                "see token https://docs.example.com/api/page", "private_key: /etc/ssl/private/server.key", "password = os.environ.get(name)",
+                "Das secret Zusammenarbeitsvertrag", "la credential responsabilidades."]
+    keys = ["password is xkqzvwpdmfhrtb", "token: jqxvkzwpygbnfd", "secret = prod_key_9f8a7d6c5b4e3f21", "api_key = x8Kq2#mZp0Lw!v"]
+    found = {r.doc_id: [s.kind for s in r.secrets] for r in secrets.find_secrets(documents(spark, harmless + keys)).collect()}
+    assert ["strong" in found[i] for i in range(len(found))] == [False] * len(harmless) + [True] * len(keys)
+
+
+def test_fixed_secret_patterns_equal_plain_ones(spark):
+    # Random texts from pieces of made-up credentials.
+    import re
+
+    draw = random.Random(8)
+    pieces = ["token", "API_key", "apikey", "secret", "PassWord", "passwd", " ", "  ", ":", "=", "\"", "'", "AKIA", "Q7" * 9, "0a" * 6, "b", "é🙂", "x-1/", "\n", ","]
+    texts = ["".join(draw.choice(pieces) for _ in range(draw.randrange(60))) for _ in range(400)]
+    letters = lambda word: "".join(f"[{c}{c.upper()}]" if c.isalpha() else c for c in word)
+    names = "|".join([*map(letters, ("password", "passwd", "secret", "token")), f"{letters('api')}_?{letters('key')}"])
+    plain = [("assign", f"({names})[\"']?\\x20*[:=]\\x20*[\"']?([A-Za-z0-9+/_.=-]+)", 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    for r in secrets.find_secrets(documents(spark, texts)).collect():
+        want = [(m.start(), i, kind, m.end()) for i, (kind, pattern, group, least) in enumerate(plain)
+                for m in re.finditer(pattern, texts[r.doc_id]) if len(m[group]) >= least]
+        assert [(s.kind, s.start, s.end) for s in r.secrets if s.kind != "strong"] == [(k, a, b) for a, _, k, b in sorted(want)]
 
 
 def test_exact_copies(spark):
