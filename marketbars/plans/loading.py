@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from marketbars.functions.dates import archive_date, daily_file_date, daily_name, parse_trade_date
 from marketbars.operators import incremental as inc
+from marketbars.operators.breadth import breadth_per_period
 from marketbars.operators.history import history_summary
 from marketbars.operators.joins import join_small
 from marketbars.operators.ranking import number_rows
@@ -54,16 +55,16 @@ def incremental_load(landed: DataFrame, history_path: str, ledger_path: str, wor
     """Clean the files not loaded yet, decide, and commit rows and ledger rows together."""
     spark = landed.sparkSession
     run = LoadRun(history_path, ledger_path, f"{work}/cleaned", f"{work}/files", f"{work}/appended")
-    history = sink.read_history(spark, history_path)
+    days = sink.read_days(spark, history_path)
     ledger = sink.read_ledger(spark, history_path, ledger_path)
-    cleaned = clean_open_files(landed, history, ledger, run.cleaned)
-    inc.appended_files(cleaned, history, ledger).write.parquet(run.files)
+    cleaned = clean_open_files(landed, days, ledger, run.cleaned)
+    inc.appended_files(cleaned, days, ledger).write.parquet(run.files)
     files = spark.read.parquet(run.files)
     inc.appended_rows(cleaned, files).write.parquet(run.appended)
     appended = spark.read.parquet(run.appended)
     sink.commit_load(appended, sink.ledger_rows(files, imported_at), history_path, ledger_path)
     per_file = appended.groupBy("FileName").count()
-    total = sink.read_history(spark, history_path).count()
+    total = sink.read_days(spark, history_path).agg(F.coalesce(F.sum("Rows"), F.lit(0))).first()[0]
     log.info("appended %s; history now holds %d rows",
              {r["FileName"]: r["count"] for r in per_file.toLocalIterator()}, total)
     return run
@@ -114,6 +115,11 @@ def append_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sink.read_history(spark, _run(spark, tables_dir).history)
 
 
+def history_breadth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and approximate distinct symbols of the loaded history per month, quarter and year, from what loads noted per day."""
+    return breadth_per_period(sink.read_days(spark, _run(spark, tables_dir).history))
+
+
 def _candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     landed = read_table(spark, tables_dir, "bhav_rows")
     return inc.candidate_files(landed.select(F.col("file_name").alias("FileName")))
@@ -193,8 +199,8 @@ def reload_days(landed: DataFrame, history_path: str, work: str) -> None:
     that loads would skip it for.  Days the history lacks are not added.
     """
     spark = landed.sparkSession
-    history = sink.read_history(spark, history_path)
-    names = inc.mark_date_loaded(inc.candidate_files(landed.select(F.col("file_name").alias("FileName"))), history).filter("DateLoaded")
+    days = sink.read_days(spark, history_path)
+    names = inc.mark_date_loaded(inc.candidate_files(landed.select(F.col("file_name").alias("FileName"))), days).filter("DateLoaded")
     lines = join_small(landed, names.select(F.col("FileName").alias("file_name")), "file_name", "left_semi")
     cleaned_rows(lines).filter(F.col("Date") == daily_file_date(F.col("FileName"))).write.parquet(f"{work}/corrected")
     sink.replace_days(spark.read.parquet(f"{work}/corrected"), history_path)
@@ -220,7 +226,7 @@ def fill_days(landed: DataFrame, history_path: str, ledger_path: str, work: str)
     spark = landed.sparkSession
     cells = date_cells(landed).filter("Loadable").select("FileName", parse_trade_date(F.col("Raw")).alias("Date"))
     arrivals = landed.groupBy(F.col("file_name").alias("FileName")).agg(F.max("landed_at").alias("LandedAt"))
-    inc.files_for_missing_days(cells, arrivals, sink.read_history(spark, history_path)).write.parquet(f"{work}/days")
+    inc.files_for_missing_days(cells, arrivals, sink.read_days(spark, history_path)).write.parquet(f"{work}/days")
     days = spark.read.parquet(f"{work}/days")
     lines = join_small(landed, days.select(F.col("FileName").alias("file_name")).distinct(), "file_name", "left_semi")
     join_small(cleaned_rows(lines), days.drop("Rows"), ["FileName", "Date"], "left_semi").select(*CLEANED).write.parquet(f"{work}/added")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from marketbars.operators.joins import join_small
 from marketbars.schema import PROCESSED
 from marketbars.sinks.files import remember, remove_written
-from marketbars.sinks.history import COMMITS, MERGES, REPLACED, Version, current_version, read_history, read_ledger, visible_rows
+from marketbars.sinks.history import COMMITS, MERGES, REPLACED, Version, current_version, days_folder, read_history, read_ledger, visible_rows, write_days
 from marketbars.streaming.steps import ages_in, mark_done, names_in, write_text
 
 log = logging.getLogger(__name__)
@@ -60,6 +60,7 @@ def _merge(spark: SparkSession, history: str, ledger: str, version: Version, row
     dealt = join_small(seen, parts, "Month").withColumn("_part", F.pmod(F.xxhash64(*PROCESSED), F.col("_parts")))
     (dealt.repartition("Month", "_part").sortWithinPartitions("Month", "Date", "Symbol").select(*PROCESSED, "Reloaded", "Month")
      .write.partitionBy("Month").parquet(rows))
+    write_days(spark, history, merged, rows)
     read_ledger(spark, history, ledger).repartition("FileName").write.parquet(names)
 
     loads = [name for name in names_in(spark, f"{history}/{COMMITS}") if name not in set(version.covered)]
@@ -73,6 +74,7 @@ def _unneeded(spark: SparkSession, history: str, ledger: str) -> list[str]:
     needed = {f"Load={a}" for a in [version.merged, *version.loads]} | {f"Merged={version.merged}"}
     found = [f"{table}/{name}" for table in (history, ledger) for name in names_in(spark, table)
              if name.startswith(("Load=", "Merged=")) and name not in needed]
+    found += [days_folder(history, name) for name in names_in(spark, days_folder(history, "").rstrip("/")) if name not in {version.merged, *version.loads}]
     return found + [f"{history}/{REPLACED}/{name}" for name in names_in(spark, f"{history}/{REPLACED}") if name not in version.loads]
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.functions.dates import daily_name
+from marketbars.operators.breadth import day_sketches, merge_days
 from marketbars.operators.joins import join_small
 from marketbars.schema import PROCESSED, PROCESSED_DDL
 from marketbars.sinks.files import remember
@@ -36,12 +37,24 @@ class Version:
     covered: list[str]
 
 
+def days_folder(history: str, attempt: str) -> str:
+    """Where the row counts and symbol sketches per day of one load are kept, beside the history table."""
+    return f"{history}-days/{attempt}"
+
+
+def write_days(spark, history: str, attempt: str, folder: str) -> None:
+    """Note what each day of the stored rows in ``folder`` holds, so later jobs need not read them."""
+    remember(days_folder(history, attempt))
+    day_sketches(spark.read.schema(PROCESSED_DDL).parquet(folder)).coalesce(1).write.parquet(days_folder(history, attempt))
+
+
 def write_load(rows: DataFrame, imported: DataFrame, history: str, ledger: str) -> str:
     """Write a load's rows and ledger rows to folders of their own, unseen by readers; the attempt's name."""
     attempt = uuid.uuid4().hex
     folders = f"{history}/Load={attempt}", f"{ledger}/Load={attempt}"
     remember(*folders)
     rows.select(*PROCESSED).repartitionByRange("Date", "Symbol").write.partitionBy("Date").parquet(folders[0])
+    write_days(rows.sparkSession, history, attempt, folders[0])
     imported.select(*LEDGER).write.parquet(folders[1])
     return attempt
 
@@ -98,6 +111,22 @@ def read_history(spark, target: str) -> DataFrame:
     return visible_rows(spark, target, current_version(spark, target)).select(*PROCESSED)
 
 
+def visible_days(spark, history: str, version: Version) -> DataFrame:
+    """Load, Date, Rows and Symbols (a sketch) of every day that readers see, one row per load that wrote it."""
+    attempts = [*([version.merged] if version.merged else []), *version.loads]
+    if not attempts:
+        return spark.createDataFrame([], "Load STRING, Date DATE, Rows BIGINT, Symbols BINARY")
+    found = spark.read.parquet(*[days_folder(history, a) for a in attempts]).select(
+        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2).alias("Load"), "Date", "Rows", "Symbols")
+    replaced = [f"{history}/{REPLACED}/{attempt}" for attempt, replaces in version.loads.items() if replaces]
+    return join_small(found, spark.read.parquet(*replaced).distinct(), ["Load", "Date"], "left_anti") if replaced else found
+
+
+def read_days(spark, history: str) -> DataFrame:
+    """Date, exact Rows and the sketch of Symbols of every stored day, without reading a bar."""
+    return merge_days(visible_days(spark, history, current_version(spark, history)))
+
+
 def read_history_sources(spark, target: str) -> DataFrame:
     """The history with Source: the daily file of a replaced day, else ``history``."""
     rows = visible_rows(spark, target, current_version(spark, target))
@@ -116,8 +145,9 @@ def replace_days(rows: DataFrame, history: str) -> None:
     remember(f"{history}/Load={attempt}", f"{history}/{REPLACED}/{attempt}")
     new = rows.select(*PROCESSED).filter(F.col("Date").isNotNull())
     new.repartitionByRange("Date", "Symbol").write.partitionBy("Date").parquet(f"{history}/Load={attempt}")
-    days = spark.read.schema(PROCESSED_DDL).parquet(f"{history}/Load={attempt}").select("Date").distinct()
-    old = visible_rows(spark, history, current_version(spark, history)).select("Load", "Date").distinct()
+    write_days(spark, history, attempt, f"{history}/Load={attempt}")
+    days = spark.read.parquet(days_folder(history, attempt)).select("Date")
+    old = visible_days(spark, history, current_version(spark, history)).select("Load", "Date")
     old.join(days, "Date", "left_semi").write.parquet(f"{history}/{REPLACED}/{attempt}")
     mark_done(spark, f"{history}/{COMMITS}/{attempt}", f"{attempt} replaces")
 

@@ -108,6 +108,6 @@ def test_folders_of_other_processes_are_named_not_removed(spark, monkeypatch, ta
     files = count_data_files(spark, tables[0])
     monkeypatch.setattr("marketbars.sinks.files._written", set())
     left = compaction.compact_history(spark, *tables)
-    # Two loads, one replacing load and one stopped load; three of them have ledger rows.
-    assert len(left) == 8
+    # Two loads, one replacing load and one stopped load, each with its notes per day; three of them have ledger rows.
+    assert len(left) == 12
     assert count_data_files(spark, tables[0]) == files + 4
