@@ -95,3 +95,13 @@ def test_scan_matches_python_csv_reader(spark, small_dir):
         n = min(len(names), len(cells))
         expected[(r.file_name, r.line_no)] = {k: (v if v != "" else None) for k, v in zip(names[:n], cells[:n])}
     assert got == expected
+
+
+def test_rejected_files_split_stored_headers_only(spark, capsys):
+    landed = _files(spark)
+    rejected = src.rejected_landed_files(landed)
+    assert [tuple(r) for r in rejected.collect()] == [("nov.csv", "missing columns: Volume")]
+    capsys.readouterr()
+    rejected.explain()
+    # no header is taken apart again for each line of its file
+    assert "regexp_extract_all" not in capsys.readouterr().out
