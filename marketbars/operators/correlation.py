@@ -1,11 +1,11 @@
 """Stocks whose daily returns move together.
 
-Every pair of stocks is compared.  Stocks are dealt into blocks of a few
-hundred, and each pair of blocks is one group: its returns form a matrix with
-one row per stock and one column per day, and matrix products give the sums
-behind all coefficients at once.  A group sends on only the best peers of each
-stock, so no table of all pairs ever exists, and its size depends on the block
-size and the calendar, not on the number of stocks.
+Every pair of stocks is compared.  Stocks are dealt into blocks, and each pair
+of blocks is one group: its returns form a matrix with one row per stock and
+one column per day, and matrix products give the sums behind all coefficients,
+a few hundred stocks at a time.  A group sends on only the best peers of each
+stock, so no table of all pairs ever exists.  Returns travel once per block, so
+there are few blocks, and more only where a block would outgrow its task.
 """
 
 from __future__ import annotations
@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 from marketbars.operators.ranking import top_n_per_group
 from marketbars.session import new_work_dir, ship_by_value
 
-#: Stocks per block.
-BLOCK = 256
+#: Stocks whose coefficients are worked out at once.
+SLICE = 256
+#: Blocks that keep a cluster busy, and the most cells (stocks by calendar days) of one of them.
+BLOCKS, BLOCK_CELLS = 12, 8_000_000
 #: Share of a stock's squared returns below which its variance on common days is worked out again from the returns.
 _FINE = 1e-6
 
@@ -44,13 +46,12 @@ def _exact(x: np.ndarray, y: np.ndarray) -> float:
     return float(x @ y / math.sqrt((x @ x) * (y @ y)))
 
 
-def correlations(a: pd.DataFrame, b: pd.DataFrame, min_days: int) -> tuple[np.ndarray, np.ndarray]:
+def correlations(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray], min_days: int) -> tuple[np.ndarray, np.ndarray]:
     """Common days and coefficients (NaN where there is none) of each row of ``a`` with each of ``b``.
 
-    Rows hold a stock's Days, ascending, and the Returns on them.
+    Both are returns and known days as ``_matrix`` gives them, over the same days.
     """
-    days = np.unique(np.concatenate([*a["Days"], *b["Days"]]))
-    (x, on_x), (y, on_y) = _matrix(a, days), _matrix(b, days)
+    (x, on_x), (y, on_y) = a, b
     n = on_x @ on_y.T
     sum_x, sum_y = x @ on_y.T, on_x @ y.T
     square_x, square_y = (x * x) @ on_y.T, on_x @ (y * y).T
@@ -64,24 +65,69 @@ def correlations(a: pd.DataFrame, b: pd.DataFrame, min_days: int) -> tuple[np.nd
     return n, np.where(n >= min_days, np.clip(found, -1.0, 1.0), np.nan)
 
 
-def _best(symbols: np.ndarray, peers: np.ndarray, days: np.ndarray, found: np.ndarray, n: int) -> pd.DataFrame:
-    """The ``n`` best peers in each row of ``found``, ties by name."""
-    by_name = np.argsort(peers, kind="stable")
-    ranked = np.argsort(-np.round(found[:, by_name], 9), axis=1, kind="stable")[:, :n]  # NaN comes last
-    at = by_name[ranked]
-    rows = np.repeat(np.arange(len(symbols)), at.shape[1])
-    at = at.ravel()
-    best = pd.DataFrame({"Symbol": symbols[rows], "Peer": peers[at], "Days": days[rows, at].astype("int64"), "Correlation": found[rows, at]})
-    return best[best["Correlation"].notna()]
+class _Best:
+    """The ``n`` best peers of each stock so far; peers are added by name, so the first of equals stays first."""
+
+    def __init__(self, stocks: int, n: int) -> None:
+        self.found, self.days, self.peers = np.full((stocks, n), np.nan), np.zeros((stocks, n)), np.zeros((stocks, n), np.int64)
+
+    def add(self, rows: slice, peers: slice, days: np.ndarray, found: np.ndarray) -> None:
+        n, among = self.found.shape[1], np.broadcast_to(np.arange(peers.start, peers.stop), found.shape)
+        every = np.hstack([self.found[rows], found])
+        at = np.argsort(-np.round(every, 9), axis=1, kind="stable")[:, :n]  # NaN comes last
+        take = lambda old, new: np.take_along_axis(np.hstack([old[rows], new]), at, axis=1)
+        self.days[rows], self.peers[rows] = take(self.days, days), take(self.peers, among)
+        self.found[rows] = np.take_along_axis(every, at, axis=1)
+
+    def rows(self, symbols: np.ndarray, peers: np.ndarray) -> pd.DataFrame:
+        at, place = np.nonzero(~np.isnan(self.found))
+        return pd.DataFrame({"Symbol": symbols[at], "Peer": peers[self.peers[at, place]],
+                             "Days": self.days[at, place].astype("int64"), "Correlation": self.found[at, place]})
 
 
-def most_correlated(series: DataFrame, n: int = 10, min_days: int = 60, block: int = BLOCK) -> DataFrame:
+def best_peers(a: pd.DataFrame, b: pd.DataFrame | None, n: int, min_days: int) -> pd.DataFrame:
+    """The ``n`` best peers in ``b`` of each stock in ``a`` and the other way round, or within ``a`` without ``b``.
+
+    Rows hold a Symbol, its Days, ascending, and the Returns on them.
+    """
+    same = b is None
+    a = a.sort_values("Symbol")
+    b = a if same else b.sort_values("Symbol")
+    days = np.unique(np.concatenate([*a["Days"], *b["Days"]]))
+    left = _matrix(a, days)
+    right = left if same else _matrix(b, days)
+    of_a = _Best(len(a), n)
+    of_b = of_a if same else _Best(len(b), n)
+    parts = lambda stocks: [slice(i, min(i + SLICE, len(stocks))) for i in range(0, len(stocks), SLICE)]
+    for i in parts(a):
+        for j in parts(b):
+            if same and j.start < i.start:
+                continue
+            common, found = correlations((left[0][i], left[1][i]), (right[0][j], right[1][j]), min_days)
+            if same and i == j:  # one value for both directions, and none for a stock with itself
+                upper = np.triu(np.ones_like(found, dtype=bool), 1)
+                of_a.add(i, j, common, np.where(upper, found, np.where(upper.T, found.T, np.nan)))
+            else:
+                of_a.add(i, j, common, found)
+                of_b.add(j, i, common.T, found.T)
+    left_names, right_names = a["Symbol"].to_numpy(), b["Symbol"].to_numpy()
+    best = of_a.rows(left_names, right_names)
+    return best if same else pd.concat([best, of_b.rows(right_names, left_names)])
+
+
+def stocks_per_block(stocks: int, days: int) -> int:
+    """Stocks of a block, so that a few blocks hold all unless the calendar of ``days`` is too long for that."""
+    return max(SLICE, min(math.ceil(stocks / BLOCKS), BLOCK_CELLS // days))
+
+
+def most_correlated(series: DataFrame, n: int = 10, min_days: int = 60, block: int | None = None) -> DataFrame:
     """For each Symbol the ``n`` others whose DailyReturnPct correlates most with its own.
 
     ``series`` has one row per (Symbol, Date).  Only days on which both stocks
     have a return count, and pairs with fewer than ``min_days`` of them, or on
     which a stock's return never changes, have no coefficient.  Ranks compare
-    coefficients rounded to nine decimals, then names.
+    coefficients rounded to nine decimals, then names.  ``block`` is the number
+    of stocks per block, by default as many as there is work and room for.
     """
     spark = series.sparkSession
     day = F.struct(F.unix_date("Date").alias("d"), F.col("DailyReturnPct").alias("r"))
@@ -89,7 +135,8 @@ def most_correlated(series: DataFrame, n: int = 10, min_days: int = 60, block: i
     path = new_work_dir(spark, "returns")
     known.filter(F.size("_days") >= min_days).select("Symbol", F.col("_days.d").alias("Days"), F.col("_days.r").alias("Returns")).write.parquet(path)
     stocks = spark.read.parquet(path)
-    blocks = max(1, math.ceil(stocks.count() / block))
+    count, days = stocks.agg(F.count(F.lit(1)), F.max(F.array_max("Days")) - F.min(F.array_min("Days")) + 1).first()
+    blocks = max(1, math.ceil(count / (block or stocks_per_block(count, days or 1))))
     own, other = F.col("Block"), F.col("Other")
     paired = stocks.withColumn("Block", F.pmod(F.xxhash64("Symbol"), F.lit(blocks)).cast("int")).withColumn(
         "Other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
@@ -97,18 +144,11 @@ def most_correlated(series: DataFrame, n: int = 10, min_days: int = 60, block: i
     def compare(pdf: pd.DataFrame) -> pd.DataFrame:
         low = pdf["Block"] == pdf["Low"]
         a, b = pdf[low], pdf[~low]
-        same = pdf["Low"].iloc[0] == pdf["High"].iloc[0]
-        if same:
-            b = a
+        if pdf["Low"].iloc[0] == pdf["High"].iloc[0]:
+            return best_peers(a, None, n, min_days)
         if a.empty or b.empty:
             return pd.DataFrame({"Symbol": [], "Peer": [], "Days": [], "Correlation": []})
-        days, found = correlations(a, b, min_days)
-        if same:  # one value for both directions, and none for a stock with itself
-            upper = np.triu(np.ones_like(found, dtype=bool), 1)
-            found = np.where(upper, found, np.where(upper.T, found.T, np.nan))
-        left, right = a["Symbol"].to_numpy(), b["Symbol"].to_numpy()
-        best = _best(left, right, days, found, n)
-        return best if same else pd.concat([best, _best(right, left, days.T, found.T, n)])
+        return best_peers(a, b, n, min_days)
 
     ship_by_value(__name__)
     groups = paired.select("Symbol", "Days", "Returns", "Block", F.least(own, other).alias("Low"), F.greatest(own, other).alias("High"))

@@ -35,22 +35,28 @@ SMA_PERIODS = (9, 44, 200)
 SPLIT_CHANGE = 0.15
 
 
+def _bars_by_day(history: DataFrame, rest: list[str]) -> DataFrame:
+    """One row per (Symbol, Date) with ``rest`` and ``_alike``, which tells whether all its rows are equal.
+
+    Rows are compared by a 64-bit hash of all their columns, nulls marked, so
+    that only the columns a job uses travel with it.
+    """
+    keyed = history.filter(F.col("Symbol").isNotNull() & F.col("Date").isNotNull())
+    hashed = keyed.withColumn("_hash", F.xxhash64(*rest, *[F.col(c).isNull() for c in rest]))
+    return hashed.groupBy("Symbol", "Date").agg(
+        *[F.min(c).alias(c) for c in rest], (F.min("_hash") == F.max("_hash")).alias("_alike"))
+
+
 def ambiguous_pairs(history: DataFrame, columns: list[str] = PROCESSED) -> DataFrame:
     """(Symbol, Date) pairs with conflicting rows, left out of every series."""
     rest = [c for c in columns if c not in ("Symbol", "Date")]
-    keyed = history.filter(F.col("Symbol").isNotNull() & F.col("Date").isNotNull())
-    row = F.struct(*[F.col(c) for c in rest])
-    grouped = keyed.groupBy("Symbol", "Date").agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
-    return grouped.filter(F.col("_lo") != F.col("_hi")).select("Symbol", "Date")
+    return _bars_by_day(history, rest).filter(~F.col("_alike")).select("Symbol", "Date")
 
 
 def series_bars(history: DataFrame, columns: list[str] = PROCESSED) -> DataFrame:
     """One row per unambiguous (Symbol, Date), with every stored column."""
     rest = [c for c in columns if c not in ("Symbol", "Date")]
-    keyed = history.filter(F.col("Symbol").isNotNull() & F.col("Date").isNotNull())
-    row = F.struct(*[F.col(c) for c in rest])
-    grouped = keyed.groupBy("Symbol", "Date").agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
-    return grouped.filter(F.col("_lo") == F.col("_hi")).select("Symbol", "Date", "_lo.*")
+    return _bars_by_day(history, rest).filter("_alike").select("Symbol", "Date", *rest)
 
 
 def split_adjusted(series: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -6,9 +6,11 @@ import datetime as dt
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from marketbars.operators import correlation
 from marketbars.operators import model as m
 from marketbars.operators import walk_forward as wf
 from marketbars.operators.correlation import most_correlated
@@ -89,6 +91,27 @@ def test_correlated_stocks_equal_all_pairs(spark, block):
     assert most_correlated(series.limit(0)).isEmpty()
 
 
+def test_blocks_of_stocks_stay_few():
+    assert correlation.stocks_per_block(1_000, 365) == correlation.SLICE
+    # every return travels once per block
+    assert 240_000 / correlation.stocks_per_block(240_000, 365) <= correlation.BLOCKS
+
+
+def test_best_peers_do_not_depend_on_slices(monkeypatch):
+    by_symbol = {}
+    for s, day, r in _returns(5, 14):
+        if r is not None:
+            by_symbol.setdefault(s, []).append((day.toordinal(), r))
+    stocks = pd.DataFrame([(s, [d for d, _ in sorted(v)], [r for _, r in sorted(v)]) for s, v in by_symbol.items()], columns=["Symbol", "Days", "Returns"])
+    order = ["Symbol", "Correlation", "Peer"]
+    ranked = lambda: [correlation.best_peers(a, b, 3, 20).round(9).sort_values(order).reset_index(drop=True)
+                      for a, b in ((stocks, None), (stocks[:9], stocks[9:]))]
+    whole = ranked()
+    monkeypatch.setattr(correlation, "SLICE", 4)
+    for want, got in zip(whole, ranked()):
+        pd.testing.assert_frame_equal(want, got)
+
+
 def _feature_rows(spark, seed: int, days: int):
     draw, rows = random.Random(seed), []
     for d in range(days):
