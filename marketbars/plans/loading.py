@@ -79,8 +79,8 @@ def clean_open_files(landed: DataFrame, history: DataFrame, ledger: DataFrame, s
     spark = landed.sparkSession
     names = inc.candidate_files(landed.select(F.col("file_name").alias("FileName")))
     names = inc.mark_date_loaded(inc.mark_imported(names, ledger), history).filter(~F.col("Imported") & ~F.col("DateLoaded"))
-    join_small(landed, names.select(F.col("FileName").alias("file_name")), "file_name", "left_semi").write.parquet(f"{stage}-lines")
-    cleaned_rows(spark.read.parquet(f"{stage}-lines")).write.parquet(stage)
+    lines = join_small(landed, names.select(F.col("FileName").alias("file_name")), "file_name", "left_semi")
+    cleaned_rows(lines).write.parquet(stage)
     return spark.read.parquet(stage)
 
 
@@ -187,9 +187,10 @@ def refresh_indicators_after_late_files(spark: SparkSession, tables_dir: str) ->
 def indicator_table_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole indicator table after a refresh; Refreshed marks the rows that the refresh changed."""
     changed, table = _refresh(spark, tables_dir)
-    marks = changed.select("Symbol", "Date", F.lit(True).alias("Refreshed"))
-    return (read_indicator_table(spark, table).join(marks, ["Symbol", "Date"], "left")
-            .select(*INDICATOR_TABLE, F.coalesce("Refreshed", F.lit(False)).alias("Refreshed")))
+    # All of a symbol's rows from its first changed one on were refreshed.
+    first = changed.groupBy("Symbol").agg(F.min("Date").alias("_first"))
+    return (join_small(read_indicator_table(spark, table), first, "Symbol", "left")
+            .select(*INDICATOR_TABLE, F.coalesce(F.col("Date") >= F.col("_first"), F.lit(False)).alias("Refreshed")))
 
 
 def reload_days(landed: DataFrame, history_path: str, work: str) -> None:

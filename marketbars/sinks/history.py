@@ -53,7 +53,7 @@ def write_load(rows: DataFrame, imported: DataFrame, history: str, ledger: str)
     attempt = uuid.uuid4().hex
     folders = f"{history}/Load={attempt}", f"{ledger}/Load={attempt}"
     remember(*folders)
-    rows.select(*PROCESSED).repartitionByRange("Date", "Symbol").write.partitionBy("Date").parquet(folders[0])
+    rows.select(*PROCESSED).hint("rebalance", F.col("Date")).write.partitionBy("Date").parquet(folders[0])
     write_days(rows.sparkSession, history, attempt, folders[0])
     imported.select(*LEDGER).write.parquet(folders[1])
     return attempt
@@ -144,7 +144,7 @@ def replace_days(rows: DataFrame, history: str) -> None:
     attempt = uuid.uuid4().hex
     remember(f"{history}/Load={attempt}", f"{history}/{REPLACED}/{attempt}")
     new = rows.select(*PROCESSED).filter(F.col("Date").isNotNull())
-    new.repartitionByRange("Date", "Symbol").write.partitionBy("Date").parquet(f"{history}/Load={attempt}")
+    new.hint("rebalance", F.col("Date")).write.partitionBy("Date").parquet(f"{history}/Load={attempt}")
     write_days(spark, history, attempt, f"{history}/Load={attempt}")
     days = spark.read.parquet(days_folder(history, attempt)).select("Date")
     old = visible_days(spark, history, current_version(spark, history)).select("Load", "Date")

@@ -26,9 +26,9 @@ def _staged(df: DataFrame, purpose: str) -> DataFrame:
 def write_indicator_table(history: DataFrame, target: str) -> None:
     """Compute all indicators of ``history`` and write them, with their states, as a new table."""
     rows = _staged(indicator_rows(series_bars(history), carry=True), "indicator-rows")
-    series_states(rows).repartition("Quarter", "Symbol").write.partitionBy("Quarter").parquet(f"{target}/states")
-    (rows.select(*INDICATOR_TABLE, quarter_of(F.col("Date")).alias("Quarter")).repartition("Quarter", F.pmod(F.hash("Symbol"), F.lit(8)))
-     .write.partitionBy("Quarter").parquet(f"{target}/rows"))
+    # Whole series lie together already, so each task writes its part of every quarter.
+    series_states(rows).write.partitionBy("Quarter").parquet(f"{target}/states")
+    rows.select(*INDICATOR_TABLE, quarter_of(F.col("Date")).alias("Quarter")).write.partitionBy("Quarter").parquet(f"{target}/rows")
 
 
 def read_indicator_table(spark: SparkSession, target: str) -> DataFrame:
@@ -50,15 +50,15 @@ def _replace(fresh: DataFrame, starts: DataFrame, first: str, target: str) -> No
 
     Quarters before ``first`` are not read.  A row without a symbol, which
     readers skip, marks every quarter read, so that one left without rows is
-    replaced as well.
+    replaced as well.  The new quarters take the place of the old ones once all
+    are written, so they may be read meanwhile.
     """
     spark = fresh.sparkSession
     stored = spark.read.parquet(target).filter(F.col("Quarter") >= first)
     others = join_small(stored.filter("Symbol is not null"), starts, "Symbol", "left").filter("_quarter is null or Quarter < _quarter")
     marks = stored.select("Quarter").distinct()
-    rows = others.select(*fresh.columns).unionByName(fresh).unionByName(marks, allowMissingColumns=True)
-    (_staged(rows, "indicator-quarters").repartition("Quarter", F.pmod(F.hash("Symbol"), F.lit(8)))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("Quarter").parquet(target))
+    rows = others.select(*fresh.columns).unionByName(fresh).unionByName(marks.coalesce(1), allowMissingColumns=True)
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("Quarter").parquet(target))
 
 
 def refresh_indicator_table(history: DataFrame, appended: DataFrame, target: str) -> DataFrame:
