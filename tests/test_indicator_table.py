@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 import random
 
 from pyspark.sql import functions as F
 
 from marketbars.operators.indicators import indicator_rows, series_bars
 from marketbars.schema import PROCESSED_DDL
-from marketbars.session import new_work_dir
+from marketbars.session import new_work_dir, shared_dir
 from marketbars.sinks.indicators import read_indicator_table, refresh_indicator_table, write_indicator_table
 
 
@@ -66,3 +67,14 @@ def test_daily_and_late_loads(spark):
         refresh_indicator_table(frame(old + conflict), frame(conflict), table)
         _check(spark, table, frame(old + conflict))
     assert refresh_indicator_table(frame(old), frame([]), table).collect() == []
+
+
+def test_refresh_writes_new_quarters_once(spark):
+    frame = lambda days: spark.createDataFrame([_bar(d, "A", 50.0 + d, 50.0 + d) for d in days], PROCESSED_DDL)
+    table = new_work_dir(spark, "test-indicators")
+    write_indicator_table(frame(range(5)), table)
+    stages = lambda: {name for name in os.listdir(f"{shared_dir(spark)}/marketbars") if name.startswith("indicator-")}
+    before = stages()
+    refresh_indicator_table(frame(range(6)), frame([5]), table)
+    assert stages() == before  # the quarters go straight to the table
+    _check(spark, table, frame(range(6)))
