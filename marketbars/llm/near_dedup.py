@@ -282,9 +282,15 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     bands = (classes.select("node", "registers").mapInArrow(keys, "node binary, bands array<bigint>")
              .select("node", F.explode("bands").alias("band")))
-    pivots = bands.groupBy("band").agg(F.min("node").alias("pivot"), F.max("node").alias("_last")).filter("pivot != _last").drop("_last")
+    sizes = bands.groupBy("band").agg(F.min("node").alias("_least"), F.max("node").alias("_last"), F.count(F.lit(1)).alias("size")).filter("_least != _last")
+    path = new_work_dir(spark, "shared-bands")
+    bands.join(sizes.select("band", "size"), "band").write.parquet(path)
+    shared = spark.read.parquet(path)
+    # The pivot is the class that meets most others over all its bands: in a group of copies, one close to their origin.
+    met = shared.groupBy("node").agg(F.sum("size").alias("met"))
+    pivots = shared.join(met, "node").groupBy("band").agg(F.max_by("node", F.struct("met", "node")).alias("pivot"))
     path = new_work_dir(spark, "bands")
-    bands.join(pivots, "band").write.parquet(path)
+    shared.select("node", "band").join(pivots, "band").write.parquet(path)
     shared = spark.read.parquet(path)
 
     star = shared.filter("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()

@@ -253,6 +253,28 @@ def test_near_copies_equal_brute_force(spark):
     assert {r.doc_id: (r.component_id, r.n_shingles, r.kept) for r in found} == {i: (c, len(sets[i]), c == i) for i, c in enumerate(least)}
 
 
+def test_near_copies_of_one_origin_are_compared_with_it_alone(spark, monkeypatch):
+    # Copies made up for the test: each is similar to the origin, but hardly any to another copy.
+    draw = random.Random(7)
+    origin, texts = _prose(3, 200, 3000).split(), []
+    for i in range(300):
+        words = list(origin)
+        for k in draw.sample(range(4, 196), 4 if i else 0):
+            words[k] = f"new{i}x{k}"
+        texts.append(" ".join(words))
+    compared, confirm = [], near_dedup._confirm
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return confirm(pairs, *rest)
+
+    monkeypatch.setattr(near_dedup, "_confirm", counted)
+    found = near_dedup.find_near_copies(documents(spark, texts)).collect()
+    assert {r.component_id for r in found} == {0}
+    # Once all are linked to their origin, pairs of copies need no comparison.
+    assert compared[1] < 30, compared
+
+
 def test_personal_data(spark):
     # Made-up addresses and numbers for the test.
     texts = ["é mail a.b@c.example.org_x@y.zz now", "ip 10.0.0.255 and 10.0.0.256", "card 4111 1111-1111 1111 or 4111 1111 1111 1112",
