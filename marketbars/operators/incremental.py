@@ -97,11 +97,13 @@ def appended_rows(cleaned: DataFrame, files: DataFrame) -> DataFrame:
 def files_for_missing_days(dates: DataFrame, arrivals: DataFrame, history: DataFrame) -> DataFrame:
     """Date, FileName and Rows: for each day that ``history`` lacks, the one file to take it from.
 
-    ``dates`` has FileName and Date of every landed row, ``arrivals`` FileName
-    and LandedAt.  The file with the most rows of the day is taken, among
-    equals the one that landed last, then the first by name.
+    ``dates`` has FileName and Date of every landed row, or of every day in
+    each file with its number of Rows; ``arrivals`` has FileName and LandedAt.
+    The file with the most rows of the day is taken, among equals the one that
+    landed last, then the first by name.
     """
-    counts = dates.filter(F.col("Date").isNotNull()).groupBy("Date", "FileName").agg(F.count(F.lit(1)).alias("Rows"))
+    rows = F.sum("Rows") if "Rows" in dates.columns else F.count(F.lit(1))
+    counts = dates.filter(F.col("Date").isNotNull()).groupBy("Date", "FileName").agg(rows.alias("Rows"))
     missing = counts.join(history.select("Date").distinct(), "Date", "left_anti").join(arrivals, "FileName")
     best = F.min(F.struct(-F.col("Rows"), -F.unix_micros("LandedAt"), F.col("FileName"), F.col("Rows")))
     return missing.groupBy("Date").agg(best.alias("_best")).select("Date", "_best.FileName", "_best.Rows")

@@ -1,8 +1,9 @@
 """Incremental loading of processed files into the history, and what follows it.
 
 ``incremental_load`` is the loader: it drops the files that are already
-loaded, cleans the others (staged as Parquet in the shared folder), decides
-which of them to append, and commits their rows and ledger rows in one step.
+loaded, decides by the dates in the others which of them to append, cleans
+these (staged as Parquet in the shared folder), and commits their rows and
+ledger rows in one step.
 A run stopped at any point has loaded nothing and can simply run again.
 
 The jobs below run it against a history table and ledger created in a fresh
@@ -45,22 +46,33 @@ class LoadRun:
 
     history: str
     ledger: str
-    cleaned: str
     files: str
     appended: str
 
 
+def days_in_files(landed: DataFrame, stage: str) -> DataFrame:
+    """FileName, Date and Rows of every day in each loadable file, stored at ``stage``.  Only date cells are parsed."""
+    cells = date_cells(landed).filter("Loadable").select("FileName", parse_trade_date(F.col("Raw")).alias("Date"))
+    cells.groupBy("FileName", "Date").agg(F.count(F.lit(1)).alias("Rows")).write.parquet(stage)
+    return landed.sparkSession.read.parquet(stage)
+
+
 def incremental_load(landed: DataFrame, history_path: str, ledger_path: str, work: str,
-                     imported_at: dt.datetime | None = None) -> LoadRun:
-    """Clean the files not loaded yet, decide, and commit rows and ledger rows together."""
+                     imported_at: dt.datetime | None = None, dates: DataFrame | None = None) -> LoadRun:
+    """Decide which of the files not loaded yet to append, clean them, and commit rows and ledger rows together.
+
+    ``dates`` may give the ``days_in_files`` of all landed files if they are known already.
+    """
     spark = landed.sparkSession
-    run = LoadRun(history_path, ledger_path, f"{work}/cleaned", f"{work}/files", f"{work}/appended")
+    run = LoadRun(history_path, ledger_path, f"{work}/files", f"{work}/appended")
     days = sink.read_days(spark, history_path)
     ledger = sink.read_ledger(spark, history_path, ledger_path)
-    cleaned = clean_open_files(landed, days, ledger, run.cleaned)
-    inc.appended_files(cleaned, days, ledger).write.parquet(run.files)
+    if dates is None:
+        dates = days_in_files(open_lines(landed, days, ledger), f"{work}/dates")
+    inc.appended_files(dates, days, ledger).write.parquet(run.files)
     files = spark.read.parquet(run.files)
-    inc.appended_rows(cleaned, files).write.parquet(run.appended)
+    lines = join_small(landed, files.select(F.col("FileName").alias("file_name")), "file_name", "left_semi")
+    cleaned_rows(lines).write.parquet(run.appended)
     appended = spark.read.parquet(run.appended)
     sink.commit_load(appended, sink.ledger_rows(files, imported_at), history_path, ledger_path)
     per_file = appended.groupBy("FileName").count()
@@ -70,18 +82,15 @@ def incremental_load(landed: DataFrame, history_path: str, ledger_path: str, wor
     return run
 
 
-def clean_open_files(landed: DataFrame, history: DataFrame, ledger: DataFrame, stage: str) -> DataFrame:
-    """Processed rows of the landed files that are neither in the ledger nor of a loaded date.
+def open_lines(landed: DataFrame, history: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Lines of the landed files that are neither in the ledger nor of a loaded date.
 
     Only names and dates are compared before any line is split, so a daily
-    load costs as much as its new files.  Stored at ``stage``.
+    load costs as much as its new files.
     """
-    spark = landed.sparkSession
     names = inc.candidate_files(landed.select(F.col("file_name").alias("FileName")))
     names = inc.mark_date_loaded(inc.mark_imported(names, ledger), history).filter(~F.col("Imported") & ~F.col("DateLoaded"))
-    lines = join_small(landed, names.select(F.col("FileName").alias("file_name")), "file_name", "left_semi")
-    cleaned_rows(lines).write.parquet(stage)
-    return spark.read.parquet(stage)
+    return join_small(landed, names.select(F.col("FileName").alias("file_name")), "file_name", "left_semi")
 
 
 def create_tables(spark: SparkSession, tables_dir: str, work: str) -> tuple[str, str]:
@@ -139,13 +148,10 @@ def skip_loaded_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def files_to_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The files the next load appends, with their dates and data-line counts."""
-    stage = new_work_dir(spark, "cleaned")
     history, ledger = read_table(spark, tables_dir, "bar_history"), read_table(spark, tables_dir, "import_ledger")
-    cleaned = clean_open_files(read_table(spark, tables_dir, "bhav_rows"), history, ledger, stage)
-    files = inc.appended_files(cleaned, history, ledger)
-    counts = join_small(cleaned.select("FileName"), files.select("FileName"), "FileName", "left_semi") \
-        .groupBy("FileName").agg(F.count(F.lit(1)).alias("Rows"))
-    return files.join(counts, "FileName").select("FileName", "FileDate", "Rows")
+    dates = days_in_files(open_lines(read_table(spark, tables_dir, "bhav_rows"), history, ledger), new_work_dir(spark, "file-days"))
+    counts = dates.groupBy("FileName").agg(F.sum("Rows").alias("Rows"))
+    return inc.appended_files(dates, history, ledger).join(counts, "FileName").select("FileName", "FileDate", "Rows")
 
 
 def assemble_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -215,21 +221,25 @@ def reload_corrected_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sink.read_history_sources(spark, history_path)
 
 
-def fill_days(landed: DataFrame, history_path: str, ledger_path: str, work: str) -> DataFrame:
+def fill_days(landed: DataFrame, history_path: str, ledger_path: str, work: str, dates: DataFrame | None = None) -> DataFrame:
     """Add every day that the history lacks from the landed file with most of its rows; the added rows.
 
     The names of files and the import ledger play no part, so days that only a
     backfill or a misnamed file holds are found too.  Only the date cells of
     all files are parsed; lines are cleaned for the chosen files.  All rows
     become visible in one step.  The days, their files and row counts are
-    logged and stored in ``<work>/days``.
+    logged and stored in ``<work>/days``.  ``dates`` may give the
+    ``days_in_files`` of all landed files if they are known already.
     """
     spark = landed.sparkSession
-    cells = date_cells(landed).filter("Loadable").select("FileName", parse_trade_date(F.col("Raw")).alias("Date"))
+    if dates is None:
+        dates = days_in_files(landed, f"{work}/dates")
     arrivals = landed.groupBy(F.col("file_name").alias("FileName")).agg(F.max("landed_at").alias("LandedAt"))
-    inc.files_for_missing_days(cells, arrivals, sink.read_days(spark, history_path)).write.parquet(f"{work}/days")
+    inc.files_for_missing_days(dates, arrivals, sink.read_days(spark, history_path)).write.parquet(f"{work}/days")
     days = spark.read.parquet(f"{work}/days")
     lines = join_small(landed, days.select(F.col("FileName").alias("file_name")).distinct(), "file_name", "left_semi")
+    # The lines of the few chosen files lie close together: dealt out, they keep more than a few tasks busy.
+    lines = lines.repartition(max(landed.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism))
     join_small(cleaned_rows(lines), days.drop("Rows"), ["FileName", "Date"], "left_semi").select(*CLEANED).write.parquet(f"{work}/added")
     added = spark.read.parquet(f"{work}/added")
     if not days.isEmpty():
@@ -244,8 +254,9 @@ def _filled(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, str]:
     work = new_work_dir(spark, "fill")
     history_path, ledger_path = create_tables(spark, tables_dir, work)
     landed = read_table(spark, tables_dir, "bhav_rows")
-    incremental_load(landed, history_path, ledger_path, work)
-    return fill_days(landed, history_path, ledger_path, f"{work}/filled"), history_path
+    dates = days_in_files(landed, f"{work}/dates")
+    incremental_load(landed, history_path, ledger_path, work, dates=dates)
+    return fill_days(landed, history_path, ledger_path, f"{work}/filled", dates), history_path
 
 
 def fill_missing_days(spark: SparkSession, tables_dir: str) -> DataFrame:
