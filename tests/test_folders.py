@@ -10,7 +10,7 @@ from marketbars.schema import PROCESSED
 from marketbars.session import new_work_dir
 from marketbars.sinks.clean_csv import write_clean_csv
 from marketbars.sinks.snapshot import publish_snapshot, published_folder
-from marketbars.sources import archives
+from marketbars.sources import archives, textfiles
 from marketbars.sources.folders import read_archive_folder, read_clean_files, read_csv_folder
 from marketbars.plans.landed import cleaned_rows
 
@@ -55,6 +55,17 @@ def test_records_of_csv_files(spark, tmp_path, split):
     assert len(rows) == 3 * len(records) and {r.header for r in rows} == {"A,B"}
 
 
+def test_only_files_with_broken_lines_are_stored_again(spark, tmp_path, monkeypatch):
+    (tmp_path / "plain.csv").write_text('a,b\n1,"x, y"\n2,z\n')
+    (tmp_path / "broken.csv").write_text('a,b\n1,"x\ny"\n')
+    made, new_dir = {}, textfiles.new_work_dir
+    monkeypatch.setattr(textfiles, "new_work_dir", lambda s, purpose: made.setdefault(purpose, new_dir(s, purpose)))
+    found = sorted((r.FileName, r.LineNo, r.Line) for r in textfiles.read_csv_records(spark, str(tmp_path)).collect())
+    assert found == [("broken.csv", 1, "a,b"), ("broken.csv", 2, '1,"x\ny"'),
+                     ("plain.csv", 1, "a,b"), ("plain.csv", 2, '1,"x, y"'), ("plain.csv", 3, "2,z")]
+    assert {r[0] for r in spark.read.parquet(made["csv-ends"]).select("FileName").distinct().collect()} == {"broken.csv"}
+
+
 def test_archive_folder(spark, tmp_path):
     with zipfile.ZipFile(tmp_path / "day.csv.zip", "w") as z:
         z.writestr("day.csv", "\r\n".join([HEADER, *LINES]))

@@ -11,6 +11,7 @@ from marketbars.plans.loading import incremental_load
 from marketbars.schema import PROCESSED_DDL
 from marketbars.session import new_work_dir
 from marketbars.sinks import history as sink
+from marketbars.streaming.steps import names_in
 
 CANON = "Date,Symbol,Company,Open,High,Low,Close,PrevClose,Volume,TradedValue,Trades"
 
@@ -63,6 +64,13 @@ def test_load_skips_and_appends(spark):
     assert sink.read_history(spark, late.history).count() == 6
 
 
+def test_load_stores_rows_of_appended_files_once(spark):
+    work = _tables(spark)
+    incremental_load(landed_frame(spark, _files()), f"{work}/history", f"{work}/ledger", f"{work}/run")
+    stages = [spark.read.parquet(f"{work}/run/{name}") for name in names_in(spark, f"{work}/run")]
+    assert sum(stage.count() for stage in stages if "Symbol" in stage.columns) == 4
+
+
 def test_history_is_partitioned_by_date(spark):
     work = _tables(spark)
     incremental_load(landed_frame(spark, _files()), f"{work}/history", f"{work}/ledger", f"{work}/run")
