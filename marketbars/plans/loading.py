@@ -51,9 +51,13 @@ class LoadRun:
 
 
 def days_in_files(landed: DataFrame, stage: str) -> DataFrame:
-    """FileName, Date and Rows of every day in each loadable file, stored at ``stage``.  Only date cells are parsed."""
-    cells = date_cells(landed).filter("Loadable").select("FileName", parse_trade_date(F.col("Raw")).alias("Date"))
-    cells.groupBy("FileName", "Date").agg(F.count(F.lit(1)).alias("Rows")).write.parquet(stage)
+    """FileName, Date and Rows of every day in each loadable file, stored at ``stage``.
+
+    Only date cells are read, and each distinct text of a file is parsed once.
+    """
+    texts = date_cells(landed).filter("Loadable").groupBy("FileName", "Raw").agg(F.count(F.lit(1)).alias("_rows"))
+    days = texts.select("FileName", parse_trade_date(F.col("Raw")).alias("Date"), "_rows")
+    days.groupBy("FileName", "Date").agg(F.sum("_rows").alias("Rows")).write.parquet(stage)
     return landed.sparkSession.read.parquet(stage)
 
 
@@ -72,7 +76,7 @@ def incremental_load(landed: DataFrame, history_path: str, ledger_path: str, wor
     inc.appended_files(dates, days, ledger).write.parquet(run.files)
     files = spark.read.parquet(run.files)
     lines = join_small(landed, files.select(F.col("FileName").alias("file_name")), "file_name", "left_semi")
-    cleaned_rows(lines).write.parquet(run.appended)
+    cleaned_rows(lines).write.option("compression", "zstd").parquet(run.appended)
     appended = spark.read.parquet(run.appended)
     sink.commit_load(appended, sink.ledger_rows(files, imported_at), history_path, ledger_path)
     per_file = appended.groupBy("FileName").count()
@@ -240,7 +244,7 @@ def fill_days(landed: DataFrame, history_path: str, ledger_path: str, work: str,
     lines = join_small(landed, days.select(F.col("FileName").alias("file_name")).distinct(), "file_name", "left_semi")
     # The lines of the few chosen files lie close together: dealt out, they keep more than a few tasks busy.
     lines = lines.repartition(max(landed.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism))
-    join_small(cleaned_rows(lines), days.drop("Rows"), ["FileName", "Date"], "left_semi").select(*CLEANED).write.parquet(f"{work}/added")
+    join_small(cleaned_rows(lines), days.drop("Rows"), ["FileName", "Date"], "left_semi").select(*CLEANED).write.option("compression", "zstd").parquet(f"{work}/added")
     added = spark.read.parquet(f"{work}/added")
     if not days.isEmpty():
         sink.commit_load(added, spark.createDataFrame([], LEDGER_DDL), history_path, ledger_path)

@@ -53,7 +53,7 @@ def write_load(rows: DataFrame, imported: DataFrame, history: str, ledger: str)
     attempt = uuid.uuid4().hex
     folders = f"{history}/Load={attempt}", f"{ledger}/Load={attempt}"
     remember(*folders)
-    rows.select(*PROCESSED).hint("rebalance", F.col("Date")).write.partitionBy("Date").parquet(folders[0])
+    rows.select(*PROCESSED).hint("rebalance", F.col("Date")).write.option("compression", "zstd").partitionBy("Date").parquet(folders[0])
     write_days(rows.sparkSession, history, attempt, folders[0])
     imported.select(*LEDGER).write.parquet(folders[1])
     return attempt

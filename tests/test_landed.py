@@ -105,3 +105,15 @@ def test_rejected_files_split_stored_headers_only(spark, capsys):
     rejected.explain()
     # no header is taken apart again for each line of its file
     assert "regexp_extract_all" not in capsys.readouterr().out
+
+
+def test_lines_are_read_by_methods_the_jvm_compiles(spark):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # shows the generated code before the query runs
+    try:
+        plan = src.normalize_bars(_files(spark))._jdf.queryExecution().executedPlan()
+        parts = getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package").codegenStringSeq(plan)
+        sizes = [parts.apply(i)._3().maxMethodCodeSize() for i in range(parts.size())]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert sizes and max(sizes) <= 8000  # the JVM interprets longer methods
