@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketbars.schema import INDICATOR_TABLE, PROCESSED
@@ -81,6 +81,11 @@ def split_adjusted(series: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+def _series_window() -> WindowSpec:
+    """Each symbol's bars by date; those with a close, which make up the series, apart from those without."""
+    return Window.partitionBy("Symbol", "_InSeries").orderBy("Date")
+
+
 def with_window_indicators(series: DataFrame) -> DataFrame:
     """LagClose, simple moving averages, 20-bar average volume and volume ratio,
     plus the true range used by ATR.
@@ -89,8 +94,9 @@ def with_window_indicators(series: DataFrame) -> DataFrame:
     running sum n bars back.  Running sums and lags cost O(1) per row, where
     a sliding frame would re-add its n values on every row; on whole
     hundredths (prices) and whole shares (volumes) the difference is exact.
+    Bars outside the series (``_InSeries``) get none of them.
     """
-    w = Window.partitionBy("Symbol").orderBy("Date")
+    w = _series_window()
     running = w.rowsBetween(Window.unboundedPreceding, 0)
     cents = F.round(F.col("Close") * F.lit(100)).cast("bigint")
     staged = series.select(
@@ -109,7 +115,7 @@ def with_window_indicators(series: DataFrame) -> DataFrame:
         F.when(F.col("_n") >= n, (F.col("_cents") - back("_cents", n)) / F.lit(100.0 * n)).alias(f"Sma{n}")
         for n in SMA_PERIODS
     ]
-    full_volume = (F.col("_n") >= VOLUME_PERIOD) & (F.col("_nvol") - back("_nvol", VOLUME_PERIOD) == VOLUME_PERIOD)
+    full_volume = F.col("_InSeries") & (F.col("_n") >= VOLUME_PERIOD) & (F.col("_nvol") - back("_nvol", VOLUME_PERIOD) == VOLUME_PERIOD)
     avg_volume = F.when(full_volume, (F.col("_vol") - back("_vol", VOLUME_PERIOD)) / F.lit(float(VOLUME_PERIOD)))
     out = staged.select("*", *smas, avg_volume.alias("AvgVolume20")).drop("_n", "_cents", "_vol", "_nvol")
     hi, lo, lag = F.col("High"), F.col("Low"), F.col("LagClose")
@@ -183,8 +189,13 @@ def recursive_indicators(pdf: pd.DataFrame, wanted: list[str]) -> pd.DataFrame:
     Date.  They are laid side by side, one row per symbol and one column per
     bar, so each recursion is a loop over bar positions with vector
     arithmetic across symbols.  Series that continue from a saved state
-    (``_GoesOn``) start after their old bars.
+    (``_GoesOn``) start after their old bars, and bars outside the series
+    (``_InSeries`` is false) get no values.
     """
+    if "_InSeries" in pdf and not pdf["_InSeries"].all():
+        inside = pdf["_InSeries"].to_numpy(dtype=bool)
+        found = recursive_indicators(pdf[inside].reset_index(drop=True), wanted)
+        return pd.concat([found, pdf[~inside].assign(**{c: np.nan for c in wanted})], ignore_index=True)
     if "_GoesOn" in pdf:
         pdf = pdf[~(pdf["_Old"] & pdf["_GoesOn"])].reset_index(drop=True)
     if pdf.empty:
@@ -226,6 +237,8 @@ RECURSIVE = ["Ema20", "MacdLine", "MacdSignal", "MacdHist", "Rsi14", "Atr14"]
 #: Values that the recursive indicators continue from, beside the last close.
 CARRIED = ["Ema20", "EmaFast", "EmaSlow", "MacdSignal", "AvgGain", "AvgLoss", "Atr14"]
 _BAR = ["Date", "Close", "Volume", "High", "Low"]
+#: How many bars the longest moving average looks at.
+LOOK_BACK = max(SMA_PERIODS)
 
 
 def quarter_of(date: Column) -> Column:
@@ -233,37 +246,43 @@ def quarter_of(date: Column) -> Column:
     return F.concat(F.year(date).cast("string"), F.lit("Q"), F.quarter(date).cast("string"))
 
 
-def indicator_rows(bars: DataFrame, wanted: list[str] | None = None, states: DataFrame | None = None, carry: bool = False) -> DataFrame:
+def indicator_rows(bars: DataFrame, wanted: list[str] | None = None, states: DataFrame | None = None,
+                   tail: DataFrame | None = None, carry: bool = False) -> DataFrame:
     """The ``wanted`` indicators (all by default) for each unambiguous bar (``series_bars`` output).
 
     Bars with a null Close are outside the series: they get null indicators
     and do not break any recursion.  Only what is asked for is computed;
     window indicators alone need no Python.
 
-    With ``states`` (``series_states`` output, one row per symbol), ``bars``
-    holds only later bars, which continue the series from there.  With
-    ``carry`` the result also has the values needed for such states.
+    With ``states`` (one row per symbol) and ``tail``, the bars that its moving
+    averages look back on, ``bars`` holds only later bars, which continue the
+    series from there.  With ``carry`` the result also has High, Low and, on
+    each series' last bar of a quarter, what such a state consists of.
     """
     names = [c for c in INDICATOR_TABLE[4:] if wanted is None or c in wanted]
     recursive = [c for c in names if c in RECURSIVE]
-    extra = [*[c for c in CARRIED if c not in names], "High", "Low"] if carry else []
-    base = bars.select("Symbol", *_BAR)
-    series = base.filter(F.col("Close").isNotNull())
+    carried = [c for c in CARRIED if carry and c not in names]
+    # Bars outside the series travel along, so that the history is read and shuffled once.
+    series = bars.select("Symbol", *_BAR, F.col("Close").isNotNull().alias("_InSeries"))
     held = []
     if states is None:
         # The windows and the recursions both use this one shuffle.
         series = series.repartition("Symbol")
     else:
-        old = states.select("Symbol", F.inline("Tail")).withColumn("_Old", F.lit(True))
-        known = states.select("Symbol", (F.col("Bars") > F.size("Tail")).alias("_GoesOn"), *[F.col(c).alias(f"_{c}") for c in ["Close", *CARRIED]])
+        old = tail.select("Symbol", *_BAR, F.lit(True).alias("_InSeries"), F.lit(True).alias("_Old"))
+        # A series that the tail holds whole is worked out from its first bar again.
+        known = states.select("Symbol", (F.col("Bars") > LOOK_BACK).alias("_GoesOn"), *[F.col(c).alias(f"_{c}") for c in ["Bars", "Close", *CARRIED]])
         series = series.withColumn("_Old", F.lit(False)).unionByName(old).join(known, "Symbol", "left")
         series = series.withColumn("_GoesOn", F.coalesce("_GoesOn", F.lit(False)))
-        held = ["_Old", *[c for c in known.columns if c != "Symbol"]]
-    found = with_window_indicators(series).select(
-        "Symbol", "Date", "Close", "Volume", *[c for c in names if c not in recursive], *held,
-        *(["High", "Low"] if carry else []), *(["TrueRange"] if "Atr14" in recursive else []))
+        held = ["_Old", *[c for c in known.columns if c not in ("Symbol", "_Bars")]]
+    found = with_window_indicators(series)
+    if carry:
+        found = _with_quarter_ends(found)
+    found = found.select(
+        "Symbol", "Date", "Close", "Volume", "_InSeries", *[c for c in names if c not in recursive], *held,
+        *(["High", "Low", "Bars", "TailFrom"] if carry else []), *(["TrueRange"] if "Atr14" in recursive else []))
     if recursive:
-        added = [*recursive, *[c for c in extra if c not in ("High", "Low")]]
+        added = [*recursive, *carried]
 
         def add_recursive(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for pdf in whole_series(batches):
@@ -271,39 +290,23 @@ def indicator_rows(bars: DataFrame, wanted: list[str] | None = None, states: Dat
 
         ship_by_value(__name__)
         fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in found.schema.fields]
-        found = found.sortWithinPartitions("Symbol", "Date").mapInPandas(
+        found = found.sortWithinPartitions("Symbol", "_InSeries", "Date").mapInPandas(
             add_recursive, ", ".join(fields + [f"`{c}` double" for c in added]))
     if states is not None:
         found = found.filter(~F.col("_Old"))
-    outside = base.filter(F.col("Close").isNull()).select(
-        "Symbol", "Date", "Close", "Volume", *[F.lit(None).cast("double").alias(c) for c in names + extra])
-    return found.select("Symbol", "Date", "Close", "Volume", *names, *extra).unionByName(outside)
+    ends = [F.when(F.col("Bars").isNotNull(), F.col(c)).alias(c) for c in carried]
+    return found.select("Symbol", "Date", "Close", "Volume", *names, *(["High", "Low", "Bars", "TailFrom", *ends] if carry else []))
 
 
-def series_states(rows: DataFrame, before: DataFrame | None = None) -> DataFrame:
-    """What each series continues from after its last bar of every quarter in ``rows``.
-
-    ``rows`` is the ``carry`` output of ``indicator_rows``, and ``before`` the
-    states it continued from.  Columns: Symbol, Quarter, Bars (so far), Close,
-    the carried values, and Tail, the last bars that moving averages look at.
-    """
-    length = max(SMA_PERIODS)
-    bars = rows.filter(F.col("Close").isNotNull()).select("Symbol", F.struct(*_BAR, *CARRIED).alias("_bar"))
-    if before is not None:
-        old = before.select("Symbol", F.inline("Tail")).select(
-            "Symbol", F.struct(*_BAR, *[F.lit(None).cast("double").alias(c) for c in CARRIED]).alias("_bar"))
-        bars = bars.union(old)
-    series = bars.groupBy("Symbol").agg(F.sort_array(F.collect_list("_bar")).alias("_bars"))
-    if before is None:
-        series = series.select("*", F.lit(0).alias("_old"), F.lit(0).cast("bigint").alias("_gone"))
+def _with_quarter_ends(series: DataFrame) -> DataFrame:
+    """Add, on each series' last bar of a quarter, ``Bars`` so far and ``TailFrom``, the quarter that moving averages look back to."""
+    w = _series_window()
+    so_far = w.rowsBetween(Window.unboundedPreceding, 0)
+    is_last = F.col("_InSeries") & ~quarter_of(F.lead("Date").over(w)).eqNullSafe(quarter_of(F.col("Date")))
+    if "_Old" in series.columns:
+        bars = F.coalesce("_Bars", F.lit(0)) + F.count(F.when(~F.col("_Old"), 1)).over(so_far)
     else:
-        series = series.join(before.select("Symbol", F.size("Tail").alias("_old"), (F.col("Bars") - F.size("Tail")).alias("_gone")), "Symbol", "left")
-        series = series.fillna(0, ["_old", "_gone"])
-    quarter = lambda i: quarter_of(F.get("_bars", i)["Date"])
-    is_last = lambda i: (i > F.col("_old")) & ~quarter(i - 1).eqNullSafe(quarter(i))
-    at = F.explode(F.filter(F.sequence(F.lit(1), F.size("_bars")), is_last)).alias("_at")
-    tail = F.slice("_bars", F.greatest(F.col("_at") - length + 1, F.lit(1)), F.least("_at", F.lit(length)))
-    last = F.element_at("_bars", F.col("_at"))
-    return series.select("*", at).select(
-        "Symbol", quarter_of(last["Date"]).alias("Quarter"), (F.col("_at") + F.col("_gone")).alias("Bars"), last["Close"].alias("Close"),
-        *[last[c].alias(c) for c in CARRIED], F.transform(tail, lambda b: F.struct(*[b[c].alias(c) for c in _BAR])).alias("Tail"))
+        bars = F.count(F.lit(1)).over(so_far)
+    back_to = F.coalesce(F.lag("Date", LOOK_BACK - 1).over(w), F.first("Date").over(so_far))
+    return series.select("*", is_last.alias("_ends"), bars.cast("bigint").alias("_so_far"), back_to.alias("_back_to")).select(
+        *series.columns, F.when(F.col("_ends"), F.col("_so_far")).alias("Bars"), F.when(F.col("_ends"), quarter_of(F.col("_back_to"))).alias("TailFrom"))

@@ -78,3 +78,20 @@ def test_refresh_writes_new_quarters_once(spark):
     refresh_indicator_table(frame(range(6)), frame([5]), table)
     assert stages() == before  # the quarters go straight to the table
     _check(spark, table, frame(range(6)))
+
+
+def test_bars_without_a_close_cost_no_second_read(spark, capsys):
+    path = new_work_dir(spark, "test-history")
+    spark.createDataFrame([_bar(d, "A", 50.0, None if d == 2 else 50.0 + d) for d in range(4)], PROCESSED_DDL).write.parquet(path)
+    rows = indicator_rows(series_bars(spark.read.parquet(path)))
+    rows.explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
+    assert {r.Date.day: (r.LagClose, r.Volume) for r in rows.collect()} == {2: (None, 1), 3: (50.0, 8), 4: (None, 15), 5: (51.0, 22)}
+
+
+def test_states_hold_no_bars(spark):
+    table = new_work_dir(spark, "test-indicators")
+    write_indicator_table(spark.createDataFrame([_bar(d, "A", 50.0, 50.0) for d in range(100)], PROCESSED_DDL), table)
+    states = spark.read.parquet(f"{table}/states")
+    assert not [f.name for f in states.schema if f.dataType.typeName() == "array"]
+    assert sorted((r.Quarter, r.Bars, r.TailFrom) for r in states.collect()) == [("2023Q1", 89, "2023Q1"), ("2023Q2", 100, "2023Q1")]
