@@ -247,7 +247,8 @@ def quarter_of(date: Column) -> Column:
 
 
 def indicator_rows(bars: DataFrame, wanted: list[str] | None = None, states: DataFrame | None = None,
-                   tail: DataFrame | None = None, carry: bool = False) -> DataFrame:
+                   tail: DataFrame | None = None, carry: bool = False, keep: tuple[str, ...] = (),
+                   ahead: tuple[str, ...] = ()) -> DataFrame:
     """The ``wanted`` indicators (all by default) for each unambiguous bar (``series_bars`` output).
 
     Bars with a null Close are outside the series: they get null indicators
@@ -258,12 +259,16 @@ def indicator_rows(bars: DataFrame, wanted: list[str] | None = None, states: Dat
     averages look back on, ``bars`` holds only later bars, which continue the
     series from there.  With ``carry`` the result also has High, Low and, on
     each series' last bar of a quarter, what such a state consists of.
+
+    Without ``states``, columns of ``bars`` named in ``keep`` stay, and for those
+    in ``ahead`` the value at the next bar of the series is added as ``Next<name>``.
     """
     names = [c for c in INDICATOR_TABLE[4:] if wanted is None or c in wanted]
     recursive = [c for c in names if c in RECURSIVE]
     carried = [c for c in CARRIED if carry and c not in names]
     # Bars outside the series travel along, so that the history is read and shuffled once.
-    series = bars.select("Symbol", *_BAR, F.col("Close").isNotNull().alias("_InSeries"))
+    more = [c for c in dict.fromkeys([*keep, *ahead]) if c not in _BAR]
+    series = bars.select("Symbol", *_BAR, *more, F.col("Close").isNotNull().alias("_InSeries"))
     held = []
     if states is None:
         # The windows and the recursions both use this one shuffle.
@@ -278,8 +283,9 @@ def indicator_rows(bars: DataFrame, wanted: list[str] | None = None, states: Dat
     found = with_window_indicators(series)
     if carry:
         found = _with_quarter_ends(found)
+    following = [F.lead(c).over(_series_window()).alias(f"Next{c}") for c in ahead]
     found = found.select(
-        "Symbol", "Date", "Close", "Volume", "_InSeries", *[c for c in names if c not in recursive], *held,
+        "Symbol", "Date", "Close", "Volume", "_InSeries", *[c for c in names if c not in recursive], *held, *keep, *following,
         *(["High", "Low", "Bars", "TailFrom"] if carry else []), *(["TrueRange"] if "Atr14" in recursive else []))
     if recursive:
         added = [*recursive, *carried]
@@ -295,7 +301,7 @@ def indicator_rows(bars: DataFrame, wanted: list[str] | None = None, states: Dat
     if states is not None:
         found = found.filter(~F.col("_Old"))
     ends = [F.when(F.col("Bars").isNotNull(), F.col(c)).alias(c) for c in carried]
-    return found.select("Symbol", "Date", "Close", "Volume", *names, *(["High", "Low", "Bars", "TailFrom", *ends] if carry else []))
+    return found.select("Symbol", "Date", "Close", "Volume", *names, *keep, *[f"Next{c}" for c in ahead], *(["High", "Low", "Bars", "TailFrom", *ends] if carry else []))
 
 
 def _with_quarter_ends(series: DataFrame) -> DataFrame:

@@ -15,9 +15,10 @@ import datetime as dt
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketbars.operators.indicators import indicator_rows
 from marketbars.operators.joins import join_small
 from marketbars.operators.ranking import number_rows
 
@@ -28,21 +29,25 @@ FEATURES = [
 #: What a feature is taken as where a young series does not have it yet: no change, or the middle of its range.
 NEUTRAL = {name: 0.0 for name in FEATURES} | {"rsi": 50.0, "volume_ratio": 1.0}
 SCORE_LOW, SCORE_HIGH = 40.0, 95.0
+_INDICATORS = ["Sma9", "Sma44", "Rsi14", "MacdHist", "Atr14", "VolumeRatio20"]
 
 
 def _rel(a: Column, b: Column) -> Column:
     return F.try_divide(a - b, F.nullif(b, F.lit(0.0)))
 
 
-def feature_rows(bars: DataFrame, indicators: DataFrame) -> DataFrame:
-    """Per (Symbol, Date): the features and the next bar's return and date
-    (``label`` and ``label_date``, null on the last bar)."""
-    base = bars.select("Symbol", "Date", "DailyReturnPct", "RangePct", "GapPct")
-    ind = indicators.filter(F.col("Close").isNotNull())
-    joined = ind.join(base, ["Symbol", "Date"], "inner")
-    w = Window.partitionBy("Symbol").orderBy("Date")
+def feature_rows(bars: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Per (Symbol, Date) with a Close: the features and the next bar's return and date
+    (``label`` and ``label_date``, null on the last bar).
+
+    ``bars`` is ``series_bars`` output; of its Close and Volume, those named in
+    ``keep`` stay.  All of it comes from the one shuffle by symbol that the
+    indicators need.
+    """
+    rows = indicator_rows(bars.filter(F.col("Close").isNotNull()), _INDICATORS, keep=("DailyReturnPct", "RangePct", "GapPct"),
+                          ahead=("DailyReturnPct", "Date"))
     c = F.col("Close")
-    return joined.select(
+    return rows.select(
         "Symbol", "Date",
         F.col("DailyReturnPct").alias("ret_1"),
         F.col("RangePct").alias("range_pct"),
@@ -53,8 +58,9 @@ def feature_rows(bars: DataFrame, indicators: DataFrame) -> DataFrame:
         F.try_divide(F.col("MacdHist"), F.nullif(c, F.lit(0.0))).alias("macd_hist_pct"),
         F.col("VolumeRatio20").alias("volume_ratio"),
         F.try_divide(F.col("Atr14"), F.nullif(c, F.lit(0.0))).alias("atr_pct"),
-        F.lead("DailyReturnPct").over(w).alias("label"),
-        F.lead("Date").over(w).alias("label_date"),
+        F.col("NextDailyReturnPct").alias("label"),
+        F.col("NextDate").alias("label_date"),
+        *keep,
     )
 
 

@@ -23,10 +23,10 @@ def model_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored_features(ind.series_bars(read_table(spark, tables_dir, "bar_history")))
 
 
-def stored_features(bars: DataFrame) -> DataFrame:
+def stored_features(bars: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Feature rows of ``bars``, written to the shared folder once."""
     path = new_work_dir(bars.sparkSession, "features")
-    m.feature_rows(bars, ind.indicator_rows(bars)).write.parquet(path)
+    m.feature_rows(bars, keep).write.parquet(path)
     return bars.sparkSession.read.parquet(path)
 
 
@@ -75,16 +75,15 @@ def rank_next_session(spark: SparkSession, tables_dir: str) -> DataFrame:
     feature that it lacks counts as neutral.  Funds are left out.  Without any
     bar to learn from there are no rows.
     """
-    path = new_work_dir(spark, "series")
-    ind.series_bars(append_history(spark, tables_dir)).filter(F.col("Close").isNotNull()).transform(exclude_funds).write.parquet(path)
-    bars = spark.read.parquet(path)
-    rows = stored_features(bars).fillna(m.NEUTRAL)
+    bars = ind.series_bars(append_history(spark, tables_dir)).transform(exclude_funds)
+    features = stored_features(bars, keep=("Close", "Volume"))
+    rows = features.fillna(m.NEUTRAL)
     if rows.filter("label IS NOT NULL").isEmpty():
         return spark.createDataFrame([], RANKED_DDL)
-    session = F.col("Date") == F.lit(bars.agg(F.max("Date")).first()[0])
+    session = F.col("Date") == F.lit(features.agg(F.max("Date")).first()[0])
     scored = m.score(m.fit(rows), rows.filter(session)).withColumnRenamed("PredictedReturn", "ExpectedReturn")
-    day = bars.filter(session).select(F.col("Symbol").alias("Stock"), F.col("Close").alias("CMP"), "Volume",
-                                      F.col("DailyReturnPct").alias("ReturnPct"))
+    day = features.filter(session).select(F.col("Symbol").alias("Stock"), F.col("Close").alias("CMP"), "Volume",
+                                          F.col("ret_1").alias("ReturnPct"))
     ranked = number_rows(join_small(scored, day, "Stock"), [F.col("Score").desc(), F.col("Stock")],
                          position_col="Rank", position_type="int")
     return ranked.select("Date", "Rank", "Stock", "CMP", "Volume", "ReturnPct", "Score", "ExpectedReturn")

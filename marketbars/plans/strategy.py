@@ -32,8 +32,7 @@ def walk_forward_backtest(spark: SparkSession, tables_dir: str, n: int = 10) ->
 
     Funds are left out, and a feature that a young series lacks counts as neutral.
     """
-    series, predicted = new_work_dir(spark, "series"), new_work_dir(spark, "expected")
-    series_bars(full_history(spark, tables_dir)).filter(F.col("Close").isNotNull()).transform(exclude_funds).write.parquet(series)
-    rows = stored_features(spark.read.parquet(series)).fillna(NEUTRAL)
+    rows = stored_features(series_bars(full_history(spark, tables_dir)).transform(exclude_funds)).fillna(NEUTRAL)
+    predicted = new_work_dir(spark, "expected")
     walk_forward.expected_returns(rows, walk_forward.monthly_models(rows)).write.parquet(predicted)
     return walk_forward.follow_capital(spark.read.parquet(predicted), n)

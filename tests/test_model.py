@@ -6,6 +6,8 @@ import datetime as dt
 import random
 
 from marketbars.operators import model as m
+from marketbars.operators.indicators import series_bars
+from marketbars.schema import PROCESSED_DDL
 
 
 def test_held_out_accuracy(spark):
@@ -32,3 +34,13 @@ def test_held_out_accuracy(spark):
     day = sorted((r for r in scored if r.Date == start + dt.timedelta(days=95)), key=lambda r: r.Score)
     assert [r.Score for r in day] == [round(40 + 55 * i / 19, 1) for i in range(20)]
     assert [r.PredictedReturn for r in day] == sorted(r.PredictedReturn for r in day)
+
+
+def test_features_know_the_next_bar_of_the_series(spark):
+    day = lambda d: dt.date(2024, 7, d)
+    bar = lambda d, close, ret: (day(d), "A", None, close, close, close, close, None, ret, 0.0, 1.0, None, 100 + d, None, None)
+    rows = m.feature_rows(series_bars(spark.createDataFrame([bar(3, 11.0, None), bar(1, 10.0, 1.5), bar(2, None, 9.0), bar(4, 12.0, 2.5)], PROCESSED_DDL)),
+                          keep=("Close", "Volume"))
+    found = rows.orderBy("Date").select("Date", "ret_1", "range_pct", "label", "label_date", "Close", "Volume").collect()
+    assert [tuple(r) for r in found] == [
+        (day(1), 1.5, 1.0, None, day(3), 10.0, 101), (day(3), None, 1.0, 2.5, day(4), 11.0, 103), (day(4), 2.5, 1.0, None, None, 12.0, 104)]

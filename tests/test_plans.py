@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from marketbars.operators.indicators import series_bars
+from marketbars.operators.model import feature_rows
 from marketbars.plans import history, indicators, landed, reports
+from marketbars.session import read_table
 
 
 def _plan(df) -> str:
@@ -38,6 +41,12 @@ def test_window_indicators_share_one_shuffle_by_symbol(spark, small_dir):
     assert "SlidingWindow" not in plan
 
 
+def test_model_features_need_no_further_shuffle(spark, small_dir):
+    plan = _plan(feature_rows(series_bars(read_table(spark, small_dir, "bar_history"))))
+    assert plan.count("Exchange hashpartitioning") == 2  # repeats by symbol and date, then series by symbol
+    assert "Join" not in plan
+
+
 def test_next_bar_lookup_is_one_window_per_symbol(spark, small_dir):
     plan = _plan(reports.prediction_results(spark, small_dir))
     assert "Window [last(" in plan
