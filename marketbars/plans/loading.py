@@ -243,8 +243,8 @@ def fill_days(landed: DataFrame, history_path: str, ledger_path: str, work: str,
     days = spark.read.parquet(f"{work}/days")
     lines = join_small(landed, days.select(F.col("FileName").alias("file_name")).distinct(), "file_name", "left_semi")
     # The lines of the few chosen files lie close together: dealt out, they keep more than a few tasks busy.
-    lines = lines.repartition(max(landed.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism))
-    join_small(cleaned_rows(lines), days.drop("Rows"), ["FileName", "Date"], "left_semi").select(*CLEANED).write.option("compression", "zstd").parquet(f"{work}/added")
+    parts = max(landed.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    join_small(cleaned_rows(lines, parts=parts), days.drop("Rows"), ["FileName", "Date"], "left_semi").select(*CLEANED).write.option("compression", "zstd").parquet(f"{work}/added")
     added = spark.read.parquet(f"{work}/added")
     if not days.isEmpty():
         sink.commit_load(added, spark.createDataFrame([], LEDGER_DDL), history_path, ledger_path)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from landed_files import landed_frame
 from pyspark.sql import functions as F
 
@@ -117,3 +118,9 @@ def test_lines_are_read_by_methods_the_jvm_compiles(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     assert sizes and max(sizes) <= 8000  # the JVM interprets longer methods
+
+
+def test_lines_are_dealt_out_without_running_their_shuffle_first(spark, monkeypatch):
+    shuffled = spark.range(20).repartition(2, "id")
+    monkeypatch.setattr(type(shuffled), "rdd", property(lambda self: pytest.fail("runs the shuffle to count its parts")))
+    assert src.spread(shuffled, 3).select(F.spark_partition_id()).distinct().count() == 3
